@@ -9,12 +9,39 @@ key's state, so memory stays bounded however many rows a key has.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_SHIPPED = "spark.emporium.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Executors that run pandas functions import the module defining them;
+    the package is zipped and added with ``addPyFile`` so Spark copies it to
+    every executor.
+    """
+    if spark.conf.get(_SHIPPED, "false") == "true":
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    fd, path = tempfile.mkstemp(prefix="emporium-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set(_SHIPPED, "true")
+
 
 def fold_by_key(
     df: DataFrame,
@@ -24,4 +51,5 @@ def fold_by_key(
     schema: StructType | str,
 ) -> DataFrame:
     """Run ``step`` over each partition's rows, sorted by ``key`` then ``order``."""
+    ship_package(df.sparkSession)
     return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(step, schema)

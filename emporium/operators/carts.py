@@ -29,7 +29,9 @@ from emporium.functions.money import (
 from emporium.functions.scan import running_sum
 from emporium.sources.tables import distinct_by, distinct_lines
 
-EVENT = F.struct(F.col("ts"), F.col("event_id"))
+def _event() -> Column:
+    """An event's place in its cart: (ts, event_id)."""
+    return F.struct(F.col("ts"), F.col("event_id"))
 
 
 def _events(cart_events: DataFrame) -> DataFrame:
@@ -60,18 +62,18 @@ def cart_state(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     events = _events(cart_events)
     cut = first_checkouts(cart_events).select("cart_id", "checkout_ts", "checkout_event_id")
     kept = events.join(cut, "cart_id", "left").where(
-        F.col("checkout_ts").isNull() | (EVENT < F.struct(F.col("checkout_ts"), F.col("checkout_event_id")))
+        F.col("checkout_ts").isNull() | (_event() < F.struct(F.col("checkout_ts"), F.col("checkout_event_id")))
     )
     removes = (
         kept.where((F.col("action") == "remove") & F.col("product_id").isNotNull())
         .groupBy("cart_id", "product_id")
-        .agg(F.max(EVENT).alias("last_remove"))
+        .agg(F.max(_event()).alias("last_remove"))
     )
     adds = kept.where((F.col("action") == "add") & F.col("product_id").isNotNull())
     units = F.greatest(F.lit(1), F.coalesce(F.col("quantity"), F.lit(1)))
     added = (
         adds.join(removes, ["cart_id", "product_id"], "left")
-        .where(F.col("last_remove").isNull() | (EVENT > F.col("last_remove")))
+        .where(F.col("last_remove").isNull() | (_event() > F.col("last_remove")))
         .groupBy("cart_id", "product_id")
         .agg(F.sum(units.cast("long")).alias("added"))
     )
@@ -327,7 +329,7 @@ j AS (SELECT r.*, greatest(p.quantity, 0) AS stock, CAST(p.selling_price AS DECI
       FROM r JOIN products p ON p.id = r.product_id),
 c AS (SELECT *, SUM(want) OVER (PARTITION BY product_id ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS cum FROM j),
 b AS (SELECT *, least(cum, stock) - least(cum - want, stock) AS booked,
-             CASE WHEN d > 0 THEN CAST(round(sp * (100 - d) / 100, 2) AS DECIMAL(18,2)) ELSE sp END AS up FROM c)
+             CASE WHEN d > 0 THEN CAST(round(sp * (100 - d) * 0.01, 2) AS DECIMAL(18,2)) ELSE sp END AS up FROM c)
 SELECT request_id, product_id, COALESCE(customer_id, 'GUEST') AS customer_id, CAST(booked AS INTEGER) AS quantity,
   up AS unit_price, CAST(up * booked AS DECIMAL(18,2)) AS total, CAST((up - cp) * booked AS DECIMAL(18,2)) AS profit, ts
 FROM b WHERE booked > 0

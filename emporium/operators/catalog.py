@@ -106,13 +106,22 @@ FROM (SELECT * FROM products ORDER BY id LIMIT 12 OFFSET 36)
 # ---------------------------------------------------------------- browse and search
 
 SORTS = {
-    "price_asc": [F.col("selling_price").asc_nulls_last()],
-    "price_desc": [F.col("selling_price").desc_nulls_last()],
-    "rating": [F.col("rating").desc_nulls_last()],
-    "discount": [F.col("discount").desc_nulls_last()],
+    "price_asc": ("selling_price", "asc"),
+    "price_desc": ("selling_price", "desc"),
+    "rating": ("rating", "desc"),
+    "discount": ("discount", "desc"),
 }
 
 
+def sort_order(sort: str) -> list[Column]:
+    """The storefront's sort: one of :data:`SORTS`, else by id; ties by id."""
+    if sort not in SORTS:
+        return [F.col("id").asc()]
+    col, direction = SORTS[sort]
+    first = F.col(col).asc_nulls_last() if direction == "asc" else F.col(col).desc_nulls_last()
+    return [first, F.col("id").asc()]
+
+
 def browse_filter(
     phrase: str = "",
     category: str = "All",
@@ -144,7 +153,7 @@ def catalog_browse(
     limit: int = 24,
 ) -> DataFrame:
     rows = products.where(browse_filter(phrase, category, flash_only, trending_only))
-    order = SORTS.get(sort, []) + [F.col("id").asc()]
+    order = sort_order(sort)
     return _ranked(rows, order, limit, ["id", "name", "selling_price", "rating", "discount"])
 
 

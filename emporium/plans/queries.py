@@ -14,7 +14,7 @@ from emporium.operators import activity, carts, catalog, dashboard, inventory, m
 from emporium.operators import customers as crm
 from emporium.operators import traffic
 from emporium.session import fresh_folder
-from emporium.sources.tables import read_table, read_typed
+from emporium.sources.tables import read_table, read_typed, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -350,3 +350,27 @@ def shopper_answers(spark: SparkSession, folder: str) -> DataFrame:
 def table_scan(spark: SparkSession, folder: str, table: str = "order_lines") -> DataFrame:
     """One table under its stored schema (money as decimals)."""
     return read_typed(spark, folder, table)
+
+
+# ---------------------------------------------------------------- loads
+
+
+def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the catalogue into a new, empty products table."""
+    from emporium.sources.loaders import load_catalog as load
+
+    return load(spark, spark.read.parquet(table_path(folder, "products")), fresh_folder(spark, "products"))
+
+
+def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the customer snapshot into a new, empty customers table."""
+    from emporium.sources.loaders import load_customers as load
+
+    return load(spark, spark.read.parquet(table_path(folder, "customers")), fresh_folder(spark, "customers"))
+
+
+def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered order lines appended to a new order-line table."""
+    from emporium.sources.loaders import ingest_order_lines as ingest
+
+    return ingest(spark, spark.read.parquet(table_path(folder, "order_lines")), fresh_folder(spark, "order_lines"))

@@ -34,6 +34,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
     if not _exists(spark, path):
         return None
