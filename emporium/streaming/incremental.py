@@ -112,3 +112,44 @@ def result_of(spark: SparkSession, view: View, empty: DataFrame) -> DataFrame:
     """The view's newest result, or ``empty`` before the first batch."""
     found = latest_version(spark, view.result)
     return empty if found is None else found
+
+
+def upsert_version(changed: DataFrame, result: str, keys: Sequence[str], batch_id: int) -> None:
+    """Write result version ``batch_id``: the previous version with ``changed`` upserted by ``keys``.
+
+    ``changed`` carries absolute values (not deltas), so writing the same
+    batch twice gives the same version.
+    """
+    spark = changed.sparkSession
+    previous = latest_version(spark, result)
+    rows = changed
+    if previous is not None:
+        rows = previous.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed.select(*previous.columns))
+    rows.write.mode("overwrite").parquet(f"{result}/version={batch_id}")
+
+
+def run_aggregate(
+    aggregated: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame],
+    available_now: bool = True,
+):
+    """Run a streaming aggregate in update mode and upsert changed keys per batch.
+
+    Spark's state store keeps the running aggregates (and any
+    de-duplication) in the checkpoint, so each micro-batch only reads its own
+    rows; there is no watermark, so no late row is dropped.
+    """
+    result = f"{root}/result"
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        upsert_version(finish(changed), result, keys, batch_id)
+
+    writer = (
+        aggregated.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(handle)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

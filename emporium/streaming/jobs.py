@@ -23,7 +23,7 @@ from emporium.session import fresh_folder
 from emporium.sources.loaders import _exists, _is_dir, new_order_lines, prepare_order_lines
 from emporium.sources.schemas import RAW
 from emporium.sources.tables import read_table
-from emporium.streaming.incremental import View, drain, result_of, run_view, start
+from emporium.streaming.incremental import View, drain, latest_version, result_of, run_aggregate, run_view, start
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -64,60 +64,56 @@ def stream_ingest_order_lines(spark: SparkSession, folder: str, root: str | None
 # ---------------------------------------------------------------- kpis
 
 
-def _kpi_compute(events: DataFrame) -> DataFrame:
+def _latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    found = latest_version(spark, f"{root}/result")
+    return empty if found is None else found
+
+
+def stream_kpis(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+    """Sales, cost, returns and sales lines per 6-minute window, kept current."""
+    root = _root(spark, root, "stream_kpis")
+    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"])
     sale = ~F.col("is_return")
     cost = money("unit_cost") * F.col("quantity")
-    return events.groupBy("window_start").agg(
+    agg = lines.groupBy(F.window("ts", f"{S.TICK_MINUTES} minutes").start.alias("window_start")).agg(
         money_sum(F.when(sale, money("total"))).alias("sales"),
         money_sum(F.when(sale, cost)).alias("cost"),
         money_sum(F.when(~sale, money("total"))).alias("returns"),
         money_sum(F.when(~sale, cost)).alias("returned_cost"),
         F.count_if(sale).cast("long").alias("lines"),
-    ).select(
-        "window_start",
-        F.timestamp_add("MINUTE", F.lit(S.TICK_MINUTES), F.col("window_start")).alias("window_end"),
-        "sales", "cost", "returns", "returned_cost", "lines",
     )
 
+    def finish(changed: DataFrame) -> DataFrame:
+        return changed.select(
+            "window_start",
+            F.timestamp_add("MINUTE", F.lit(S.TICK_MINUTES), F.col("window_start")).alias("window_end"),
+            "sales", "cost", "returns", "returned_cost", "lines",
+        )
 
-def _kpi_keyed(events: DataFrame) -> DataFrame:
-    return events.withColumn("window_start", F.window("ts", f"{S.TICK_MINUTES} minutes").start)
-
-
-def stream_kpis(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
-    """Sales, cost, returns and sales lines per 6-minute window, kept current."""
-    view = View(_root(spark, root, "stream_kpis"), "order_id", ["window_start"], _kpi_keyed, _kpi_compute)
-    drain(run_view(read_stream(spark, folder, "order_lines"), view, available_now))
+    drain(run_aggregate(agg, root, ["window_start"], finish, available_now))
     schema = ("window_start timestamp, window_end timestamp, sales decimal(18,2), cost decimal(18,2), "
               "returns decimal(18,2), returned_cost decimal(18,2), lines bigint")
-    return result_of(spark, view, _empty(spark, schema))
+    return _latest(spark, root, _empty(spark, schema))
 
 
 # ---------------------------------------------------------------- leaderboards
 
 
-def _board_keyed(events: DataFrame) -> DataFrame:
-    sales = events.where(~F.col("is_return"))
+def stream_leaderboards(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True, top: int = 10
+) -> DataFrame:
+    """Live category revenue and the top product names by revenue."""
+    root = _root(spark, root, "stream_leaderboards")
+    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"]).where(~F.col("is_return"))
     boards = F.array(
         F.struct(F.lit("category").alias("board"), F.col("category").alias("name")),
         F.struct(F.lit("product").alias("board"), F.col("product_name").alias("name")),
     )
-    return sales.select("*", F.inline(boards))
-
-
-def _board_compute(events: DataFrame) -> DataFrame:
-    return events.groupBy("board", "name").agg(
+    agg = lines.select("total", "quantity", F.inline(boards)).groupBy("board", "name").agg(
         money_sum(money("total")).alias("revenue"), F.sum("quantity").cast("long").alias("units")
     )
-
-
-def stream_leaderboards(
-    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True, top: int = 10
-) -> DataFrame:
-    """Live category revenue and the top product names by revenue."""
-    view = View(_root(spark, root, "stream_leaderboards"), "order_id", ["board", "name"], _board_keyed, _board_compute)
-    drain(run_view(read_stream(spark, folder, "order_lines"), view, available_now))
-    totals = result_of(spark, view, _empty(spark, "board string, name string, revenue decimal(18,2), units bigint"))
+    drain(run_aggregate(agg, root, ["board", "name"], lambda df: df, available_now))
+    totals = _latest(spark, root, _empty(spark, "board string, name string, revenue decimal(18,2), units bigint"))
     w = Window.partitionBy("board").orderBy(F.col("revenue").desc(), F.col("name").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w))
     ranked = ranked.where((F.col("board") == "category") | (F.col("rank") <= top))
@@ -127,22 +123,22 @@ def stream_leaderboards(
 # ---------------------------------------------------------------- traffic
 
 
-def _traffic_keyed(events: DataFrame) -> DataFrame:
-    return events.withColumn("hour_start", F.date_trunc("hour", F.col("ts")))
-
-
-def _traffic_compute(events: DataFrame) -> DataFrame:
-    return events.groupBy("hour_start").agg(F.count_distinct("visit_id").cast("long").alias("visits")).select(
-        "hour_start", utc_date(F.col("hour_start")).alias("day"), utc_hour(F.col("hour_start")).cast("int").alias("hour"),
-        "visits",
+def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+    """Live distinct visits per UTC hour."""
+    root = _root(spark, root, "stream_traffic")
+    visits = read_stream(spark, folder, "visits").dropDuplicates(["visit_id"])
+    agg = visits.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(
+        F.count("*").cast("long").alias("visits")
     )
 
+    def finish(changed: DataFrame) -> DataFrame:
+        return changed.select(
+            "hour_start", utc_date(F.col("hour_start")).alias("day"),
+            utc_hour(F.col("hour_start")).cast("int").alias("hour"), "visits",
+        )
 
-def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
-    """Live distinct visits per UTC hour."""
-    view = View(_root(spark, root, "stream_traffic"), "visit_id", ["hour_start"], _traffic_keyed, _traffic_compute)
-    drain(run_view(read_stream(spark, folder, "visits"), view, available_now))
-    return result_of(spark, view, _empty(spark, "hour_start timestamp, day date, hour int, visits bigint"))
+    drain(run_aggregate(agg, root, ["hour_start"], finish, available_now))
+    return _latest(spark, root, _empty(spark, "hour_start timestamp, day date, hour int, visits bigint"))
 
 
 # ---------------------------------------------------------------- customers
@@ -150,22 +146,25 @@ def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, av
 
 def stream_customers(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
     """Live customer totals, segment and points as sales lines stream in."""
+    root = _root(spark, root, "stream_customers")
     opening = read_table(spark, folder, "customers")
+    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"]).where(
+        ~F.col("is_return") & F.col("customer_id").isNotNull()
+    )
+    agg = lines.groupBy("customer_id").agg(
+        F.count("*").cast("long").alias("n"), money_sum(money("total")).alias("s"), F.max("ts").alias("t")
+    )
 
-    def keyed(events: DataFrame) -> DataFrame:
-        return events.where(~F.col("is_return") & F.col("customer_id").isNotNull())
-
-    def compute(events: DataFrame) -> DataFrame:
-        per = crm.sales_by_customer(events)
-        touched = opening.join(per.select("customer_id"), "customer_id", "left_semi")
-        return crm.apply_sales(touched, per)
+    def finish(changed: DataFrame) -> DataFrame:
+        touched = opening.join(changed.select("customer_id"), "customer_id", "left_semi")
+        return crm.apply_sales(touched, changed)
 
-    view = View(_root(spark, root, "stream_customers"), "order_id", ["customer_id"], keyed, compute)
-    drain(run_view(read_stream(spark, folder, "order_lines"), view, available_now))
-    base = crm.apply_sales(opening, opening.select("customer_id").where(F.lit(False)).select(
+    drain(run_aggregate(agg, root, ["customer_id"], finish, available_now))
+    no_sales = opening.select("customer_id").where(F.lit(False)).select(
         "customer_id", F.lit(0).cast("long").alias("n"), F.lit(0).cast(MONEY_TYPE).alias("s"),
-        F.lit(None).cast("timestamp").alias("t")))
-    changed = result_of(spark, view, base.limit(0))
+        F.lit(None).cast("timestamp").alias("t"))
+    base = crm.apply_sales(opening, no_sales)
+    changed = _latest(spark, root, base.limit(0))
     current = base.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed.select(*base.columns))
     return current.select("customer_id", "segment", "total_orders", "total_spent", "last_order_ts", "loyalty_points")
 
