@@ -94,6 +94,16 @@ def price_adjust(products: DataFrame, price_nudges: DataFrame) -> DataFrame:
     )
 
 
+def with_prices(products: DataFrame, adjusted: DataFrame) -> DataFrame:
+    """The catalogue with nudged selling prices swapped in (others unchanged)."""
+    new = adjusted.select("id", F.col("selling_price").alias("__new"))
+    j = products.join(new, "id", "left")
+    return j.select(*[
+        F.coalesce(F.col("__new").cast("double"), F.col(c)).alias(c) if c == "selling_price" else F.col(c)
+        for c in PRODUCT_COLUMNS
+    ])
+
+
 PRICE_ADJUST_SQL = """
 WITH RECURSIVE n AS (
   SELECT n.product_id AS id, CAST(n.pct_change AS DECIMAL(6,4)) AS pct,

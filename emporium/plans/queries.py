@@ -283,11 +283,23 @@ def book_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return pricing.product_updates(_t(spark, folder, "products"), _t(spark, folder, "product_edits"))
+    """The edited catalogue, written as a new snapshot version and read back."""
+    from emporium.sources.loaders import write_version
+
+    updated = pricing.product_updates(_t(spark, folder, "products"), _t(spark, folder, "product_edits"))
+    path = write_version(spark, updated, fresh_folder(spark, "products"))
+    return spark.read.parquet(path).select(*updated.columns)
 
 
 def price_adjust(spark: SparkSession, folder: str) -> DataFrame:
-    return pricing.price_adjust(_t(spark, folder, "products"), _t(spark, folder, "price_nudges"))
+    """Nudged prices; the catalogue with them is written as a new snapshot version."""
+    from emporium.sources.loaders import write_version
+
+    target = fresh_folder(spark, "products")
+    products = _t(spark, folder, "products")
+    adjusted = pricing.price_adjust(products, _t(spark, folder, "price_nudges")).checkpoint()
+    write_version(spark, pricing.with_prices(products, adjusted), target)
+    return adjusted
 
 
 def flash_sale_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +321,13 @@ def activity_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.order_line_checks(_t(spark, folder, "order_lines"), _t(spark, folder, "products"))
+    """First broken rule per line; passing lines go to the order-line table, failing ones to quarantine."""
+    from emporium.sources.loaders import write_order_line_checks
+
+    checked = quality.checked_lines(_t(spark, folder, "order_lines"), _t(spark, folder, "products"))
+    target = fresh_folder(spark, "order_line_checks")
+    write_order_line_checks(spark, checked, f"{target}/order_lines", f"{target}/quarantine")
+    return checked.select("order_id", "rule")
 
 
 # ---------------------------------------------------------------- messages

@@ -52,7 +52,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes under the context's folder.
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+        return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
