@@ -11,6 +11,7 @@ messages on intent; searches run through an anchored trigram join.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -125,11 +126,16 @@ def top_n(text: Column, default: int = 5, low: int = 1, high: int = 20) -> Colum
 
 
 def strip_words(text: Column, words) -> Column:
-    """Blank out whole-word stop phrases in turn, then every character outside
-    ``a-z``, digits, space, dot, apostrophe and hyphen; collapse spaces."""
+    """Blank out whole-word stop phrases, then every character outside
+    ``a-z``, digits, space, dot, apostrophe and hyphen; collapse spaces.
+
+    The phrases form one ordered alternation. Blanking them one after
+    another gives the same text: a blank never joins words into a new
+    phrase, and where phrases overlap the one listed first wins either way.
+    """
     term = normalise(text)
-    for w in words:
-        term = F.regexp_replace(term, rx(r"\b" + w.replace(" ", r"\ ") + r"\b"), " ")
+    alternatives = "|".join(re.escape(w) for w in words)
+    term = F.regexp_replace(term, rx(r"\b(?:" + alternatives + r")\b"), " ")
     term = F.regexp_replace(term, r"[^a-z0-9 .'\-]", " ")
     term = F.regexp_replace(term, r"^ +| +$", "")
     return F.regexp_replace(term, r"(?U)\s+", " ")
