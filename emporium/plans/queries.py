@@ -9,6 +9,7 @@ the store's defaults from :mod:`emporium.settings` and the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators import activity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, sales
 from emporium.operators import customers as crm
@@ -327,7 +328,9 @@ def order_line_checks(spark: SparkSession, folder: str) -> DataFrame:
     checked = quality.checked_lines(_t(spark, folder, "order_lines"), _t(spark, folder, "products"))
     target = fresh_folder(spark, "order_line_checks")
     write_order_line_checks(spark, checked, f"{target}/order_lines", f"{target}/quarantine")
-    return checked.select("order_id", "rule")
+    passed = spark.read.parquet(f"{target}/order_lines").select("order_id", F.lit(None).cast("string").alias("rule"))
+    failed = spark.read.parquet(f"{target}/quarantine").select("order_id", "rule")
+    return passed.unionByName(failed)
 
 
 # ---------------------------------------------------------------- messages

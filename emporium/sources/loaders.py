@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporium.functions.timecols import utc_date
 from emporium.sources.schemas import ORDER_LINE_TABLE, RAW, typed_schema
@@ -70,6 +71,16 @@ def check_key(df: DataFrame, key: str, what: str) -> None:
         raise LoadError(f"{what}: repeated {key}")
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by a partition column before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution merge small partitions
+    and split a large one, so each day gets few files without one task
+    writing a whole busy day.
+    """
+    return df.hint("rebalance", column)
+
+
 # ---------------------------------------------------------------- versioned snapshots
 
 
@@ -134,9 +145,14 @@ def load_customers(spark: SparkSession, customers: DataFrame, target: str) -> Da
 # ---------------------------------------------------------------- order lines
 
 
-def prepare_order_lines(delivered: DataFrame) -> DataFrame:
-    """Delivered lines in the stored form: defaults, decimals, ``order_date``."""
-    typed = conform(delivered, typed_schema("order_lines"))
+def prepare_order_lines(delivered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered lines in the stored form: defaults, decimals, ``order_date``.
+
+    ``keep`` names extra columns of ``delivered`` carried along unchanged.
+    """
+    schema = typed_schema("order_lines")
+    schema = StructType(schema.fields + [delivered.schema[c] for c in keep])
+    typed = conform(delivered, schema)
     return typed.select(
         *[
             F.coalesce(F.col("customer_id"), F.lit("GUEST")).alias("customer_id") if c == "customer_id"
@@ -145,7 +161,7 @@ def prepare_order_lines(delivered: DataFrame) -> DataFrame:
             for c in typed.columns
         ],
         utc_date(F.col("ts")).alias("order_date"),
-    ).select(*[f.name for f in ORDER_LINE_TABLE.fields])
+    ).select(*[f.name for f in ORDER_LINE_TABLE.fields], *keep)
 
 
 def new_order_lines(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -176,20 +192,19 @@ def ingest_order_lines(spark: SparkSession, delivered: DataFrame, table: str) ->
     stored = _try_read(spark, table)
     fresh = new_order_lines(delivered, stored)
     check_one_row_per_id(fresh)
-    fresh.write.mode("append").partitionBy("order_date").parquet(table)
+    rebalanced(fresh, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
     return spark.read.parquet(table).select(*[f.name for f in ORDER_LINE_TABLE.fields])
 
 
 def write_order_line_checks(spark: SparkSession, checked: DataFrame, table: str, quarantine: str) -> None:
     """Passing lines go to the order-line table, failing ones to quarantine."""
-    checked = checked.cache()
+    checked = checked.persist()
     try:
         good = checked.where(F.col("rule").isNull()).drop("rule")
         ingest_order_lines(spark, good, table)
-        bad = prepare_order_lines(checked.where(F.col("rule").isNotNull())).join(
-            checked.select("order_id", "rule"), "order_id"
-        )
-        bad.write.mode("append").partitionBy("order_date").parquet(quarantine)
+        failing = checked.where(F.col("rule").isNotNull())
+        bad = prepare_order_lines(failing, keep=("rule",))
+        rebalanced(bad, "order_date").write.mode("append").partitionBy("order_date").parquet(quarantine)
     finally:
         checked.unpersist()
 
@@ -204,7 +219,7 @@ def write_daily_close(close: DataFrame, target: str) -> None:
     with dynamic partition overwrite; other days are untouched.
     """
     (
-        close.withColumn("close_day", F.col("day"))
+        rebalanced(close.withColumn("close_day", F.col("day")), "close_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("close_day")

@@ -20,7 +20,7 @@ from emporium.operators import customers as crm
 from emporium.functions.scan import clamped_balance
 from emporium.operators import pricing
 from emporium.session import fresh_folder
-from emporium.sources.loaders import _exists, _is_dir, new_order_lines, prepare_order_lines
+from emporium.sources.loaders import _exists, _is_dir, new_order_lines, prepare_order_lines, rebalanced
 from emporium.sources.schemas import RAW
 from emporium.sources.tables import read_table
 from emporium.streaming.incremental import View, drain, latest_version, result_of, run_aggregate, run_view, start
@@ -53,7 +53,7 @@ def stream_ingest_order_lines(spark: SparkSession, folder: str, root: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = spark.read.parquet(table) if _exists(spark, table) else None
-        new_order_lines(batch, stored).write.mode("append").partitionBy("order_date").parquet(table)
+        rebalanced(new_order_lines(batch, stored), "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
     drain(start(read_stream(spark, folder, "order_lines"), f"{root}/checkpoint", handle, available_now))
     if not _exists(spark, table):
