@@ -15,9 +15,14 @@ UNICODE = "(?U)"
 DOTALL = "(?s)"
 
 
+# White space as Python's str.strip sees it: Unicode White_Space plus the
+# four ASCII information separators.
+_SPACE = r"[\s\x1c-\x1f]"
+
+
 def strip(col: Column) -> Column:
     """Remove surrounding Unicode white space (``trim`` keeps tabs and NBSP)."""
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(col, "(?U)^" + _SPACE + "+|" + _SPACE + "+$", "")
 
 
 def normalise(col: Column) -> Column:
