@@ -3,8 +3,8 @@
 A live view is ``compute(events) -> rows`` keyed by some columns. Each
 micro-batch:
 
-1. appends the batch's events to an event table, skipping ids already
-   stored (so a replayed batch adds nothing);
+1. stores the batch's new events (the stream drops ids seen before in its
+   state store; a replayed batch overwrites its own folder);
 2. takes the view keys the batch touches (from the whole batch, so a replay
    after a failure recomputes the same keys);
 3. recomputes the view for those keys from all their stored events;
@@ -54,8 +54,9 @@ class View:
         return f"{self.root}/checkpoint"
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = _versions(spark, path)
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Newest complete version, or the newest older than ``before``."""
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{path}/version={versions[-1]}")
@@ -73,16 +74,25 @@ def append_new(batch: DataFrame, table: str, event_id: str, partition_by: Sequen
     writer.parquet(table)
 
 
+def write_batch_events(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store a micro-batch's events under ``batch_id=<id>``, replacing a failed attempt."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
 def apply_batch(view: View, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the view (steps 1-4 above)."""
+    """Fold one micro-batch of new events into the view (steps 1-4 above).
+
+    The stream de-duplicates events by id in Spark's state store, so a batch
+    holds only events not seen before and step 1 is a plain write.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        append_new(batch, view.events, view.event_id)
+        write_batch_events(batch, view.events, batch_id)
         keys = view.keyed(batch).select(*view.keys).distinct()
-        events = view.keyed(spark.read.parquet(view.events)).join(keys, list(view.keys), "left_semi")
+        events = view.keyed(spark.read.parquet(view.events).drop("batch_id")).join(keys, list(view.keys), "left_semi")
         rows = view.compute(events)
-        previous = latest_version(spark, view.result)
+        previous = latest_version(spark, view.result, before=batch_id)
         if previous is not None:
             rows = previous.join(keys, list(view.keys), "left_anti").unionByName(rows.select(*previous.columns))
         rows.write.mode("overwrite").parquet(f"{view.result}/version={batch_id}")
@@ -98,7 +108,8 @@ def start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int]
 
 
 def run_view(stream: DataFrame, view: View, available_now: bool = True):
-    return start(stream, view.checkpoint, lambda df, bid: apply_batch(view, df, bid), available_now)
+    deduped = stream.dropDuplicates([view.event_id])
+    return start(deduped, view.checkpoint, lambda df, bid: apply_batch(view, df, bid), available_now)
 
 
 def drain(query) -> None:
@@ -117,11 +128,12 @@ def result_of(spark: SparkSession, view: View, empty: DataFrame) -> DataFrame:
 def upsert_version(changed: DataFrame, result: str, keys: Sequence[str], batch_id: int) -> None:
     """Write result version ``batch_id``: the previous version with ``changed`` upserted by ``keys``.
 
-    ``changed`` carries absolute values (not deltas), so writing the same
-    batch twice gives the same version.
+    ``changed`` carries absolute values (not deltas) and the base is the
+    newest version older than the batch, so replaying a batch rewrites the
+    same version.
     """
     spark = changed.sparkSession
-    previous = latest_version(spark, result)
+    previous = latest_version(spark, result, before=batch_id)
     rows = changed
     if previous is not None:
         rows = previous.join(changed.select(*keys), list(keys), "left_anti").unionByName(changed.select(*previous.columns))

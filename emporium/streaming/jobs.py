@@ -17,13 +17,21 @@ from emporium.functions.money import MONEY_TYPE, money, money_sum
 from emporium.functions.rules import stock_bucket
 from emporium.functions.timecols import utc_date, utc_hour
 from emporium.operators import customers as crm
-from emporium.functions.scan import clamped_balance
 from emporium.operators import pricing
 from emporium.session import fresh_folder
 from emporium.sources.loaders import _exists, _is_dir, new_order_lines, prepare_order_lines, rebalanced
 from emporium.sources.schemas import RAW
 from emporium.sources.tables import read_table
-from emporium.streaming.incremental import View, drain, latest_version, result_of, run_aggregate, run_view, start
+from emporium.streaming.incremental import (
+    View,
+    drain,
+    latest_version,
+    result_of,
+    run_aggregate,
+    run_view,
+    start,
+    upsert_version,
+)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -172,9 +180,49 @@ def stream_customers(spark: SparkSession, folder: str, root: str | None = None,
 # ---------------------------------------------------------------- stock
 
 
+def bucket_summaries(moves: DataFrame) -> DataFrame:
+    """Each (product, hour) bucket's moves as one step ``q -> max(q + a, c)``.
+
+    Within a bucket, with ``L`` the running sum of deltas in (ts, move_id)
+    order, clamping after every move takes ``q`` to
+    ``max(q + L_last, L_last - min(L))``.
+    """
+    w = Window.partitionBy("product_id", "bucket").orderBy("ts", "move_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scanned = moves.withColumn("__l", F.sum("delta").over(w))
+    return scanned.groupBy("product_id", "bucket").agg(
+        F.sum("delta").cast("long").alias("a"), (F.sum("delta") - F.min("__l")).cast("long").alias("c")
+    )
+
+
+def fold_buckets(summaries: DataFrame, opening: DataFrame) -> DataFrame:
+    """Stock after all buckets: compose each product's steps in bucket order.
+
+    A product has at most one summary per hour of history, however many
+    moves it has, so the per-product array stays small.
+    """
+    steps = summaries.groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "a", "c"))).alias("steps")
+    )
+    j = steps.join(opening, "product_id", "inner")
+    stock = F.aggregate(
+        F.col("steps"), F.col("opening").cast("long"), lambda q, x: F.greatest(q + x["a"], x["c"])
+    )
+    return j.select("product_id", stock.cast("int").alias("stock"))
+
+
 def stream_stock(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
-    """Live stock per product, clamped at zero after every movement in time order."""
+    """Live stock per product, clamped at zero after every movement in time order.
+
+    Moves are de-duplicated in the state store and kept by hour bucket; a
+    micro-batch re-summarises only the (product, hour) buckets it touches
+    and re-folds only the touched products' hour summaries, so late moves are
+    placed exactly without replaying whole histories.
+    """
+    root = _root(spark, root, "stream_stock")
     products = read_table(spark, folder, "products")
+    opening = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("opening"))
     lines = read_stream(spark, folder, "order_lines").select(
         "product_id",
         F.concat(F.lit("O"), F.col("order_id")).alias("move_id"),
@@ -187,24 +235,35 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
         "ts",
         F.coalesce(F.col("units"), F.lit(0)).cast("int").alias("delta"),
     )
-    opening = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("opening"))
-
-    def keyed(events: DataFrame) -> DataFrame:
-        return events.where(F.col("product_id").isNotNull())
-
-    def compute(moves: DataFrame) -> DataFrame:
-        known = moves.join(opening, "product_id", "inner")
-        ledger = clamped_balance(
-            known, ["product_id"], [F.col("ts"), F.col("move_id")], "delta", "opening",
-            F.date_trunc("hour", F.col("ts")), "stock_after",
-        )
-        return ledger.groupBy("product_id").agg(
-            F.max_by("stock_after", F.struct("ts", "move_id")).cast("int").alias("stock")
-        )
+    moves = (
+        lines.unionByName(restocks)
+        .where(F.col("product_id").isNotNull())
+        .dropDuplicates(["move_id"])
+        .withColumn("bucket", F.date_trunc("hour", F.col("ts")))
+        .withColumn("bucket_day", utc_date(F.col("ts")))
+    )
+    moves_path, summary_path, stock_path = f"{root}/moves", f"{root}/summaries", f"{root}/stock"
 
-    view = View(_root(spark, root, "stream_stock"), "move_id", ["product_id"], keyed, compute)
-    drain(run_view(lines.unionByName(restocks), view, available_now))
-    live = result_of(spark, view, _empty(spark, "product_id string, stock int"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.join(opening.select("product_id"), "product_id", "left_semi").persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("bucket_day").parquet(f"{moves_path}/batch_id={batch_id}")
+            touched = batch.select("product_id", "bucket_day", "bucket").distinct()
+            stored = spark.read.parquet(moves_path)
+            fresh = bucket_summaries(stored.join(touched, ["product_id", "bucket_day", "bucket"], "left_semi"))
+            upsert_version(fresh, summary_path, ["product_id", "bucket"], batch_id)
+            products_touched = touched.select("product_id").distinct()
+            summaries = spark.read.parquet(f"{summary_path}/version={batch_id}").join(
+                products_touched, "product_id", "left_semi"
+            )
+            upsert_version(fold_buckets(summaries, opening), stock_path, ["product_id"], batch_id)
+        finally:
+            batch.unpersist()
+
+    drain(start(moves, f"{root}/checkpoint", handle, available_now))
+    live = latest_version(spark, stock_path)
+    if live is None:
+        live = _empty(spark, "product_id string, stock int")
     j = products.select("id", "quantity").join(live, products.id == live.product_id, "left")
     stock = F.coalesce(F.col("stock"), F.col("quantity")).cast("int")
     return j.select("id", stock.alias("stock"), stock_bucket(stock).alias("status"))

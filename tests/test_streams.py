@@ -94,3 +94,34 @@ def test_ingest_stream_equals_batch_ingest(spark, feed, scratch):
     src, dst = feed
     live = L.stream_ingest_order_lines(spark, dst, root=os.path.join(scratch, "ingest"))
     same(Q.ingest_order_lines(spark, src), live)
+
+
+def test_restart_with_new_files_counts_each_line_once(spark, data_dir, scratch):
+    """Stop after half the feed, deliver the rest plus replayed copies, resume."""
+    src = os.path.join(data_dir, "sf0.001")
+    feed = os.path.join(scratch, "feed")
+    lines = read_table(spark, src, "order_lines")
+    early = lines.where(F.col("ts") < F.lit("2026-11-15").cast("timestamp"))
+    late = lines.where(F.col("ts") >= F.lit("2026-11-15").cast("timestamp"))
+    target = os.path.join(feed, "order_lines.parquet")
+    early.write.parquet(os.path.join(target, "part=1"))
+    for t in ("products", "customers"):
+        read_table(spark, src, t).write.parquet(os.path.join(feed, f"{t}.parquet"))
+    read_table(spark, src, "restocks").limit(0).write.parquet(os.path.join(feed, "restocks.parquet"))
+    roots = {name: os.path.join(scratch, name) for name in ("kpis", "stock", "customers")}
+    L.stream_kpis(spark, feed, root=roots["kpis"])
+    L.stream_stock(spark, feed, root=roots["stock"])
+    L.stream_customers(spark, feed, root=roots["customers"])
+    late.unionByName(early.limit(50)).write.parquet(os.path.join(target, "part=2"))  # includes replayed copies
+    kpis = L.stream_kpis(spark, feed, root=roots["kpis"])
+    assert kpis.agg(F.sum("lines")).first()[0] == sales.order_count(lines).first()[0]
+    assert kpis.agg(F.sum("sales")).first()[0] == sales.gross_sales(lines).first()[0]
+    live = L.stream_customers(spark, feed, root=roots["customers"])
+    same(crm.customer_rollup(read_table(spark, src, "customers"), lines).select(*live.columns), live)
+    stock = L.stream_stock(spark, feed, root=roots["stock"])
+    ledger = inventory.stock_ledger(read_table(spark, src, "products"), lines, read_table(spark, src, "restocks").limit(0))
+    last = ledger.groupBy("product_id").agg(F.max_by("stock_after", F.struct("ts", "move_id")).alias("s"))
+    products = read_table(spark, src, "products")
+    want = products.join(last, products.id == last.product_id, "left").select(
+        "id", F.coalesce("s", "quantity").cast("int").alias("stock"))
+    same(want, stock.select("id", "stock"))
