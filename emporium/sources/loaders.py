@@ -164,35 +164,54 @@ def prepare_order_lines(delivered: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     ).select(*[f.name for f in ORDER_LINE_TABLE.fields], *keep)
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``order_id`` and a ``__conflict`` flag, in one aggregate.
+
+    Copies of an id are meant to be identical. The smallest and largest
+    whole row per id are taken together (partially, map-side); the row is the
+    smallest, and the id conflicts when the two differ.
+    """
+    others = [c for c in rows.columns if c != "order_id"]
+    agg = rows.groupBy("order_id").agg(
+        F.min(F.struct(*others)).alias("__lo"), F.max(F.struct(*others)).alias("__hi")
+    )
+    return agg.select(
+        "order_id", *[F.col("__lo")[c].alias(c) for c in others], (~F.col("__lo").eqNullSafe(F.col("__hi"))).alias("__conflict")
+    )
+
+
 def new_order_lines(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Lines of a delivery not yet stored, one per ``order_id``.
+    """Lines of a delivery not yet stored, one per ``order_id``, with ``__conflict``.
 
-    Copies within the delivery collapse (map-side first); an id already in
-    the table is skipped by an anti join that reads only its ``order_id``
-    column.
+    Copies of a line are identical, so a stored copy sits in the partition
+    of the same ``order_date``: only the delivery's dates are read from the
+    table (a semi join on the partition column lets Spark prune the others),
+    and only their ``order_id`` column.
     """
-    rows = prepare_order_lines(delivered).dropDuplicates()
+    rows = collapse_copies(prepare_order_lines(delivered))
     if stored is not None:
-        rows = rows.join(stored.select("order_id"), "order_id", "left_anti")
+        days = rows.select("order_date").distinct()
+        existing = stored.join(days, "order_date", "left_semi").select("order_date", "order_id")
+        rows = rows.join(existing, ["order_date", "order_id"], "left_anti")
     return rows
 
 
-def check_one_row_per_id(rows: DataFrame) -> None:
-    clash = rows.groupBy("order_id").agg(F.count("*").alias("c")).where(F.col("c") > 1).limit(1)
-    if not clash.isEmpty():
-        raise LoadError("order_lines: two different rows share one order_id")
-
-
 def ingest_order_lines(spark: SparkSession, delivered: DataFrame, table: str) -> DataFrame:
     """Append a delivery to the order-line table at ``table``; returns the table.
 
     Rerunning the same delivery, or rerunning after a failed run, adds
-    nothing twice: every stored id is skipped.
+    nothing twice: every stored id is skipped. Two different rows with one
+    id fail the job before anything is written.
     """
     stored = _try_read(spark, table)
-    fresh = new_order_lines(delivered, stored)
-    check_one_row_per_id(fresh)
-    rebalanced(fresh, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
+    fresh = new_order_lines(delivered, stored).persist()
+    try:
+        if not fresh.where(F.col("__conflict")).limit(1).isEmpty():
+            raise LoadError("order_lines: two different rows share one order_id")
+        rows = fresh.drop("__conflict")
+        rebalanced(rows, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
+    finally:
+        fresh.unpersist()
     return spark.read.parquet(table).select(*[f.name for f in ORDER_LINE_TABLE.fields])
 
 

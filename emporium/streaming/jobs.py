@@ -61,7 +61,8 @@ def stream_ingest_order_lines(spark: SparkSession, folder: str, root: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stored = spark.read.parquet(table) if _exists(spark, table) else None
-        rebalanced(new_order_lines(batch, stored), "order_date").write.mode("append").partitionBy("order_date").parquet(table)
+        fresh = new_order_lines(batch, stored).drop("__conflict")
+        rebalanced(fresh, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
     drain(start(read_stream(spark, folder, "order_lines"), f"{root}/checkpoint", handle, available_now))
     if not _exists(spark, table):
