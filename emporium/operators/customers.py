@@ -12,7 +12,7 @@ from emporium.functions.money import MONEY_TYPE, money, money_sum
 from emporium.functions.rules import loyalty_points, segment
 from emporium.functions.text import contains_like
 from emporium.functions.timecols import ts_lit
-from emporium.sources.tables import distinct_lines
+from emporium.sources.tables import lines_of
 
 CUSTOMER_COLUMNS = [
     "customer_id", "name", "email", "phone", "city", "segment", "joined_date",
@@ -105,13 +105,13 @@ FROM (SELECT * FROM customers WHERE total_orders > 0 ORDER BY total_spent DESC,
 # ---------------------------------------------------------------- roll-up
 
 
-def sales_by_customer(order_lines: DataFrame) -> DataFrame:
+def sales_by_customer(order_lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per customer: sales lines, their total and the latest sale time.
 
     Aggregates partially before the shuffle, so a customer with a huge share
     of the lines costs no more than any other.
     """
-    lines = distinct_lines(order_lines, "customer_id", "is_return", "total", "ts").where(
+    lines = lines_of(order_lines, "customer_id", "is_return", "total", "ts", deduplicated=deduplicated).where(
         ~F.col("is_return") & F.col("customer_id").isNotNull()
     )
     return lines.groupBy("customer_id").agg(
@@ -142,8 +142,8 @@ def apply_sales(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     )
 
 
-def customer_rollup(customers: DataFrame, order_lines: DataFrame) -> DataFrame:
-    return apply_sales(customers, sales_by_customer(order_lines))
+def customer_rollup(customers: DataFrame, order_lines: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return apply_sales(customers, sales_by_customer(order_lines, deduplicated))
 
 
 def _rollup_sql(line_filter: str = "") -> str:
@@ -169,13 +169,19 @@ FROM j)
 CUSTOMER_ROLLUP_SQL = _rollup_sql() + "SELECT * FROM r0"
 
 
-def inactive_customers(customers: DataFrame, order_lines: DataFrame, as_of: datetime = datetime(2026, 12, 31, tzinfo=S.ORIGIN.tzinfo), top: int = 8) -> DataFrame:
+def inactive_customers(
+    customers: DataFrame,
+    order_lines: DataFrame,
+    as_of: datetime = datetime(2026, 12, 31, tzinfo=S.ORIGIN.tzinfo),
+    top: int = 8,
+    deduplicated: bool = False,
+) -> DataFrame:
     """Customers idle for three or more whole days at ``as_of``.
 
     Returns the ``top`` longest idle with the total count on every row.
     """
     lines = order_lines.where(F.col("ts") <= ts_lit(as_of))
-    rolled = customer_rollup(customers, lines).where(F.col("total_orders") > 0)
+    rolled = customer_rollup(customers, lines, deduplicated).where(F.col("total_orders") > 0)
     day_us = 86_400_000_000
     idle = F.coalesce(
         F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.col("last_order_ts"))) / F.lit(day_us)),

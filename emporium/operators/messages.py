@@ -22,7 +22,7 @@ from emporium.functions.money import MONEY_TYPE, money, percent, take_percent
 from emporium.functions.rules import availability, delivery_status
 from emporium.functions.search import match_terms
 from emporium.functions.text import contains_like, is_blank, normalise, rx
-from emporium.functions.timecols import ts_lit, utc_date
+from emporium.functions.timecols import completed_ticks, utc_date
 from emporium.operators import catalog, customers as crm, inventory, orders, sales
 from emporium.sources.tables import distinct_by, distinct_lines
 
@@ -272,44 +272,64 @@ def _fixed(spark, texts: dict[str, str]) -> DataFrame:
     )
 
 
+# Order-line columns the admin reports use; the lines are de-duplicated once.
+REPORT_LINE_COLUMNS = ("is_return", "total", "unit_cost", "quantity", "ts", "category", "product_name", "customer_id")
+
+
 def admin_reports(
     customers: DataFrame, order_lines: DataFrame, products: DataFrame, visits: DataFrame,
-    origin: datetime = S.ORIGIN, as_of: datetime = S.AS_OF, top_max: int = 20,
+    origin: datetime = S.ORIGIN, as_of: datetime = S.AS_OF, top_max: int = 20, deduplicated: bool = False,
 ) -> DataFrame:
-    """Every admin report as answer rows keyed by intent, computed once."""
+    """Every admin report as answer rows keyed by intent, computed once.
+
+    The order lines are reduced to one row per id once, and every
+    order-line figure (revenue, profit, expenses, budget, orders, average
+    order value) comes from one aggregate over them.
+    """
     spark = customers.sparkSession
-    pnl = sales.profit_and_loss(order_lines, origin, as_of).where(F.col("mode") == "net")
+    lines = order_lines if deduplicated else distinct_lines(order_lines, *REPORT_LINE_COLUMNS)
+    totals = sales.pnl_totals(lines, as_of, deduplicated=True)
+    expenses = F.lit(sales.expenses_for(completed_ticks(origin, as_of))).cast(MONEY_TYPE)
+    revenue = F.col("S") + F.col("R")
+    gross = revenue - (F.col("C") - F.col("RC"))
+    net = gross - expenses
+    figures = F.array(*[
+        F.struct(F.lit(intent).alias("intent"), F.lit(name).alias("label"), value.cast(MONEY_TYPE).alias("amount"),
+                 F.lit(None).cast("long").alias("n"))
+        for intent, name, value in (
+            ("profit", "net_profit", net), ("profit", "expenses", expenses), ("revenue", "revenue", revenue),
+            ("revenue", "gross_profit", gross), ("budget", "budget", net + F.lit(S.OPENING_BUDGET)),
+            ("aov", "aov", sales.div_half_up(revenue, F.col("n_sales"))),
+        )
+    ] + [F.struct(F.lit("orders").alias("intent"), F.lit("orders").alias("label"),
+                  F.lit(None).cast(MONEY_TYPE).alias("amount"), F.col("n_sales").alias("n"))])
+    money_rows = totals.select(F.inline(figures)).where(F.col("amount").isNotNull() | F.col("n").isNotNull())
+    money_rows = money_rows.select(
+        "intent", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("item_id"), "label",
+        F.lit(None).cast("string").alias("detail"), "amount", "n",
+    )
     counts = crm.customer_counts(customers)
     seg = crm.segment_summary(customers)
     status = inventory.inventory_status(products)
     health = inventory.inventory_health(products)
-    lines = distinct_lines(order_lines, "is_return", "ts").where(~F.col("is_return") & (F.col("ts") <= ts_lit(as_of)))
     today = (as_of - timedelta(microseconds=1)).date()
     v = visits.where(utc_date(F.col("ts")) == F.lit(today)).select("visit_id").distinct()
     parts = [
         _fixed(spark, ADMIN_TEXTS),
+        money_rows,
         _rows(crm.top_customers(customers, top_max), "top_customers", rank=F.col("rank"), item_id=F.col("customer_id"),
               label=F.col("name"), detail=F.col("segment"), amount=money("total_spent"), n=F.col("total_orders")),
         _rows(seg, "segments", rank=F.col("rank"), label=F.col("segment"), amount=F.col("spend"), n=F.col("customers")),
         _rows(counts, "customer_count", label=F.lit("customers"), n=F.col("n_customers")),
         _rows(seg, "customer_count", rank=F.col("rank"), label=F.col("segment"), n=F.col("customers")),
         _rows(counts, "new_customers", label=F.lit("New"), n=F.col("n_new")),
-        _rows(sales.top_products(order_lines, top_max), "top_products", rank=F.col("rank"),
+        _rows(sales.top_products(lines, top_max, deduplicated=True), "top_products", rank=F.col("rank"),
               label=F.col("product_name"), amount=F.col("revenue"), n=F.col("units")),
-        _rows(sales.revenue_by_category(order_lines).where(F.col("rank") <= 8), "revenue_by_category",
+        _rows(sales.revenue_by_category(lines, deduplicated=True).where(F.col("rank") <= 8), "revenue_by_category",
               rank=F.col("rank"), label=F.col("category"), amount=F.col("revenue")),
         _rows(status, "inventory", label=F.col("status"), n=F.col("products")),
-        _rows(health, "inventory", label=F.lit("health_pct"), detail=F.col("label"),
-              amount=F.col("health_pct")),
-        _rows(sales.average_order_value(order_lines).where(F.col("aov").isNotNull()), "aov", label=F.lit("aov"),
-              amount=F.col("aov")),
-        _rows(pnl, "profit", label=F.lit("net_profit"), amount=F.col("net_profit")),
-        _rows(pnl, "profit", label=F.lit("expenses"), amount=F.col("expenses")),
-        _rows(pnl, "revenue", label=F.lit("revenue"), amount=F.col("revenue")),
-        _rows(pnl, "revenue", label=F.lit("gross_profit"), amount=F.col("gross_profit")),
-        _rows(lines.agg(F.count("*").alias("c")), "orders", label=F.lit("orders"), n=F.col("c")),
+        _rows(health, "inventory", label=F.lit("health_pct"), detail=F.col("label"), amount=F.col("health_pct")),
         _rows(v.agg(F.count("*").alias("c")), "orders", label=F.lit("visitors_today"), n=F.col("c")),
-        _rows(pnl, "budget", label=F.lit("budget"), amount=F.col("budget")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -339,13 +359,14 @@ def admin_answers(
     t = F.col("text")
     labelled = adm.select("message_id", label(t, ADMIN_INTENTS).alias("intent"), top_n(t).alias("top_n"),
                           customer_term(t).alias("term"))
-    reports = admin_reports(customers, order_lines, products, visits)
+    lines = distinct_lines(order_lines, *REPORT_LINE_COLUMNS)
+    reports = admin_reports(customers, lines, products, visits, deduplicated=True)
     ranked = {"top_customers", "top_products"}
     general = labelled.where(~F.col("intent").isin("find_customer", "inactive_customers")).join(reports, "intent", "inner")
     general = general.where(~F.col("intent").isin(*ranked) | (F.col("rank") <= F.col("top_n")))
     general = general.withColumn("status", F.lit("ok"))
 
-    inactive = crm.inactive_customers(customers, order_lines, as_of)
+    inactive = crm.inactive_customers(customers, lines, as_of, deduplicated=True)
     idle = labelled.where(F.col("intent") == "inactive_customers").join(
         _rows(inactive, "inactive_customers", rank=F.col("rank"), item_id=F.col("customer_id"), label=F.col("name"),
               detail=F.concat(F.lit("inactive: "), F.col("n_inactive").cast("string")), n=F.col("idle_days")),
@@ -396,8 +417,9 @@ def shopper_answers(
         "number", orders.quoted_confirmation(t, prefix)
     )
     quoted = status_q.where(F.col("number").isNotNull())
+    lines = distinct_lines(order_lines, *orders.LINE_COLUMNS)
     looked = orders.order_lookup(quoted.select("message_id", F.lit("shopper").alias("channel"), "customer_id", "text"),
-                                 order_lines, prefix)
+                                 lines, prefix, deduplicated=True)
     looked = looked.join(quoted.select("message_id", "ts"), "message_id").select(
         "message_id", F.lit("order_status").alias("intent"),
         F.when(F.col("found"), "ok").otherwise("no_data").alias("status"),
@@ -408,7 +430,7 @@ def shopper_answers(
     ).withColumnRenamed("confirmation_no", "item_id")
     unquoted = status_q.where(F.col("number").isNull() & F.col("customer_id").isNotNull())
     history = orders.order_history(
-        order_lines.join(unquoted.select("customer_id").distinct(), "customer_id", "left_semi")
+        lines.join(unquoted.select("customer_id").distinct(), "customer_id", "left_semi"), deduplicated=True
     )
     mine = unquoted.join(history, "customer_id", "inner").select(
         "message_id", F.lit("order_status").alias("intent"), F.lit("ok").alias("status"), "rank",

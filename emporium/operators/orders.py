@@ -12,7 +12,7 @@ from emporium.functions.money import MONEY_TYPE, money, money_sum
 from emporium.functions.rules import delivery_status as status_of
 from emporium.functions.text import normalise, rx
 from emporium.functions.timecols import ts_lit
-from emporium.sources.tables import distinct_lines
+from emporium.sources.tables import distinct_lines, lines_of
 
 DELIVERY_AS_OF = datetime(2026, 12, 31, 22, 0, tzinfo=timezone.utc)
 
@@ -66,18 +66,20 @@ def order_groups(lines: DataFrame) -> DataFrame:
 
 
 GROUP_COLUMNS = ["first_ts", "delivery_date", "items", "units", "total", "payment_method"]
-_LINE_COLS = ("customer_id", "confirmation_no", "ts", "delivery_date", "product_name", "quantity", "total",
+LINE_COLUMNS = ("customer_id", "confirmation_no", "ts", "delivery_date", "product_name", "quantity", "total",
               "payment_method", "is_return")
 
 
-def order_history(order_lines: DataFrame, limit: int = 5) -> DataFrame:
+def order_history(order_lines: DataFrame, limit: int = 5, deduplicated: bool = False) -> DataFrame:
     """Every customer's ``limit`` latest orders.
 
     ``row_number() <= limit`` is planned as a partial group limit before the
     shuffle, so the busiest customer (often the guest account) is trimmed
     map-side.
     """
-    lines = distinct_lines(order_lines, *_LINE_COLS).where(~F.col("is_return") & F.col("customer_id").isNotNull())
+    lines = lines_of(order_lines, *LINE_COLUMNS, deduplicated=deduplicated).where(
+        ~F.col("is_return") & F.col("customer_id").isNotNull()
+    )
     groups = order_groups(lines)
     w = Window.partitionBy("customer_id").orderBy(F.col("first_ts").desc(), F.col("confirmation_no").asc())
     ranked = groups.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
@@ -109,7 +111,9 @@ def quoted_confirmation(text: Column, prefix: str = S.CONFIRMATION_PREFIX) -> Co
     return F.when(found != "", F.upper(found))
 
 
-def order_lookup(messages: DataFrame, order_lines: DataFrame, prefix: str = S.CONFIRMATION_PREFIX) -> DataFrame:
+def order_lookup(
+    messages: DataFrame, order_lines: DataFrame, prefix: str = S.CONFIRMATION_PREFIX, deduplicated: bool = False
+) -> DataFrame:
     """Resolve shopper messages quoting a confirmation number to that order.
 
     The lines are first cut down by an equi join on (customer, number) to
@@ -120,7 +124,7 @@ def order_lookup(messages: DataFrame, order_lines: DataFrame, prefix: str = S.CO
     ).select("message_id", "customer_id", quoted_confirmation(F.col("text"), prefix).alias("number")).where(
         F.col("number").isNotNull()
     )
-    lines = distinct_lines(order_lines, *_LINE_COLS).withColumn(
+    lines = lines_of(order_lines, *LINE_COLUMNS, deduplicated=deduplicated).withColumn(
         "__key", F.upper(F.coalesce(F.col("confirmation_no"), F.col("order_id")))
     )
     wanted = requests.select("customer_id", F.col("number").alias("__key")).distinct()

@@ -60,3 +60,14 @@ def distinct_by(df: DataFrame, key: str, *columns: str) -> DataFrame:
     """Rows reduced to one per ``key`` for feeds whose copies are identical."""
     keep = [key] + [c for c in columns if c != key]
     return df.select(*keep).dropDuplicates([key])
+
+
+def lines_of(order_lines: DataFrame, *columns: str, deduplicated: bool = False) -> DataFrame:
+    """``distinct_lines`` unless the caller already reduced the feed to one row per id.
+
+    Jobs that feed several reports de-duplicate once and pass
+    ``deduplicated=True``, so the fact table is shuffled once, not per report.
+    """
+    if deduplicated:
+        return order_lines.select("order_id", *[c for c in columns if c != "order_id"])
+    return distinct_lines(order_lines, *columns)
