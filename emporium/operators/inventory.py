@@ -115,3 +115,44 @@ walk AS (
   FROM walk w JOIN s ON s.product_id = w.product_id AND s.i = w.i + 1)
 SELECT product_id, move_id, ts, delta, CAST(q AS INTEGER) AS stock_after FROM walk
 """
+
+
+def restock_forecast(
+    products: DataFrame,
+    order_lines: DataFrame,
+    restocks: DataFrame,
+    as_of=None,
+    window_days: int = 14,
+    lead_days: float = 7.0,
+    reorder_point: int = S.REORDER_POINT,
+) -> DataFrame:
+    """Per product: stock at ``as_of``, daily units sold lately, days of stock left.
+
+    Stock comes from the clamped ledger up to ``as_of``; the sales rate is
+    the units of sales lines in the ``window_days`` before ``as_of`` per day.
+    ``reorder`` is set below the reorder point or when stock runs out within
+    ``lead_days``.
+    """
+    from datetime import timedelta
+
+    from emporium.functions.timecols import ts_lit
+
+    as_of = as_of or S.AS_OF
+    until = ts_lit(as_of)
+    lines = order_lines.where(F.col("ts") <= until)
+    moves = restocks.where(F.col("ts") <= until)
+    ledger = stock_ledger(products, lines, moves)
+    last = ledger.groupBy("product_id").agg(F.max_by("stock_after", F.struct("ts", "move_id")).alias("__stock"))
+    recent = distinct_lines(order_lines, "product_id", "quantity", "is_return", "ts").where(
+        ~F.col("is_return") & (F.col("ts") <= until) & (F.col("ts") > ts_lit(as_of - timedelta(days=window_days)))
+    )
+    rate = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(window_days))).alias("__rate"))
+    j = products.select("id", "quantity").join(last, products.id == last.product_id, "left").drop("product_id")
+    j = j.join(rate, j.id == rate.product_id, "left")
+    stock = F.coalesce(F.col("__stock"), F.col("quantity")).cast("int")
+    daily = F.coalesce(F.col("__rate"), F.lit(0.0)).cast("double")
+    days_left = F.when(daily > 0, F.greatest(stock, F.lit(0)) / daily)
+    return j.select(
+        "id", stock.alias("stock"), daily.alias("daily_units"), days_left.alias("days_left"),
+        ((stock < reorder_point) | F.coalesce(days_left < lead_days, F.lit(False))).alias("reorder"),
+    )

@@ -212,3 +212,40 @@ SELECT l.order_id || '-R' AS order_id, l.order_id AS sale_order_id, product_id,
   CAST(NULL AS TIMESTAMPTZ) AS delivery_date, CAST(NULL AS VARCHAR) AS payment_method
 FROM l JOIN f ON f.order_id = l.order_id WHERE NOT l.is_return
 """
+
+
+def returns_by_reason(return_requests: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Booked returns per reason and category, and the share of sales value returned.
+
+    Only requests that book a return count (the first request on a whole
+    sale line); a missing reason is ``unspecified``. The share divides the
+    returned value by the category's sales value.
+    """
+    sales = distinct_lines(order_lines, "is_return", "category", "quantity", "total").where(~F.col("is_return"))
+    first = _first_requests(return_requests)
+    reasons = return_requests.select("request_id", F.coalesce(F.col("reason"), F.lit("unspecified")).alias("reason"))
+    booked = sales.join(first, "order_id", "inner").join(reasons, "request_id", "inner")
+    per = booked.groupBy("reason", "category").agg(
+        F.count("*").cast("long").alias("returns"),
+        F.sum("quantity").cast("long").alias("units"),
+        money_sum(money("total")).alias("value"),
+    )
+    category_sales = sales.groupBy("category").agg(money_sum(money("total")).alias("__sales"))
+    return per.join(category_sales, "category", "left").select(
+        "reason", "category", "returns", "units", "value",
+        F.try_divide(F.col("value").cast("double"), F.col("__sales").cast("double")).alias("share_of_sales"),
+    )
+
+
+RETURNS_BY_REASON_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines WHERE NOT is_return),
+f AS (SELECT order_id, arg_min(request_id, (ts, request_id)) AS request_id FROM return_requests
+      WHERE order_id IS NOT NULL GROUP BY order_id),
+b AS (SELECT COALESCE(r.reason, 'unspecified') AS reason, l.category, l.quantity, CAST(l.total AS DECIMAL(18,2)) AS v
+      FROM l JOIN f ON f.order_id = l.order_id JOIN return_requests r ON r.request_id = f.request_id),
+c AS (SELECT category, SUM(CAST(total AS DECIMAL(18,2))) AS s FROM l GROUP BY category)
+SELECT b.reason, b.category, CAST(COUNT(*) AS BIGINT) AS returns, CAST(SUM(b.quantity) AS BIGINT) AS units,
+       CAST(SUM(b.v) AS DECIMAL(18,2)) AS value,
+       CASE WHEN c.s <> 0 THEN CAST(SUM(b.v) AS DOUBLE) / CAST(c.s AS DOUBLE) END AS share_of_sales
+FROM b LEFT JOIN c USING (category) GROUP BY b.reason, b.category, c.s
+"""

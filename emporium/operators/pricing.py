@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium import settings as S
 from emporium.functions.folds import fold_by_key
-from emporium.functions.money import money
+from emporium.functions.money import money, money_sum
 from emporium.functions.timecols import MICROS_PER_MINUTE
 from emporium.operators.catalog import PRODUCT_COLUMNS
 from emporium.sources.tables import distinct_lines
@@ -208,3 +208,33 @@ def flash_sale_checks(order_lines: DataFrame, accepted_sales: DataFrame) -> Data
         "start_id",
         F.when(F.col("start_id").isNotNull(), remaining).alias("remaining_seconds"),
     )
+
+
+def flash_sale_uplift(order_lines: DataFrame, accepted_sales: DataFrame) -> DataFrame:
+    """Per product, sales lines, units and revenue inside and outside its flash sales.
+
+    ``sale_hours`` is the total length of the product's accepted sales, so
+    revenue per sale hour can be set against the rest of the period.
+    """
+    checks = flash_sale_checks(order_lines, accepted_sales).select("order_id", "on_sale")
+    lines = distinct_lines(order_lines, "product_id", "quantity", "total", "is_return").where(
+        ~F.col("is_return") & F.col("product_id").isNotNull()
+    )
+    j = lines.join(checks, "order_id", "inner")
+
+    def part(flag, name: str):
+        cond = F.col("on_sale") == F.lit(flag)
+        return [
+            F.count_if(cond).cast("long").alias(f"{name}_lines"),
+            F.coalesce(F.sum(F.when(cond, F.col("quantity"))), F.lit(0)).cast("long").alias(f"{name}_units"),
+            money_sum(F.when(cond, money("total"))).alias(f"{name}_revenue"),
+        ]
+
+    per = j.groupBy("product_id").agg(*part(True, "sale"), *part(False, "other"))
+    hours = accepted_sales.groupBy("product_id").agg(
+        (F.sum(F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(3_600_000_000)).alias("sale_hours")
+    )
+    return per.join(hours, "product_id", "left").select(
+        "product_id", "sale_lines", "sale_units", "sale_revenue", "other_lines", "other_units", "other_revenue",
+        F.coalesce(F.col("sale_hours"), F.lit(0.0)).cast("double").alias("sale_hours"),
+    )

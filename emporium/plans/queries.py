@@ -395,3 +395,20 @@ def ingest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     from emporium.sources.loaders import ingest_order_lines as ingest
 
     return ingest(spark, spark.read.parquet(table_path(folder, "order_lines")), fresh_folder(spark, "order_lines"))
+
+
+# ---------------------------------------------------------------- merchandising
+
+
+def returns_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.returns_by_reason(_t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))
+
+
+def flash_sale_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.flash_sale_uplift(_t(spark, folder, "order_lines"), flash_sale_status(spark, folder))
+
+
+def restock_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.restock_forecast(
+        _t(spark, folder, "products"), _t(spark, folder, "order_lines"), _t(spark, folder, "restocks")
+    )
