@@ -57,3 +57,14 @@ def completed_ticks(origin: datetime, as_of: datetime, minutes: int = TICK_MINUT
     """Whole ticks between ``origin`` and ``as_of`` (0 when ``as_of`` is earlier)."""
     seconds = (as_of - origin).total_seconds()
     return max(0, int(seconds // (minutes * 60)))
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` since the epoch (UTC, any session zone)."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(micros(ts) / F.lit(step)).cast("long") * F.lit(step))
+
+
+def utc_hour_index(ts: Column) -> Column:
+    """Whole UTC hours since the epoch."""
+    return F.floor(micros(ts) / F.lit(3_600_000_000)).cast("long")

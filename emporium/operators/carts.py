@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.timecols import utc_floor
 from emporium import settings as S
 from emporium.functions.money import (
     MONEY_TYPE,
@@ -229,7 +230,7 @@ def checkout_lines(cart_events: DataFrame, products: DataFrame, tiers=S.BULK_TIE
         order=[F.col("checkout_ts"), F.col("cart_id")],
         wanted="quantity",
         stock="__stock",
-        bucket=F.date_trunc("hour", F.col("checkout_ts")),
+        bucket=utc_floor(F.col("checkout_ts"), 3600),
     ).where(F.col("booked") > 0)
     q = F.col("booked")
     price = unit_price(F.col("selling_price"), F.col("__d"), q, tiers)
@@ -304,7 +305,7 @@ def book_sales(requests: DataFrame, products: DataFrame) -> DataFrame:
         order=[F.col("ts"), F.col("request_id")],
         wanted="__want",
         stock="__stock",
-        bucket=F.date_trunc("hour", F.col("ts")),
+        bucket=utc_floor(F.col("ts"), 3600),
     ).where(F.col("booked") > 0)
     q = F.col("booked")
     price = unit_price(F.col("selling_price"), F.col("__d"), None)

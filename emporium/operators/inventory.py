@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.timecols import utc_floor
 from emporium import settings as S
 from emporium.functions.money import money, money_sum
 from emporium.functions.rules import stock_bucket
@@ -91,7 +92,7 @@ def stock_ledger(products: DataFrame, order_lines: DataFrame, restocks: DataFram
         order=[F.col("ts"), F.col("move_id")],
         delta="delta",
         opening="opening",
-        bucket=F.date_trunc("hour", F.col("ts")),
+        bucket=utc_floor(F.col("ts"), 3600),
         out="stock_after",
     )
     return ledger.select("product_id", "move_id", "ts", "delta", F.col("stock_after").cast("int").alias("stock_after"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emporium import settings as S
 from emporium.functions.folds import fold_by_key
 from emporium.functions.money import money, money_sum
-from emporium.functions.timecols import MICROS_PER_MINUTE
+from emporium.functions.timecols import MICROS_PER_MINUTE, utc_hour_index
 from emporium.operators.catalog import PRODUCT_COLUMNS
 from emporium.sources.tables import distinct_lines
 
@@ -183,15 +183,11 @@ def flash_sale_checks(order_lines: DataFrame, accepted_sales: DataFrame) -> Data
     """
     lines = distinct_lines(order_lines, "product_id", "ts", "is_return").where(
         ~F.col("is_return") & F.col("product_id").isNotNull()
-    ).withColumn("__hour", F.date_trunc("hour", F.col("ts")))
+    ).withColumn("__hour", utc_hour_index(F.col("ts")))
     sales = accepted_sales.where(F.col("end_ts") > F.col("start_ts")).select(
         F.col("product_id").alias("__pid"), "start_id", "start_ts", "end_ts",
         F.explode(
-            F.sequence(
-                F.date_trunc("hour", F.col("start_ts")),
-                F.date_trunc("hour", F.timestamp_micros(F.unix_micros("end_ts") - 1)),
-                F.expr("INTERVAL 1 HOUR"),
-            )
+            F.sequence(utc_hour_index(F.col("start_ts")), utc_hour_index(F.timestamp_micros(F.unix_micros("end_ts") - 1)))
         ).alias("__shour"),
     )
     cond = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporium import settings as S
 from emporium.functions.money import MONEY_TYPE, money, money_sum
 from emporium.functions.rules import stock_bucket
-from emporium.functions.timecols import utc_date, utc_hour
+from emporium.functions.timecols import utc_date, utc_floor, utc_hour
 from emporium.operators import customers as crm
 from emporium.operators import pricing
 from emporium.session import fresh_folder
@@ -136,7 +136,8 @@ def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, av
     """Live distinct visits per UTC hour."""
     root = _root(spark, root, "stream_traffic")
     visits = read_stream(spark, folder, "visits").dropDuplicates(["visit_id"])
-    agg = visits.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(
+    # Windows align to the epoch, so these are UTC hours in any session time zone.
+    agg = visits.groupBy(F.window("ts", "1 hour").start.alias("hour_start")).agg(
         F.count("*").cast("long").alias("visits")
     )
 
@@ -240,7 +241,7 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
         lines.unionByName(restocks)
         .where(F.col("product_id").isNotNull())
         .dropDuplicates(["move_id"])
-        .withColumn("bucket", F.date_trunc("hour", F.col("ts")))
+        .withColumn("bucket", utc_floor(F.col("ts"), 3600))
         .withColumn("bucket_day", utc_date(F.col("ts")))
     )
     moves_path, summary_path, stock_path = f"{root}/moves", f"{root}/summaries", f"{root}/stock"
@@ -248,7 +249,9 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.join(opening.select("product_id"), "product_id", "left_semi").persist()
         try:
-            batch.write.mode("overwrite").partitionBy("bucket_day").parquet(f"{moves_path}/batch_id={batch_id}")
+            rebalanced(batch, "bucket_day").write.mode("overwrite").partitionBy("bucket_day").parquet(
+                f"{moves_path}/batch_id={batch_id}"
+            )
             touched = batch.select("product_id", "bucket_day", "bucket").distinct()
             stored = spark.read.parquet(moves_path)
             fresh = bucket_summaries(stored.join(touched, ["product_id", "bucket_day", "bucket"], "left_semi"))

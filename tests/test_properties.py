@@ -14,6 +14,7 @@ from rows import T0, frame, line
 
 import oracle
 from emporium.functions.scan import clamped_balance, running_sum
+from emporium.functions.timecols import utc_floor
 from emporium.operators import carts, customers, sales
 from emporium.plans import queries as Q
 
@@ -33,7 +34,7 @@ def test_clamped_balance_equals_step_by_step(spark, moves, openings):
     rows = [(p, T0 + timedelta(minutes=m), f"m{i:03d}", d, openings[p]) for i, (p, m, d) in enumerate(moves)]
     df = spark.createDataFrame(rows, "product_id string, ts timestamp, move_id string, delta int, opening int")
     got = {r.move_id: r.balance for r in clamped_balance(
-        df, ["product_id"], [F.col("ts"), F.col("move_id")], "delta", "opening", F.date_trunc("hour", "ts")
+        df, ["product_id"], [F.col("ts"), F.col("move_id")], "delta", "opening", utc_floor(F.col("ts"), 3600)
     ).collect()}
     want = {}
     for p in openings:
@@ -51,7 +52,7 @@ def test_running_sum_without_key_is_a_global_prefix_sum(spark, values):
     rows = [(T0 + timedelta(minutes=m), f"k{i:03d}", v) for i, (m, v) in enumerate(values)]
     df = spark.createDataFrame(rows, "ts timestamp, id string, v int")
     got = {r.id: r.running for r in running_sum(df, [], [F.col("ts"), F.col("id")], "v",
-                                                F.date_trunc("hour", "ts")).collect()}
+                                                utc_floor(F.col("ts"), 3600)).collect()}
     total, want = 0, {}
     for ts, i, v in sorted(rows):
         total += v
