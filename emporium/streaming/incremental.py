@@ -62,18 +62,6 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(f"{path}/version={versions[-1]}")
 
 
-def append_new(batch: DataFrame, table: str, event_id: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows whose ``event_id`` the table does not hold yet."""
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates([event_id])
-    if _exists(spark, table):
-        rows = rows.join(spark.read.parquet(table).select(event_id), event_id, "left_anti")
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table)
-
-
 def write_batch_events(batch: DataFrame, table: str, batch_id: int) -> None:
     """Store a micro-batch's events under ``batch_id=<id>``, replacing a failed attempt."""
     batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")

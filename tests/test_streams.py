@@ -125,3 +125,14 @@ def test_restart_with_new_files_counts_each_line_once(spark, data_dir, scratch):
     want = products.join(last, products.id == last.product_id, "left").select(
         "id", F.coalesce("s", "quantity").cast("int").alias("stock"))
     same(want, stock.select("id", "stock"))
+
+
+def test_open_sales_expire_at_their_end(spark):
+    from rows import at, frame
+
+    accepted = pricing.flash_sale_status(frame(spark, "flash_starts", [
+        dict(start_id=1, product_id="A", ts=at(0), duration_ticks=2),
+        dict(start_id=2, product_id="B", ts=at(5), duration_ticks=10),
+    ]))
+    assert {r.start_id for r in L.jobs.open_flash_sales(accepted, F.lit(at(11)).cast("timestamp")).collect()} == {1, 2}
+    assert {r.start_id for r in L.jobs.open_flash_sales(accepted, F.lit(at(12)).cast("timestamp")).collect()} == {2}
