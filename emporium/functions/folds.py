@@ -9,8 +9,9 @@ key's state, so memory stays bounded however many rows a key has.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 
@@ -24,22 +25,33 @@ _SHIPPED = "spark.emporium.pyfiles.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Executors that run pandas functions import the module defining them;
-    the package is zipped and added with ``addPyFile`` so Spark copies it to
-    every executor.
+    Executors that run pandas functions import the module defining them. The
+    package is zipped in memory, written to the shared work folder (see
+    :func:`emporium.session.work_root`) and added with ``addPyFile``, so
+    every executor fetches the same archive.
     """
     if spark.conf.get(_SHIPPED, "false") == "true":
         return
+    from emporium.session import work_root
+
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    fd, path = tempfile.mkstemp(prefix="emporium-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(path)
+    target = f"{work_root(spark)}/pyfiles/{uuid.uuid4().hex}/emporium.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED, "true")
 
 

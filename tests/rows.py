@@ -1,4 +1,4 @@
-"""Small hand-built tables for boundary tests."""
+"""Small hand-built tables for boundary tests. Every row is made up for the tests."""
 
 from __future__ import annotations
 
