@@ -191,10 +191,11 @@ def inactive_customers(
     order = [F.col("idle_days").desc(), F.col("customer_id").asc()]
     longest = inactive.orderBy(*order).limit(top)
     count = inactive.agg(F.count("*").cast("long").alias("n_inactive"))
-    # ``count`` is a single row, so this join pairs each of ``top`` rows with it once.
-    joined = longest.join(F.broadcast(count), F.lit(True), "inner")
     w = Window.orderBy(*order)
-    return joined.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "name", "idle_days", "n_inactive")
+    return longest.select(
+        F.row_number().over(w).cast("int").alias("rank"), "customer_id", "name", "idle_days",
+        count.scalar().alias("n_inactive"),
+    )
 
 
 INACTIVE_CUSTOMERS_SQL = _rollup_sql("WHERE ts <= TIMESTAMPTZ '2026-12-31 00:00:00+00'") + """,

@@ -19,7 +19,7 @@ def kpi_snapshot(
 ) -> DataFrame:
     """Revenue, net profit, orders, today's visits, budget and stock, as of ``as_of``.
 
-    Each part is a one-row aggregate; joining one-row frames costs nothing.
+    Each part is a one-row aggregate, combined as scalar subqueries.
     """
     pnl = sales.profit_and_loss(order_lines, origin, as_of).where(F.col("mode") == "net").select(
         "revenue", "net_profit", "budget"
@@ -32,9 +32,14 @@ def kpi_snapshot(
     n_visits = v.select("visit_id").distinct().agg(F.count("*").cast("long").alias("visitors_today"))
     value = inventory.inventory_value(products)
     health = inventory.inventory_health(products).select(F.col("health_pct"), F.col("label").alias("health_label"))
-    row = pnl.crossJoin(n_orders).crossJoin(n_visits).crossJoin(value).crossJoin(health)
-    return row.select(
+    # Every other part is a one-row aggregate, read as a scalar subquery.
+    return pnl.select(
         "revenue", "net_profit",
         F.when(F.col("net_profit") >= 0, "profit").otherwise("loss").alias("result"),
-        "orders", "visitors_today", "budget", "inventory_value", "health_pct", "health_label",
+        n_orders.scalar().alias("orders"),
+        n_visits.scalar().alias("visitors_today"),
+        "budget",
+        value.scalar().alias("inventory_value"),
+        health.select("health_pct").scalar().alias("health_pct"),
+        health.select("health_label").scalar().alias("health_label"),
     )

@@ -234,9 +234,13 @@ def recommendations(messages: DataFrame, products: DataFrame, customers: DataFra
         "inner",
     ).select("message_id", "customer_id", "mode", "rank", "id")
     missing = keyed.join(hit.select("message_id").distinct(), "message_id", "left_anti")
-    fallback_list = lists.where((F.col("mode") == "top_rated") & F.col("category").isNull()).select("rank", "id")
-    # The fallback list has at most five rows, so every request pairs with at most five.
-    fallback = missing.select("message_id", "customer_id", "mode").join(F.broadcast(fallback_list), F.lit(True), "inner")
+    fallback_list = lists.where((F.col("mode") == "top_rated") & F.col("category").isNull()).agg(
+        F.collect_list(F.struct("rank", "id")).alias("picks")
+    )
+    # The overall list holds at most five products; each request unpacks it.
+    fallback = missing.select(
+        "message_id", "customer_id", "mode", F.explode(fallback_list.scalar()).alias("pick")
+    ).select("message_id", "customer_id", "mode", F.col("pick.rank").alias("rank"), F.col("pick.id").alias("id"))
     picked = hit.unionByName(fallback)
     seg = customers.select("customer_id", "segment")
     return picked.join(seg, "customer_id", "left").select(

@@ -76,3 +76,27 @@ def test_every_message_is_answered(spark):
     assert s.select("message_id").distinct().count() == len(SHOPPER)
     widget = [r for r in s.collect() if r.intent == "stock_and_price" and r.status == "ok"]
     assert widget and widget[0].item_id == "A"
+
+
+def test_recommendations_modes_and_fallback(spark):
+    products = frame(spark, "products", [
+        product("A", category="Tools", rating=4.0, flash_sale=True, discount=30.0),
+        product("B", category="Tools", rating=5.0, trending=True),
+        product("C", category="Garden", rating=4.5, quantity=0),
+        product("D", category="Garden Tools", rating=3.0, flash_sale=True, discount=50.0),
+        product("E", category="Lamps", rating=None),
+    ])
+    customers = frame(spark, "customers", [dict(customer_id="C1", segment="VIP", total_orders=1, total_spent=1.0,
+                                                loyalty_points=0, joined_date=at())])
+    texts = [("any deals on lamps?", ""), ("what is trending", ""), ("recommend garden stuff", ""),
+             ("recommend something for tools", ""), ("please suggest", "")]
+    msgs = _messages(spark, "shopper", texts, customer="C1")
+    got = {}
+    for r in messages.recommendations(msgs, products, customers).collect():
+        got.setdefault(r.message_id, []).append((r.rank, r.id, r.mode, r.segment))
+    ids = {k: [x[1] for x in sorted(v)] for k, v in got.items()}
+    assert ids[0] == ["D", "A"] and got[0][0][2] == "deals" and got[0][0][3] == "VIP"
+    assert ids[1] == ["B"]
+    assert ids[2] == ["B", "A", "D", "E"]  # names only "Garden", whose one product is sold out: fallback
+    assert ids[3] == ["B", "A"]
+    assert ids[4] == ["B", "A", "D", "E"]
