@@ -32,6 +32,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, shuffle_partition_bytes: int = 512 << 20, scan_split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for jobs reading about ``input_bytes`` of Parquet.
+
+    Shuffles start with roughly one partition per ``shuffle_partition_bytes``
+    of input (clamped to 200..50,000, since map-by-reduce shuffle blocks grow
+    with the square) and adaptive execution coalesces them towards half
+    that size; scans split files into ``scan_split_bytes`` tasks. Skewed
+    join partitions over the partition size are split. Broadcasts stay
+    limited to sides measured under 64 MB at run time.
+    """
+    partitions = min(50_000, max(200, -(-input_bytes // shuffle_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(scan_split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(shuffle_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "emporium", **conf: str) -> SparkSession:
     """Create (or get) a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)

@@ -52,3 +52,13 @@ def test_report_scans_prune_columns_and_push_filters(spark, data_dir):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = plan_of(Q.top_rated_products(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_sizing_grows_with_input_and_is_clamped():
+    from emporium.session import sizing_conf
+
+    small = sizing_conf(1 << 30)
+    big = sizing_conf(100 * (1 << 40))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 50_000
+    assert int(sizing_conf(10 * (1 << 40))["spark.sql.shuffle.partitions"]) == 20_480
