@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import timezone
 from decimal import Decimal
 
 import duckdb
@@ -40,7 +41,7 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)

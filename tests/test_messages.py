@@ -5,6 +5,7 @@ Every message text here is made up for the test.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from rows import at, frame, product
 
 from emporium.operators import messages
@@ -52,7 +53,7 @@ def test_slots(spark):
     admin = _messages(spark, "admin", texts)
     shop = _messages(spark, "shopper", [("how much is the red widget?", ""), ("in stock?", ""),
                                          ("track ORD-ab12 now", ""), ("deals on tools", "")]).withColumn(
-        "message_id", __import__("pyspark.sql.functions", fromlist=["col"]).col("message_id") + 100)
+        "message_id", F.col("message_id") + 100)
     products = frame(spark, "products", [product("A", category="Tools"), product("B", category="Garden Tools")])
     got = {r.message_id: r for r in messages.message_slots(admin.unionByName(shop), products).collect()}
     assert [got[i].top_n for i in range(5)] == [20, 1, 5, 5, 3]
