@@ -245,7 +245,11 @@ def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.book_returns(_t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))
+    """Booked return lines; also appended as order lines with stock restored."""
+    from emporium.plans.booking import commit_returns
+
+    store = _fresh_store(spark, folder)
+    return commit_returns(spark, store, _t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))["booked"]
 
 
 def cart_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,8 +272,24 @@ def cart_totals(spark: SparkSession, folder: str) -> DataFrame:
     return carts.cart_totals(price_lines(spark, folder))
 
 
+def _fresh_store(spark: SparkSession, folder: str):
+    """A new store folder loaded with the folder's catalogue and customers."""
+    from emporium.plans.booking import Store
+    from emporium.sources.loaders import load_catalog as load_products
+    from emporium.sources.loaders import load_customers as load_people
+
+    store = Store(fresh_folder(spark, "store"))
+    load_products(spark, spark.read.parquet(table_path(folder, "products")), store.products)
+    load_people(spark, spark.read.parquet(table_path(folder, "customers")), store.customers)
+    return store
+
+
 def book_checkouts(spark: SparkSession, folder: str) -> DataFrame:
-    return carts.book_checkouts(_t(spark, folder, "cart_events"), _t(spark, folder, "products"))
+    """Booked checkout lines; also appended to the store's order lines, with stock
+    lowered and customer totals updated (see :mod:`emporium.plans.booking`)."""
+    from emporium.plans.booking import commit_checkouts
+
+    return commit_checkouts(spark, _fresh_store(spark, folder), _t(spark, folder, "cart_events"))["booked"]
 
 
 def checkout_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +297,11 @@ def checkout_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return carts.book_sales(carts.sale_requests(_t(spark, folder, "order_lines")), _t(spark, folder, "products"))
+    """Booked purchase requests; also appended as order lines with stock lowered."""
+    from emporium.plans.booking import commit_sales
+
+    requests = carts.sale_requests(_t(spark, folder, "order_lines"))
+    return commit_sales(spark, _fresh_store(spark, folder), requests)["booked"]
 
 
 # ---------------------------------------------------------------- pricing

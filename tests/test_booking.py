@@ -49,3 +49,16 @@ def test_sales_and_returns_move_stock(spark, scratch):
     stock = {r.id: r.quantity for r in read_latest(spark, store.products).collect()}
     assert stock == {"A": 14, "B": 0}
     assert spark.read.parquet(store.order_lines).count() == 2
+
+
+def test_registered_booking_equals_the_operator(spark, data_dir):
+    import oracle
+
+    from emporium.operators import carts
+    from emporium.plans import queries as Q
+    from emporium.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    committed = Q.book_checkouts(spark, folder)
+    plain = carts.book_checkouts(read_table(spark, folder, "cart_events"), read_table(spark, folder, "products"))
+    assert oracle.rows_of_spark(committed) == oracle.rows_of_spark(plain.select(*committed.columns))
