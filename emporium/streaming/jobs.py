@@ -24,6 +24,7 @@ from emporium.sources.schemas import RAW
 from emporium.sources.tables import read_table
 from emporium.streaming.incremental import (
     View,
+    apply_batch,
     drain,
     latest_version,
     result_of,
@@ -277,16 +278,42 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
 
 
 def stream_flash_sales(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
-    """Live accepted flash sales; late starts are placed by their time."""
+    """Live accepted flash sales; late starts are placed by their time.
+
+    Besides the accepted sales, each micro-batch writes the sales still open
+    at the stream's clock (the latest start time seen so far) under
+    ``<root>/open``; a sale leaves that table once the clock passes its end.
+    """
+    root = _root(spark, root, "stream_flash_sales")
 
     def keyed(events: DataFrame) -> DataFrame:
         return events
 
-    view = View(_root(spark, root, "stream_flash_sales"), "start_id", ["product_id"], keyed, pricing.flash_sale_status)
-    drain(run_view(read_stream(spark, folder, "flash_starts"), view, available_now))
+    view = View(root, "start_id", ["product_id"], keyed, pricing.flash_sale_status)
+    open_path = f"{root}/open"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(view, batch, batch_id)
+        clock = batch.agg(F.max("ts").alias("clock"))
+        previous = latest_version(spark, open_path, before=batch_id)
+        if previous is not None:
+            clock = clock.unionByName(previous.select("clock").limit(1)).agg(F.max("clock").alias("clock"))
+        accepted = spark.read.parquet(f"{view.result}/version={batch_id}")
+        now = clock.scalar()
+        accepted.where(F.col("end_ts") > now).withColumn("clock", now).write.mode("overwrite").parquet(
+            f"{open_path}/version={batch_id}"
+        )
+
+    drain(start(read_stream(spark, folder, "flash_starts").dropDuplicates(["start_id"]), view.checkpoint, handle,
+                available_now))
     return result_of(spark, view, _empty(spark, "product_id string, start_id bigint, start_ts timestamp, end_ts timestamp"))
 
 
+def open_flash_sales_of(spark: SparkSession, root: str) -> DataFrame | None:
+    """The sales a ``stream_flash_sales`` job at ``root`` holds open at its clock."""
+    return latest_version(spark, f"{root}/open")
+
+
 def open_flash_sales(accepted: DataFrame, at) -> DataFrame:
     """Sales still running at ``at``; the rest have expired at their end time."""
     return accepted.where((F.col("start_ts") <= at) & (F.col("end_ts") > at))

@@ -136,3 +136,13 @@ def test_open_sales_expire_at_their_end(spark):
     ]))
     assert {r.start_id for r in L.jobs.open_flash_sales(accepted, F.lit(at(11)).cast("timestamp")).collect()} == {1, 2}
     assert {r.start_id for r in L.jobs.open_flash_sales(accepted, F.lit(at(12)).cast("timestamp")).collect()} == {2}
+
+
+def test_flash_stream_keeps_open_sales_at_its_clock(spark, feed, scratch):
+    src, dst = feed
+    root = os.path.join(scratch, "flash")
+    accepted = L.stream_flash_sales(spark, dst, root=root)
+    still_open = L.jobs.open_flash_sales_of(spark, root)
+    clock = read_table(spark, src, "flash_starts").agg(F.max("ts")).first()[0]
+    want = {r.start_id for r in accepted.collect() if r.end_ts > clock}
+    assert {r.start_id for r in still_open.collect()} == want
