@@ -101,3 +101,26 @@ def test_recommendations_modes_and_fallback(spark):
     assert ids[2] == ["B", "A", "D", "E"]  # names only "Garden", whose one product is sold out: fallback
     assert ids[3] == ["B", "A"]
     assert ids[4] == ["B", "A", "D", "E"]
+
+
+def test_term_search_is_exact_for_short_and_wildcard_terms(spark):
+    from emporium.functions.search import match_terms
+    from emporium.functions.text import contains_like
+
+    products = frame(spark, "products", [product("A", name="red tv stand", brand=None), product("B", name="x"),
+                                         product("C", name="lamp", brand="Lumo")])
+    terms = spark.createDataFrame([("tv",), ("%",), ("__",), ("_____",), ("lamp",), ("q",), ("l_mp",)], "term string")
+
+    def occurs(term):
+        return contains_like(F.col("name"), term) | contains_like(F.col("brand"), term)
+
+    got = {(r["__term"], r.id) for r in match_terms(terms, "term", products, "id", ["name", "brand"], occurs).collect()}
+    brute = set()
+    import re as _re
+
+    for t in ("tv", "%", "__", "_____", "lamp", "q", "l_mp"):
+        pattern = ".*" + "".join(".*" if c == "%" else "." if c == "_" else _re.escape(c) for c in t) + ".*"
+        for pid, texts in (("A", ["red tv stand"]), ("B", ["x", "acme"]), ("C", ["lamp", "lumo"])):
+            if any(_re.fullmatch(pattern, x, _re.S) for x in texts):
+                brute.add((t, pid))
+    assert got == brute
