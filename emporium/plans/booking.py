@@ -14,6 +14,7 @@ versions, then:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from emporium.functions.money import MONEY_TYPE
 from emporium.operators import carts, orders
 from emporium.operators import customers as crm
-from emporium.session import work_root
 from emporium.sources.loaders import ingest_order_lines, read_latest, upsert_by_key, write_version
 
 
@@ -43,8 +43,19 @@ class Store:
         return f"{self.root}/order_lines"
 
 
+def materialize(spark: SparkSession, df: DataFrame, store: Store, name: str) -> DataFrame:
+    """Write ``df`` under the store folder and read it back.
+
+    Cuts the lineage (a lost executor does not force the booking to be
+    recomputed) and gives the rows fresh column identities, so they can be
+    joined back to their own inputs.
+    """
+    path = f"{store.root}/_runs/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _raw_products(spark: SparkSession, store: Store) -> DataFrame:
-    work_root(spark)  # DataFrame.checkpoint() needs the shared folder
     products = read_latest(spark, store.products)
     if products is None:
         raise FileNotFoundError(f"no products table under {store.root}")
@@ -62,13 +73,13 @@ def move_stock(spark: SparkSession, store: Store, units: DataFrame, sign: int) -
             for c in products.columns
         ]
     )
-    return write_version(spark, moved.checkpoint(), store.products)
+    return write_version(spark, materialize(spark, moved, store, "products"), store.products)
 
 
 def commit_checkouts(spark: SparkSession, store: Store, cart_events: DataFrame) -> dict[str, DataFrame]:
     """Book checked-out carts: lines, lower stock, customer totals, failures."""
     products = _raw_products(spark, store)
-    booked = carts.book_checkouts(cart_events, products).checkpoint()
+    booked = materialize(spark, carts.book_checkouts(cart_events, products), store, "checkouts")
     lines = carts.order_lines_from_checkouts(booked, products)
     ingest_order_lines(spark, lines, store.order_lines)
     move_stock(spark, store, booked, -1)
@@ -84,7 +95,7 @@ def commit_checkouts(spark: SparkSession, store: Store, cart_events: DataFrame)
 def commit_sales(spark: SparkSession, store: Store, requests: DataFrame) -> dict[str, DataFrame]:
     """Book purchase requests: lines and lower stock."""
     products = _raw_products(spark, store)
-    booked = carts.book_sales(requests, products).checkpoint()
+    booked = materialize(spark, carts.book_sales(requests, products), store, "sales")
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category",
                             F.col("cost_price").cast(MONEY_TYPE).alias("unit_cost"))
     lines = booked.join(names, "product_id", "left").select(
@@ -101,7 +112,7 @@ def commit_sales(spark: SparkSession, store: Store, requests: DataFrame) -> dict
 
 def commit_returns(spark: SparkSession, store: Store, return_requests: DataFrame, order_lines: DataFrame) -> dict[str, DataFrame]:
     """Book returns: reversal lines and restored stock; customer totals stay."""
-    booked = orders.book_returns(return_requests, order_lines).checkpoint()
+    booked = materialize(spark, orders.book_returns(return_requests, order_lines), store, "returns")
     ingest_order_lines(spark, booked.drop("sale_order_id"), store.order_lines)
     move_stock(spark, store, booked, +1)
     return {"booked": booked, "rejected": orders.rejected_returns(return_requests, order_lines)}

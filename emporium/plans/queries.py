@@ -322,7 +322,9 @@ def price_adjust(spark: SparkSession, folder: str) -> DataFrame:
 
     target = fresh_folder(spark, "products")
     products = _t(spark, folder, "products")
-    adjusted = pricing.price_adjust(products, _t(spark, folder, "price_nudges")).checkpoint()
+    nudged = fresh_folder(spark, "price_adjust")
+    pricing.price_adjust(products, _t(spark, folder, "price_nudges")).write.parquet(nudged)
+    adjusted = spark.read.parquet(nudged)
     write_version(spark, pricing.with_prices(products, adjusted), target)
     return adjusted
 
