@@ -60,3 +60,30 @@ def activity_feed(events: DataFrame, keep: int = 12, show: int = 8) -> DataFrame
     return ranked.select(
         "position", *FEED_COLUMNS, hhmm(F.col("ts")).alias("time_label"), (F.col("position") <= show).alias("shown")
     )
+
+
+def _feed_sql() -> str:
+    from emporium.operators.pricing import FLASH_SALE_CTES
+
+    return FLASH_SALE_CTES + """,
+l AS (SELECT DISTINCT * FROM order_lines),
+ticks AS (SELECT floor(floor((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00')) / 60000000) / 6) AS t
+          FROM l WHERE NOT is_return AND NOT manual),
+ev AS (
+  SELECT TIMESTAMPTZ '2026-10-01 00:00:00+00' + CAST((t + 1) * 6 AS BIGINT) * INTERVAL 1 MINUTE AS ts, 'orders' AS kind,
+         CAST(NULL AS VARCHAR) AS ref, CAST(NULL AS VARCHAR) AS product_id, CAST(COUNT(*) AS INTEGER) AS units
+  FROM ticks GROUP BY t
+  UNION ALL SELECT ts, 'return', order_id, product_id, quantity FROM l WHERE is_return
+  UNION ALL SELECT ts, 'checkout_line', order_id, product_id, quantity FROM l WHERE NOT is_return AND manual
+  UNION ALL SELECT ts, 'restock', CAST(restock_id AS VARCHAR), product_id, units FROM restocks
+  UNION ALL SELECT start_ts, 'flash_start', CAST(start_id AS VARCHAR), product_id,
+                   CAST((epoch_us(end_ts) - epoch_us(start_ts)) // 360000000 AS INTEGER) FROM acc),
+top AS (SELECT * FROM ev ORDER BY ts DESC, kind, ref NULLS FIRST LIMIT 12),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY ts DESC, kind, ref NULLS FIRST) AS INTEGER) AS position FROM top)
+SELECT position, ts, kind, ref, product_id, units, strftime(timezone('UTC', ts), '%H:%M') AS time_label,
+       position <= 8 AS shown
+FROM r
+"""
+
+
+ACTIVITY_FEED_SQL = _feed_sql()

@@ -88,7 +88,7 @@ def cart_state(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-CART_STATE_SQL = """
+CART_STATE_CTES = """
 WITH RECURSIVE e AS (SELECT DISTINCT * FROM cart_events),
 co AS (SELECT cart_id, min((ts, event_id)) AS c FROM e WHERE action = 'checkout' GROUP BY cart_id),
 k AS (SELECT e.*, row_number() OVER (PARTITION BY e.cart_id, e.product_id ORDER BY e.ts, e.event_id) AS i
@@ -106,9 +106,78 @@ walk AS (
          WHEN s.stock IS NULL OR s.stock <= 0 OR w.h >= s.stock THEN w.h
          ELSE w.h + greatest(1, least(COALESCE(NULLIF(s.quantity, 0), 1), s.stock - w.h)) END
   FROM walk w JOIN s ON s.cart_id = w.cart_id AND s.product_id = w.product_id AND s.i = w.i + 1),
-fin AS (SELECT cart_id, product_id, arg_max(h, i) AS h FROM walk GROUP BY 1, 2)
-SELECT fin.cart_id, fin.product_id, CAST(fin.h AS INTEGER) AS quantity, co.c IS NOT NULL AS checked_out
-FROM fin LEFT JOIN co USING (cart_id) WHERE fin.h >= 1
+fin AS (SELECT cart_id, product_id, arg_max(h, i) AS h FROM walk GROUP BY 1, 2),
+cs AS (SELECT fin.cart_id, fin.product_id, CAST(fin.h AS INTEGER) AS quantity, co.c IS NOT NULL AS checked_out
+       FROM fin LEFT JOIN co USING (cart_id) WHERE fin.h >= 1)"""
+
+CART_STATE_SQL = CART_STATE_CTES + "\nSELECT * FROM cs"
+
+# Pricing of cart lines in DuckDB: product discount, then bulk tier, rounding after each.
+_PRICED_CTES = CART_STATE_CTES + """,
+pl AS (SELECT cs.cart_id, cs.product_id, cs.quantity, CAST(p.selling_price AS DECIMAL(18,2)) AS sp,
+              CAST(p.cost_price AS DECIMAL(18,2)) AS cp,
+              CASE WHEN CAST(p.discount AS DECIMAL(5,2)) > 0 THEN CAST(p.discount AS DECIMAL(5,2))
+                   ELSE CAST(0 AS DECIMAL(5,2)) END AS d,
+              CASE WHEN cs.quantity >= 20 THEN 15 WHEN cs.quantity >= 10 THEN 10 WHEN cs.quantity >= 5 THEN 5 ELSE 0 END AS b
+       FROM cs JOIN products p ON p.id = cs.product_id),
+pp AS (SELECT *, CASE WHEN d > 0 THEN CAST(round(sp * (100 - d) * 0.01, 2) AS DECIMAL(18,2)) ELSE sp END AS p1 FROM pl),
+pr AS (SELECT *, CASE WHEN b > 0 THEN CAST(round(p1 * (100 - b) * 0.01, 2) AS DECIMAL(18,2)) ELSE p1 END AS up FROM pp)"""
+
+BULK_TIERS_SQL = CART_STATE_CTES + """
+SELECT cart_id, product_id, quantity,
+  CAST(CASE WHEN quantity >= 20 THEN 15 WHEN quantity >= 10 THEN 10 WHEN quantity >= 5 THEN 5 ELSE 0 END AS INTEGER) AS bulk_discount,
+  CAST(CASE WHEN quantity < 5 THEN 5 WHEN quantity < 10 THEN 10 WHEN quantity < 20 THEN 20 END AS INTEGER) AS next_threshold,
+  CAST(CASE WHEN quantity < 5 THEN 5 WHEN quantity < 10 THEN 10 WHEN quantity < 20 THEN 15 END AS INTEGER) AS next_pct
+FROM cs
+"""
+
+PRICE_LINES_SQL = _PRICED_CTES + """
+SELECT cart_id, product_id, quantity, d AS product_discount, CAST(b AS INTEGER) AS bulk_discount, up AS unit_price,
+       CAST(up * quantity AS DECIMAL(18,2)) AS total, CAST((up - cp) * quantity AS DECIMAL(18,2)) AS profit
+FROM pr
+"""
+
+CART_TOTALS_SQL = _PRICED_CTES + """,
+ct AS (SELECT cart_id, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(up * quantity) AS DECIMAL(18,2)) AS total
+       FROM pr GROUP BY cart_id)
+SELECT cart_id, units, total, total >= 999 AS free_shipping,
+       CAST(greatest(0, 999 - total) AS DECIMAL(18,2)) AS amount_needed,
+       least(1.0, CAST(total AS DOUBLE) / 999.0) AS progress, total > 0 AS payable
+FROM ct
+"""
+
+# Booking checked-out carts against shared stock, carts served in (ts, cart_id) order.
+_BOOKED_CTES = CART_STATE_CTES + """,
+fc AS (SELECT cart_id, arg_min(ts, (ts, event_id)) AS cts, arg_min(eta_minutes, (ts, event_id)) AS eta,
+              arg_min(payment_method, (ts, event_id)) AS pm, arg_min(customer_id, (ts, event_id)) AS cust
+       FROM e WHERE action = 'checkout' GROUP BY cart_id),
+dm AS (SELECT cs.cart_id, cs.product_id, cs.quantity AS held, fc.cts, fc.eta, fc.pm, fc.cust,
+              greatest(p.quantity, 0) AS stock, CAST(p.selling_price AS DECIMAL(18,2)) AS sp,
+              CAST(p.cost_price AS DECIMAL(18,2)) AS cp,
+              CASE WHEN CAST(p.discount AS DECIMAL(5,2)) > 0 THEN CAST(p.discount AS DECIMAL(5,2))
+                   ELSE CAST(0 AS DECIMAL(5,2)) END AS d
+       FROM cs JOIN fc USING (cart_id) JOIN products p ON p.id = cs.product_id WHERE cs.checked_out),
+rn AS (SELECT *, SUM(held) OVER (PARTITION BY product_id ORDER BY cts, cart_id ROWS UNBOUNDED PRECEDING) AS c FROM dm),
+bk AS (SELECT *, least(c, stock) - least(c - held, stock) AS q FROM rn),
+bq AS (SELECT *, CASE WHEN q >= 20 THEN 15 WHEN q >= 10 THEN 10 WHEN q >= 5 THEN 5 ELSE 0 END AS b,
+              CASE WHEN d > 0 THEN CAST(round(sp * (100 - d) * 0.01, 2) AS DECIMAL(18,2)) ELSE sp END AS p1
+       FROM bk WHERE q > 0),
+bu AS (SELECT *, CASE WHEN b > 0 THEN CAST(round(p1 * (100 - b) * 0.01, 2) AS DECIMAL(18,2)) ELSE p1 END AS up FROM bq)"""
+
+BOOK_CHECKOUTS_SQL = _BOOKED_CTES + """
+SELECT cart_id, product_id, CAST(q AS INTEGER) AS quantity, up AS unit_price, CAST(up * q AS DECIMAL(18,2)) AS total,
+       CAST((up - cp) * q AS DECIMAL(18,2)) AS profit, cts AS ts, cts + eta * INTERVAL 1 MINUTE AS delivery_date,
+       COALESCE(cust, 'GUEST') AS customer_id, pm AS payment_method, 'ORD-K' || CAST(cart_id AS VARCHAR) AS confirmation_no
+FROM bu
+"""
+
+CHECKOUT_RECEIPTS_SQL = _BOOKED_CTES + """,
+per AS (SELECT cart_id, SUM(q) AS units, SUM(CAST(up * q AS DECIMAL(18,2))) AS paid, bool_or(d > 0 OR q >= 5) AS disc
+        FROM bu GROUP BY cart_id)
+SELECT fc.cart_id, CAST(COALESCE(per.units, 0) AS BIGINT) AS units, CAST(COALESCE(per.paid, 0) AS DECIMAL(18,2)) AS paid,
+       COALESCE(per.disc, false) AS discounted, fc.cts + fc.eta * INTERVAL 1 MINUTE AS delivery_date,
+       CASE WHEN COALESCE(per.units, 0) > 0 THEN 'ok' ELSE 'failed' END AS status
+FROM fc LEFT JOIN per USING (cart_id)
 """
 
 

@@ -43,3 +43,29 @@ def kpi_snapshot(
         health.select("health_pct").scalar().alias("health_pct"),
         health.select("health_label").scalar().alias("health_label"),
     )
+
+
+KPI_SNAPSHOT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+t AS (SELECT
+   COALESCE(SUM(CAST(total AS DECIMAL(18,2))) FILTER (WHERE NOT is_return), 0)
+   + COALESCE(SUM(CAST(total AS DECIMAL(18,2))) FILTER (WHERE is_return), 0) AS revenue,
+   COALESCE(SUM(CAST(unit_cost AS DECIMAL(18,2)) * quantity) FILTER (WHERE NOT is_return), 0)
+   - COALESCE(SUM(CAST(unit_cost AS DECIMAL(18,2)) * quantity) FILTER (WHERE is_return), 0) AS cogs,
+   COUNT(*) FILTER (WHERE NOT is_return) AS orders
+ FROM l WHERE ts <= TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+n AS (SELECT CAST(revenue AS DECIMAL(18,2)) AS revenue,
+             CAST(revenue - cogs - CAST(15100 * 22080 / 240.0 AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS net_profit,
+             CAST(orders AS BIGINT) AS orders FROM t),
+v AS (SELECT CAST(COUNT(DISTINCT visit_id) AS BIGINT) AS visitors_today FROM visits
+      WHERE ts >= TIMESTAMPTZ '2026-12-31 00:00:00+00' AND ts < TIMESTAMPTZ '2027-01-01 00:00:00+00'),
+iv AS (SELECT CAST(COALESCE(SUM(quantity * CAST(cost_price AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS inventory_value,
+              COUNT(*) FILTER (WHERE quantity > 15) AS h, COUNT(*) AS c FROM products),
+hp AS (SELECT inventory_value,
+              CAST(CASE WHEN c > 0 THEN floor((h * 2000 + c) / (2 * c)) / 10 ELSE 100 END AS DECIMAL(4,1)) AS health_pct FROM iv)
+SELECT n.revenue, n.net_profit, CASE WHEN n.net_profit >= 0 THEN 'profit' ELSE 'loss' END AS result, n.orders,
+       v.visitors_today, CAST(2000000 + n.net_profit AS DECIMAL(18,2)) AS budget, hp.inventory_value, hp.health_pct,
+       CASE WHEN hp.health_pct >= 80 THEN 'Healthy' WHEN hp.health_pct >= 50 THEN 'Needs attention' ELSE 'Critical' END
+         AS health_label
+FROM n, v, hp
+"""

@@ -158,7 +158,7 @@ def flash_sale_status(flash_starts: DataFrame, tick_minutes: int = S.TICK_MINUTE
     )
 
 
-FLASH_SALE_STATUS_SQL = """
+FLASH_SALE_CTES = """
 WITH RECURSIVE s AS (
   SELECT product_id, start_id, ts, ts + duration_ticks * INTERVAL 6 MINUTE AS te,
          row_number() OVER (PARTITION BY product_id ORDER BY ts, start_id) AS i
@@ -168,8 +168,17 @@ walk AS (
   UNION ALL
   SELECT s.product_id, s.i, s.start_id, s.ts, s.te, s.ts >= w.until,
          CASE WHEN s.ts >= w.until THEN greatest(w.until, s.te) ELSE w.until END
-  FROM walk w JOIN s ON s.product_id = w.product_id AND s.i = w.i + 1)
-SELECT product_id, start_id, ts AS start_ts, te AS end_ts FROM walk WHERE ok
+  FROM walk w JOIN s ON s.product_id = w.product_id AND s.i = w.i + 1),
+acc AS (SELECT product_id, start_id, ts AS start_ts, te AS end_ts FROM walk WHERE ok)"""
+
+FLASH_SALE_STATUS_SQL = FLASH_SALE_CTES + "\nSELECT * FROM acc"
+
+FLASH_SALE_CHECKS_SQL = FLASH_SALE_CTES + """,
+l AS (SELECT DISTINCT * FROM order_lines WHERE NOT is_return AND product_id IS NOT NULL)
+SELECT l.order_id, l.product_id, a.start_id IS NOT NULL AS on_sale, a.start_id,
+  CASE WHEN a.start_id IS NOT NULL THEN CAST(floor((epoch_us(a.end_ts) - epoch_us(l.ts)) / 1000000) AS BIGINT) END
+    AS remaining_seconds
+FROM l LEFT JOIN acc a ON a.product_id = l.product_id AND a.start_ts <= l.ts AND l.ts < a.end_ts
 """
 
 
