@@ -482,3 +482,25 @@ def shopper_answers(
         .unionByName(recs).unionByName(blank).unionByName(offers)
     )
     return _finish(answers, labelled.select("message_id", "intent"))
+
+
+# Unicode white space for DuckDB's regular expressions, whose \\s is ASCII only.
+_SQL_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _intents_sql(channel: str, rules) -> str:
+    cases = "\n".join(
+        f"    WHEN regexp_matches(t, '(?s){pattern}') THEN '{intent}'" for intent, pattern in rules
+    )
+    return f"""
+WITH m AS (SELECT message_id, lower(regexp_replace(text, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')) AS t
+           FROM messages WHERE channel = '{channel}')
+SELECT message_id, CASE WHEN t IS NULL OR t = '' THEN 'empty'
+{cases}
+    ELSE 'fallback' END AS intent
+FROM m
+"""
+
+
+ADMIN_INTENTS_SQL = _intents_sql("admin", ADMIN_INTENTS)
+SHOPPER_INTENTS_SQL = _intents_sql("shopper", SHOPPER_INTENTS)

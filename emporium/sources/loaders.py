@@ -254,3 +254,26 @@ def restate_daily_close(order_lines: DataFrame, visits: DataFrame, late_lines: D
     lines = order_lines.join(days, utc_date(F.col("ts")) == days["day"], "left_semi")
     seen = visits.join(days, utc_date(F.col("ts")) == days["day"], "left_semi")
     write_daily_close(daily_close(lines, seen), target)
+
+
+LOAD_CATALOG_SQL = """
+SELECT id, name, brand, category, CAST(cost_price AS DECIMAL(18,2)) AS cost_price,
+       CAST(selling_price AS DECIMAL(18,2)) AS selling_price, CAST(discount AS DECIMAL(5,2)) AS discount, quantity,
+       CAST(rating AS DECIMAL(2,1)) AS rating, image, flash_sale, trending
+FROM products
+"""
+
+LOAD_CUSTOMERS_SQL = """
+SELECT customer_id, name, email, phone, city, segment, joined_date, total_orders,
+       CAST(total_spent AS DECIMAL(18,2)) AS total_spent, last_order_ts, loyalty_points
+FROM customers
+"""
+
+INGEST_ORDER_LINES_SQL = """
+SELECT order_id, product_id, product_name, category, quantity, CAST(unit_price AS DECIMAL(18,2)) AS unit_price,
+       CAST(unit_cost AS DECIMAL(18,2)) AS unit_cost, CAST(total AS DECIMAL(18,2)) AS total,
+       CAST(profit AS DECIMAL(18,2)) AS profit, is_return, manual, ts, COALESCE(customer_id, 'GUEST') AS customer_id,
+       delivery_date, COALESCE(confirmation_no, order_id) AS confirmation_no, payment_method,
+       CAST(timezone('UTC', ts) AS DATE) AS order_date
+FROM (SELECT DISTINCT * FROM order_lines)
+"""

@@ -317,3 +317,78 @@ def open_flash_sales_of(spark: SparkSession, root: str) -> DataFrame | None:
 def open_flash_sales(accepted: DataFrame, at) -> DataFrame:
     """Sales still running at ``at``; the rest have expired at their end time."""
     return accepted.where((F.col("start_ts") <= at) & (F.col("end_ts") > at))
+
+
+# What each live view holds once its stream is drained, as DuckDB SQL over the tables.
+STREAM_KPIS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+w AS (SELECT *, to_timestamp(floor(epoch_us(ts) / 360000000) * 360) AS ws FROM l)
+SELECT ws AS window_start, ws + INTERVAL 6 MINUTE AS window_end,
+  CAST(COALESCE(SUM(CAST(total AS DECIMAL(18,2))) FILTER (WHERE NOT is_return), 0) AS DECIMAL(18,2)) AS sales,
+  CAST(COALESCE(SUM(CAST(unit_cost AS DECIMAL(18,2)) * quantity) FILTER (WHERE NOT is_return), 0) AS DECIMAL(18,2)) AS cost,
+  CAST(COALESCE(SUM(CAST(total AS DECIMAL(18,2))) FILTER (WHERE is_return), 0) AS DECIMAL(18,2)) AS returns,
+  CAST(COALESCE(SUM(CAST(unit_cost AS DECIMAL(18,2)) * quantity) FILTER (WHERE is_return), 0) AS DECIMAL(18,2))
+    AS returned_cost,
+  CAST(COUNT(*) FILTER (WHERE NOT is_return) AS BIGINT) AS lines
+FROM w GROUP BY ws
+"""
+
+STREAM_TRAFFIC_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, ts FROM visits),
+h AS (SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hs, visit_id FROM v)
+SELECT hs AS hour_start, CAST(timezone('UTC', hs) AS DATE) AS day, CAST(hour(timezone('UTC', hs)) AS INTEGER) AS hour,
+       CAST(COUNT(*) AS BIGINT) AS visits
+FROM h GROUP BY hs
+"""
+
+STREAM_LEADERBOARDS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines WHERE NOT is_return),
+b AS (SELECT 'category' AS board, category AS name, CAST(total AS DECIMAL(18,2)) AS v, quantity FROM l
+      UNION ALL SELECT 'product', product_name, CAST(total AS DECIMAL(18,2)), quantity FROM l),
+g AS (SELECT board, name, CAST(SUM(v) AS DECIMAL(18,2)) AS revenue, CAST(SUM(quantity) AS BIGINT) AS units
+      FROM b GROUP BY board, name),
+r AS (SELECT *, row_number() OVER (PARTITION BY board ORDER BY revenue DESC, name) AS rank FROM g)
+SELECT board, CAST(rank AS INTEGER) AS rank, name, revenue, units FROM r WHERE board = 'category' OR rank <= 10
+"""
+
+STREAM_STOCK_SQL = """
+WITH RECURSIVE l AS (SELECT DISTINCT * FROM order_lines),
+m AS (
+  SELECT l.product_id, 'O' || l.order_id AS move_id, l.ts,
+         CAST(CASE WHEN l.is_return THEN l.quantity ELSE -l.quantity END AS INTEGER) AS delta
+  FROM l JOIN products p ON p.id = l.product_id
+  UNION ALL
+  SELECT r.product_id, 'R' || CAST(r.restock_id AS VARCHAR), r.ts, CAST(COALESCE(r.units, 0) AS INTEGER)
+  FROM restocks r JOIN products p ON p.id = r.product_id),
+s AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY ts, move_id) AS i FROM m),
+walk AS (
+  SELECT s.product_id, s.i, greatest(p.quantity + s.delta, 0) AS q
+  FROM s JOIN products p ON p.id = s.product_id WHERE s.i = 1
+  UNION ALL
+  SELECT s.product_id, s.i, greatest(w.q + s.delta, 0)
+  FROM walk w JOIN s ON s.product_id = w.product_id AND s.i = w.i + 1),
+last AS (SELECT product_id, arg_max(q, i) AS q FROM walk GROUP BY product_id),
+st AS (SELECT p.id, CAST(COALESCE(last.q, p.quantity) AS INTEGER) AS stock FROM products p LEFT JOIN last ON last.product_id = p.id)
+SELECT id, stock, CASE WHEN stock = 0 THEN 'Out of Stock' WHEN stock <= 15 THEN 'Low Stock'
+                       WHEN stock <= 150 THEN 'In Stock' ELSE 'Overstocked' END AS status
+FROM st
+"""
+
+
+def _stream_sql() -> dict[str, str]:
+    from emporium.operators.customers import CUSTOMER_ROLLUP_SQL
+    from emporium.operators.pricing import FLASH_SALE_STATUS_SQL
+    from emporium.sources.loaders import INGEST_ORDER_LINES_SQL
+
+    return {
+        "stream_customers": "SELECT customer_id, segment, total_orders, total_spent, last_order_ts, loyalty_points FROM ("
+        + CUSTOMER_ROLLUP_SQL + ")",
+        "stream_flash_sales": FLASH_SALE_STATUS_SQL,
+        "stream_ingest_order_lines": INGEST_ORDER_LINES_SQL,
+    }
+
+
+_derived = _stream_sql()
+STREAM_CUSTOMERS_SQL = _derived["stream_customers"]
+STREAM_FLASH_SALES_SQL = _derived["stream_flash_sales"]
+STREAM_INGEST_ORDER_LINES_SQL = _derived["stream_ingest_order_lines"]
