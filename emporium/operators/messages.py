@@ -504,3 +504,42 @@ FROM m
 
 ADMIN_INTENTS_SQL = _intents_sql("admin", ADMIN_INTENTS)
 SHOPPER_INTENTS_SQL = _intents_sql("shopper", SHOPPER_INTENTS)
+
+
+def _shopper_labels_sql() -> str:
+    cases = "\n".join(
+        f"    WHEN regexp_matches(t, '(?s){pattern}') THEN '{intent}'" for intent, pattern in SHOPPER_INTENTS
+    )
+    return f"""m AS (SELECT message_id, customer_id,
+                lower(regexp_replace(text, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')) AS t
+         FROM messages WHERE channel = 'shopper'),
+lab AS (SELECT *, CASE WHEN t IS NULL OR t = '' THEN 'empty'
+{cases}
+    ELSE 'fallback' END AS intent FROM m)"""
+
+
+RECOMMENDATIONS_SQL = "WITH " + _shopper_labels_sql() + """,
+cats AS (SELECT DISTINCT category FROM products),
+req AS (SELECT message_id, customer_id,
+          CASE WHEN regexp_matches(t, '(?s)\\bsales?\\b|\\bdeals?\\b|\\boffers?\\b|\\bflash\\b') THEN 'deals'
+               WHEN regexp_matches(t, '(?s)\\btrending\\b') THEN 'trending' ELSE 'top_rated' END AS mode,
+          (SELECT min(c.category) FROM cats c WHERE contains(lab.t, lower(c.category))) AS category
+        FROM lab WHERE intent = 'recommend'),
+instock AS (SELECT * FROM products WHERE quantity > 0),
+lists AS (
+  SELECT 'deals' AS mode, CAST(NULL AS VARCHAR) AS category, id,
+         row_number() OVER (ORDER BY discount DESC NULLS LAST, id) AS rank FROM instock WHERE flash_sale
+  UNION ALL SELECT 'trending', NULL, id, row_number() OVER (ORDER BY rating DESC NULLS LAST, id) FROM instock WHERE trending
+  UNION ALL SELECT 'top_rated', category, id,
+         row_number() OVER (PARTITION BY category ORDER BY rating DESC NULLS LAST, id) FROM instock
+  UNION ALL SELECT 'top_rated', NULL, id, row_number() OVER (ORDER BY rating DESC NULLS LAST, id) FROM instock),
+top5 AS (SELECT * FROM lists WHERE rank <= 5),
+hit AS (SELECT r.message_id, r.customer_id, r.mode, l.rank, l.id FROM req r JOIN top5 l
+        ON l.mode = r.mode AND l.category IS NOT DISTINCT FROM (CASE WHEN r.mode = 'top_rated' THEN r.category END)),
+miss AS (SELECT r.* FROM req r WHERE r.message_id NOT IN (SELECT message_id FROM hit)),
+fb AS (SELECT m.message_id, m.customer_id, m.mode, l.rank, l.id FROM miss m
+       JOIN top5 l ON l.mode = 'top_rated' AND l.category IS NULL),
+picked AS (SELECT * FROM hit UNION ALL SELECT * FROM fb)
+SELECT p.message_id, p.mode, CAST(p.rank AS INTEGER) AS rank, p.id, c.segment
+FROM picked p LEFT JOIN customers c ON c.customer_id = p.customer_id
+"""

@@ -249,3 +249,23 @@ SELECT b.reason, b.category, CAST(COUNT(*) AS BIGINT) AS returns, CAST(SUM(b.qua
        CASE WHEN c.s <> 0 THEN CAST(SUM(b.v) AS DOUBLE) / CAST(c.s AS DOUBLE) END AS share_of_sales
 FROM b LEFT JOIN c USING (category) GROUP BY b.reason, b.category, c.s
 """
+
+
+ORDER_LOOKUP_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+g AS (SELECT customer_id, COALESCE(confirmation_no, order_id) AS confirmation_no, MIN(ts) AS first_ts,
+        MIN(delivery_date) AS delivery_date, string_agg(product_name, ', ' ORDER BY order_id) AS items,
+        CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(CAST(total AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total,
+        MAX(payment_method) AS payment_method
+      FROM l GROUP BY 1, 2),
+r AS (SELECT message_id, customer_id,
+        upper(NULLIF(regexp_extract(lower(regexp_replace(text, '^\\s+|\\s+$', '', 'g')), '\\b(ord-[a-z0-9]+)\\b', 1), ''))
+          AS number
+      FROM messages WHERE channel = 'shopper' AND customer_id IS NOT NULL),
+q AS (SELECT * FROM r WHERE number IS NOT NULL),
+j AS (SELECT q.message_id, q.number, g.*, row_number() OVER (PARTITION BY q.message_id ORDER BY g.confirmation_no) AS k
+      FROM q LEFT JOIN g ON g.customer_id = q.customer_id AND upper(g.confirmation_no) = q.number)
+SELECT message_id, number AS confirmation_no, confirmation_no IS NOT NULL AS found, first_ts, delivery_date, items,
+       units, total, payment_method
+FROM j WHERE k = 1
+"""
