@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from emporium import settings as S
 from emporium.operators import inventory, sales
 from emporium.functions.timecols import ts_lit
-from emporium.sources.tables import distinct_lines
+from emporium.sources.tables import lines_of
 
 
 def kpi_snapshot(
     order_lines: DataFrame, visits: DataFrame, products: DataFrame,
-    origin: datetime = S.ORIGIN, as_of: datetime = S.AS_OF,
+    origin: datetime = S.ORIGIN, as_of: datetime = S.AS_OF, deduplicated: bool = False,
 ) -> DataFrame:
     """Revenue, net profit, orders, today's visits, budget and stock, as of ``as_of``.
 
     Each part is a one-row aggregate, combined as scalar subqueries.
     """
-    pnl = sales.profit_and_loss(order_lines, origin, as_of).where(F.col("mode") == "net").select(
+    pnl = sales.profit_and_loss(order_lines, origin, as_of, deduplicated).where(F.col("mode") == "net").select(
         "revenue", "net_profit", "budget"
     )
-    lines = distinct_lines(order_lines, "is_return", "ts").where(~F.col("is_return") & (F.col("ts") <= ts_lit(as_of)))
+    lines = lines_of(order_lines, "is_return", "ts", deduplicated=deduplicated).where(~F.col("is_return") & (F.col("ts") <= ts_lit(as_of)))
     n_orders = lines.agg(F.count("*").cast("long").alias("orders"))
     today = (as_of - timedelta(microseconds=1)).astimezone(S.ORIGIN.tzinfo).date()
     start = datetime(today.year, today.month, today.day, tzinfo=S.ORIGIN.tzinfo)

@@ -10,7 +10,7 @@ from emporium import settings as S
 from emporium.functions.money import money, money_sum
 from emporium.functions.rules import stock_bucket
 from emporium.functions.scan import clamped_balance
-from emporium.sources.tables import distinct_lines
+from emporium.sources.tables import distinct_lines, lines_of
 
 
 def inventory_value(products: DataFrame) -> DataFrame:
@@ -60,9 +60,11 @@ SELECT health_pct, CASE WHEN health_pct >= 80 THEN 'Healthy' WHEN health_pct >=
 """
 
 
-def stock_movements(products: DataFrame, order_lines: DataFrame, restocks: DataFrame) -> DataFrame:
+def stock_movements(
+    products: DataFrame, order_lines: DataFrame, restocks: DataFrame, deduplicated: bool = False
+) -> DataFrame:
     """Sales (-units), returns (+units) and restocks of catalogue products."""
-    lines = distinct_lines(order_lines, "product_id", "quantity", "is_return", "ts")
+    lines = lines_of(order_lines, "product_id", "quantity", "is_return", "ts", deduplicated=deduplicated)
     from_lines = lines.select(
         "product_id",
         F.concat(F.lit("O"), F.col("order_id")).alias("move_id"),
@@ -79,13 +81,15 @@ def stock_movements(products: DataFrame, order_lines: DataFrame, restocks: DataF
     return from_lines.unionByName(from_restocks).join(known, "product_id", "inner")
 
 
-def stock_ledger(products: DataFrame, order_lines: DataFrame, restocks: DataFrame) -> DataFrame:
+def stock_ledger(
+    products: DataFrame, order_lines: DataFrame, restocks: DataFrame, deduplicated: bool = False
+) -> DataFrame:
     """Stock after every movement, clamped at zero after each step.
 
     A two-level scan: hour buckets of one product are scanned in parallel
     and stitched together by a small window over per-bucket summaries.
     """
-    moves = stock_movements(products, order_lines, restocks)
+    moves = stock_movements(products, order_lines, restocks, deduplicated)
     ledger = clamped_balance(
         moves,
         keys=["product_id"],

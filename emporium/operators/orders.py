@@ -17,17 +17,19 @@ from emporium.sources.tables import distinct_lines, lines_of
 DELIVERY_AS_OF = datetime(2026, 12, 31, 22, 0, tzinfo=timezone.utc)
 
 
-def checkouts(order_lines: DataFrame) -> DataFrame:
+def checkouts(order_lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per checkout (manual sales lines sharing a confirmation number)."""
-    lines = distinct_lines(order_lines, "manual", "is_return", "confirmation_no", "ts", "delivery_date").where(
+    lines = lines_of(
+        order_lines, "manual", "is_return", "confirmation_no", "ts", "delivery_date", deduplicated=deduplicated
+    ).where(
         F.col("manual") & ~F.col("is_return") & F.col("confirmation_no").isNotNull()
     )
     return lines.groupBy("confirmation_no").agg(F.min("ts").alias("ts"), F.min("delivery_date").alias("delivery_date"))
 
 
-def delivery_status(order_lines: DataFrame, as_of: datetime = DELIVERY_AS_OF) -> DataFrame:
+def delivery_status(order_lines: DataFrame, as_of: datetime = DELIVERY_AS_OF, deduplicated: bool = False) -> DataFrame:
     now = ts_lit(as_of)
-    c = checkouts(order_lines).where(F.col("ts") <= now)
+    c = checkouts(order_lines, deduplicated).where(F.col("ts") <= now)
     return c.select("confirmation_no", status_of(F.col("ts"), F.col("delivery_date"), now).alias("status"))
 
 

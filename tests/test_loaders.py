@@ -67,3 +67,27 @@ def test_daily_close_restates_only_late_days(spark, scratch):
     assert got[day1].sales_lines == 2 and str(got[day1].gross_sales) == "150.00"
     assert got[day0].sales_lines == 1 and got[day0].visits == 1
     assert spark.read.parquet(target).where(F.col("day") == day0).count() == 1
+
+
+def test_reports_over_the_stored_table_match_the_feed(spark, data_dir, scratch):
+    import oracle
+
+    from emporium.operators import dashboard, inventory, orders
+    from emporium.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    feed = read_table(spark, folder, "order_lines")
+    stored = ingest_order_lines(spark, feed, os.path.join(scratch, "lines"))
+    products, restocks, visits = (read_table(spark, folder, t) for t in ("products", "restocks", "visits"))
+    pairs = [
+        (sales.revenue_by_category(feed), sales.revenue_by_category(stored, deduplicated=True)),
+        (sales.kpi_history(feed), sales.kpi_history(stored, deduplicated=True)),
+        (sales.order_ledger(feed), sales.order_ledger(stored, deduplicated=True)),
+        (sales.daily_close(feed, visits), sales.daily_close(stored, visits, deduplicated=True)),
+        (inventory.stock_ledger(products, feed, restocks),
+         inventory.stock_ledger(products, stored, restocks, deduplicated=True)),
+        (orders.delivery_status(feed), orders.delivery_status(stored, deduplicated=True)),
+        (dashboard.kpi_snapshot(feed, visits, products), dashboard.kpi_snapshot(stored, visits, products, deduplicated=True)),
+    ]
+    for raw, clean in pairs:
+        assert oracle.rows_of_spark(raw) == oracle.rows_of_spark(clean.select(*raw.columns))
