@@ -73,7 +73,7 @@ def move_stock(spark: SparkSession, store: Store, units: DataFrame, sign: int) -
             for c in products.columns
         ]
     )
-    return write_version(spark, materialize(spark, moved, store, "products"), store.products)
+    return write_version(spark, moved, store.products)
 
 
 def commit_checkouts(spark: SparkSession, store: Store, cart_events: DataFrame) -> dict[str, DataFrame]:

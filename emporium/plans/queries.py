@@ -248,7 +248,7 @@ def book_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Booked return lines; also appended as order lines with stock restored."""
     from emporium.plans.booking import commit_returns
 
-    store = _fresh_store(spark, folder)
+    store = _fresh_store(spark, folder, with_customers=False)
     return commit_returns(spark, store, _t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))["booked"]
 
 
@@ -272,15 +272,16 @@ def cart_totals(spark: SparkSession, folder: str) -> DataFrame:
     return carts.cart_totals(price_lines(spark, folder))
 
 
-def _fresh_store(spark: SparkSession, folder: str):
-    """A new store folder loaded with the folder's catalogue and customers."""
+def _fresh_store(spark: SparkSession, folder: str, with_customers: bool = True):
+    """A new store folder loaded with the folder's catalogue (and customers)."""
     from emporium.plans.booking import Store
     from emporium.sources.loaders import load_catalog as load_products
     from emporium.sources.loaders import load_customers as load_people
 
     store = Store(fresh_folder(spark, "store"))
     load_products(spark, spark.read.parquet(table_path(folder, "products")), store.products)
-    load_people(spark, spark.read.parquet(table_path(folder, "customers")), store.customers)
+    if with_customers:
+        load_people(spark, spark.read.parquet(table_path(folder, "customers")), store.customers)
     return store
 
 
@@ -301,7 +302,7 @@ def book_sales(spark: SparkSession, folder: str) -> DataFrame:
     from emporium.plans.booking import commit_sales
 
     requests = carts.sale_requests(_t(spark, folder, "order_lines"))
-    return commit_sales(spark, _fresh_store(spark, folder), requests)["booked"]
+    return commit_sales(spark, _fresh_store(spark, folder, with_customers=False), requests)["booked"]
 
 
 # ---------------------------------------------------------------- pricing
