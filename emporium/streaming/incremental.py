@@ -1,7 +1,11 @@
 """Incremental view maintenance with ``foreachBatch``.
 
-A live view is ``compute(events) -> rows`` keyed by some columns. Each
-micro-batch:
+Additive views (sums and counts per key) run as streaming aggregates in
+update mode: Spark's state store keeps the running values and each
+micro-batch upserts the keys it changed (:func:`run_aggregate`).
+
+Order-dependent views are ``compute(events) -> rows`` keyed by some columns
+(:class:`View`, :func:`run_view`). Each micro-batch:
 
 1. stores the batch's new events (the stream drops ids seen before in its
    state store; a replayed batch overwrites its own folder);
@@ -24,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.sources.loaders import _exists, _versions
+from emporium.sources.loaders import _versions
 
 
 @dataclass
