@@ -95,3 +95,44 @@ def approx_daily_visitors(visits: DataFrame, relative_sd: float = 0.01, exact_be
     return sketched.join(exact, "day", "left").select(
         "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("visitors")
     )
+
+
+def hourly_conversion(order_lines: DataFrame, visits: DataFrame) -> DataFrame:
+    """Checkouts per visit for each UTC hour of the day over the whole period.
+
+    A checkout is a distinct confirmation number among manual sales lines,
+    placed in the hour of its first line; visits count once per visit id.
+    Both sides are aggregated to 24 rows before they are joined.
+    """
+    firsts = (
+        order_lines.where(~F.col("is_return") & F.col("manual") & F.col("confirmation_no").isNotNull())
+        .select("order_id", "confirmation_no", "ts")
+        .dropDuplicates(["order_id"])
+        .groupBy("confirmation_no")
+        .agg(F.min("ts").alias("ts"))
+    )
+    per_hour_checkouts = firsts.groupBy(
+        utc_hour(F.col("ts")).cast("int").alias("hour")
+    ).agg(F.count("*").cast("long").alias("checkouts"))
+    per_hour_visits = _distinct_visits(visits, "ts").groupBy(utc_hour(F.col("ts")).cast("int").alias("hour")).agg(
+        F.count("*").cast("long").alias("visits")
+    )
+    j = per_hour_visits.join(per_hour_checkouts, "hour", "full")
+    visits_n = F.coalesce(F.col("visits"), F.lit(0)).cast("long")
+    checkouts_n = F.coalesce(F.col("checkouts"), F.lit(0)).cast("long")
+    return j.select(
+        "hour", visits_n.alias("visits"), checkouts_n.alias("checkouts"),
+        F.when(visits_n > 0, checkouts_n.cast("double") / visits_n.cast("double")).alias("conversion"),
+    )
+
+
+HOURLY_CONVERSION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines WHERE NOT is_return AND manual AND confirmation_no IS NOT NULL),
+c AS (SELECT confirmation_no, MIN(ts) AS ts FROM l GROUP BY confirmation_no),
+ch AS (SELECT CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour, COUNT(*) AS checkouts FROM c GROUP BY 1),
+vh AS (SELECT CAST(hour(timezone('UTC', ts)) AS INTEGER) AS hour, COUNT(DISTINCT visit_id) AS visits FROM visits GROUP BY 1)
+SELECT COALESCE(vh.hour, ch.hour) AS hour, CAST(COALESCE(visits, 0) AS BIGINT) AS visits,
+       CAST(COALESCE(checkouts, 0) AS BIGINT) AS checkouts,
+       CASE WHEN COALESCE(visits, 0) > 0 THEN COALESCE(checkouts, 0) / visits END AS conversion
+FROM vh FULL JOIN ch ON vh.hour = ch.hour
+"""

@@ -435,6 +435,10 @@ def flash_sale_uplift(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.flash_sale_uplift(_t(spark, folder, "order_lines"), flash_sale_status(spark, folder))
 
 
+def hourly_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.hourly_conversion(_t(spark, folder, "order_lines"), _t(spark, folder, "visits"))
+
+
 def restock_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.restock_forecast(
         _t(spark, folder, "products"), _t(spark, folder, "order_lines"), _t(spark, folder, "restocks")
