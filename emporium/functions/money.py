@@ -67,3 +67,19 @@ def unit_price(selling_price: Column, discount: Column, quantity: Column | None,
     if quantity is None:
         return price
     return take_percent(price, bulk_percent(quantity, tiers))
+
+
+def ratio_half_up(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` rounded half-up (away from zero), exactly.
+
+    Both are whole numbers (``denominator`` > 0). The remainder is taken
+    off before dividing, so the division is exact and no intermediate
+    decimal rounding can move the result across a boundary, however large
+    the denominator.
+    """
+    num = numerator.cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,0)")
+    mag = (F.abs(num) * 2 + den).cast("decimal(38,0)")
+    twice = (den * 2).cast("decimal(38,0)")
+    q = ((mag - F.pmod(mag, twice)) / twice).cast("decimal(38,0)")
+    return F.when(num < 0, -q).otherwise(q)

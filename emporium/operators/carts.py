@@ -25,6 +25,7 @@ from emporium.functions.money import (
     money_sum,
     next_tier,
     percent,
+    ratio_half_up,
     unit_price,
 )
 from emporium.functions.scan import running_sum
@@ -211,13 +212,6 @@ def price_lines(cart_lines: DataFrame, products: DataFrame, tiers=S.BULK_TIERS)
     )
 
 
-def _round_ratio_half_up(numerator: Column, denominator: int) -> Column:
-    """``numerator / denominator`` half-up (away from zero) for whole-number decimals."""
-    mag = F.abs(numerator)
-    q = F.floor((mag * 2 + F.lit(denominator)) / F.lit(2 * denominator))
-    return F.when(numerator < 0, -q).otherwise(q)
-
-
 def price_quotes(cart_events: DataFrame, products: DataFrame, tiers=S.BULK_TIERS) -> DataFrame:
     """Preview totals with both discounts and a single rounding at the end.
 
@@ -236,7 +230,7 @@ def price_quotes(cart_events: DataFrame, products: DataFrame, tiers=S.BULK_TIERS
     b_factor = F.when(b > 0, F.lit(100) - b).otherwise(F.lit(100)).cast("decimal(38,0)")
     numerator = (cents * d_factor).cast("decimal(38,0)") * b_factor
     numerator = numerator.cast("decimal(38,0)") * q.cast("decimal(38,0)")
-    quote = (_round_ratio_half_up(numerator.cast("decimal(38,0)"), 1_000_000) / 100).cast(MONEY_TYPE)
+    quote = (ratio_half_up(numerator, F.lit(1_000_000)) / 100).cast(MONEY_TYPE)
     return j.select("event_id", "product_id", q.cast("int").alias("quantity"), b.alias("bulk_discount"), quote.alias("quote"))
 
 

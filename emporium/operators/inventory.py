@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_floor
 from emporium import settings as S
-from emporium.functions.money import money, money_sum
+from emporium.functions.money import money, money_sum, ratio_half_up
 from emporium.functions.rules import stock_bucket
 from emporium.functions.scan import clamped_balance
 from emporium.sources.tables import distinct_lines, lines_of
@@ -38,8 +38,8 @@ SELECT status, CAST(COUNT(*) AS BIGINT) AS products, COUNT(*) / SUM(COUNT(*)) OV
 
 def health_columns(healthy, total):
     """``100 * healthy / total`` half-up to one decimal, and its label."""
-    tenths = F.floor((healthy * 2000 + total) / (total * 2))
-    pct = F.when(total > 0, (tenths / 10)).otherwise(F.lit(100)).cast("decimal(4,1)")
+    tenths = ratio_half_up(healthy * 1000, total)
+    pct = F.when(total > 0, tenths / 10).otherwise(F.lit(100)).cast("decimal(4,1)")
     label = F.when(pct >= 80, "Healthy").when(pct >= 50, "Needs attention").otherwise("Critical")
     return pct, label
 

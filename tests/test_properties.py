@@ -136,3 +136,18 @@ def test_daily_visitors_within_five_percent(spark, data_dir):
 def test_money_is_exact_cents(spark):
     lines = frame(spark, "order_lines", [line(f"o{i}", total=0.1, quantity=1) for i in range(10)])
     assert sales.gross_sales(lines).first()[0] == Decimal("1.00")
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**12)), min_size=1, max_size=20))
+def test_ratio_half_up_is_exact(spark, pairs):
+    from emporium.functions.money import ratio_half_up
+
+    df = spark.createDataFrame([(str(a), b) for a, b in pairs], "a string, b long")
+    got = [r.q for r in df.select(ratio_half_up(F.col("a").cast("decimal(38,0)"), F.col("b")).alias("q")).collect()]
+    want = []
+    for a, b in pairs:
+        q, r = divmod(abs(a), b)
+        q += 1 if 2 * r >= b else 0
+        want.append(-q if a < 0 else q)
+    assert [int(x) for x in got] == want
