@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.sources.loaders import _versions
 
@@ -66,23 +67,45 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(f"{path}/version={versions[-1]}")
 
 
-def write_batch_events(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Store a micro-batch's events under ``batch_id=<id>``, replacing a failed attempt."""
-    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+EVENT_BUCKETS = 64
+
+
+def _bucket(keys: Sequence[str]):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(EVENT_BUCKETS)).cast("int")
+
+
+def write_batch_events(batch: DataFrame, table: str, batch_id: int, keys: Sequence[str] = ()) -> None:
+    """Store a micro-batch's events under ``batch_id=<id>``, replacing a failed attempt.
+
+    With ``keys``, events are also split by a hash bucket of the keys, so a
+    later batch reads only the buckets of the keys it touches.
+    """
+    writer = batch.withColumn("key_bucket", _bucket(keys)).write.partitionBy("key_bucket") if keys else batch.write
+    writer.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def apply_batch(view: View, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of new events into the view (steps 1-4 above).
 
     The stream de-duplicates events by id in Spark's state store, so a batch
-    holds only events not seen before and step 1 is a plain write.
+    holds only events not seen before and step 1 is a plain write. When the
+    view's keys are columns of the events, events are stored by key bucket
+    and the touched keys are joined on their bucket too, which lets Spark
+    prune the stored events to those buckets.
     """
     spark = batch.sparkSession
     batch = batch.persist()
+    bucketed = all(k in batch.columns for k in view.keys)
     try:
-        write_batch_events(batch, view.events, batch_id)
+        write_batch_events(batch, view.events, batch_id, view.keys if bucketed else ())
         keys = view.keyed(batch).select(*view.keys).distinct()
-        events = view.keyed(spark.read.parquet(view.events).drop("batch_id")).join(keys, list(view.keys), "left_semi")
+        stored = spark.read.parquet(view.events).drop("batch_id")
+        if bucketed:
+            keys = keys.withColumn("key_bucket", _bucket(view.keys))
+            events = view.keyed(stored).join(keys, [*view.keys, "key_bucket"], "left_semi").drop("key_bucket")
+            keys = keys.drop("key_bucket")
+        else:
+            events = view.keyed(stored).join(keys, list(view.keys), "left_semi")
         rows = view.compute(events)
         previous = latest_version(spark, view.result, before=batch_id)
         if previous is not None:
