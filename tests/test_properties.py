@@ -151,3 +151,36 @@ def test_ratio_half_up_is_exact(spark, pairs):
         q += 1 if 2 * r >= b else 0
         want.append(-q if a < 0 else q)
     assert [int(x) for x in got] == want
+
+
+@SETTINGS
+@given(carts_spec=st.lists(st.tuples(st.integers(1, 30), st.integers(0, 500), st.integers(1, 3)), min_size=1,
+                           max_size=12),
+       stock=st.integers(-2, 40))
+def test_checkouts_equal_serving_carts_one_by_one(spark, carts_spec, stock):
+    """Every cart adds product A (a hot product) and checks out; carts are served in checkout order."""
+    products = frame(spark, "products", [dict(id="A", name="A", category="c", cost_price=50.0, selling_price=100.0,
+                                              discount=10.0, quantity=stock, flash_sale=False, trending=False)])
+    events = []
+    for cart, (qty, minute, adds) in enumerate(carts_spec, start=1):
+        for k in range(adds):
+            events.append(dict(event_id=cart * 100 + k, cart_id=cart, action="add", product_id="A", quantity=qty,
+                               ts=T0 + timedelta(minutes=minute, seconds=k)))
+        events.append(dict(event_id=cart * 100 + 50, cart_id=cart, action="checkout", payment_method="UPI",
+                           eta_minutes=30, ts=T0 + timedelta(minutes=minute, seconds=30)))
+    got = {r.cart_id: (r.quantity, r.unit_price) for r in
+           carts.book_checkouts(frame(spark, "cart_events", events), products).collect()}
+    want, left = {}, max(stock, 0)
+    order = sorted(range(1, len(carts_spec) + 1), key=lambda c: (carts_spec[c - 1][1], c))
+    for cart in order:
+        qty, _, adds = carts_spec[cart - 1]
+        held = min(qty * adds, stock) if stock > 0 else 0
+        n = min(held, left)
+        if n > 0:
+            left -= n
+            bulk = 15 if n >= 20 else 10 if n >= 10 else 5 if n >= 5 else 0
+            price = Decimal("90.00")
+            if bulk:
+                price = (price * (100 - bulk) / 100).quantize(Decimal("0.01"))
+            want[cart] = (n, price)
+    assert got == want
