@@ -184,3 +184,36 @@ def test_checkouts_equal_serving_carts_one_by_one(spark, carts_spec, stock):
                 price = (price * (100 - bulk) / 100).quantize(Decimal("0.01"))
             want[cart] = (n, price)
     assert got == want
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["add", "add", "add", "remove", "checkout"]),
+                                 st.sampled_from(["A", "B", "Z"]),
+                                 st.one_of(st.none(), st.integers(-3, 30))),
+                       min_size=1, max_size=25),
+       stock_a=st.integers(-2, 20), stock_b=st.integers(0, 5))
+def test_cart_state_equals_replaying_events(spark, events, stock_a, stock_b):
+    stock = {"A": stock_a, "B": stock_b}  # Z is not in the catalogue
+    products = frame(spark, "products", [dict(id=p, name=p, category="c", cost_price=1.0, selling_price=2.0,
+                                              quantity=q, flash_sale=False, trending=False) for p, q in stock.items()])
+    rows = []
+    for i, (action, pid, qty) in enumerate(events):
+        rows.append(dict(event_id=i, cart_id=1, action=action, ts=T0 + timedelta(seconds=i),
+                         product_id=None if action == "checkout" else pid, quantity=qty if action == "add" else None))
+    got = {r.product_id: r.quantity for r in carts.cart_state(frame(spark, "cart_events", rows), products).collect()}
+    held: dict[str, int] = {}
+    for action, pid, qty in events:
+        if action == "checkout":
+            break
+        if action == "remove":
+            held.pop(pid, None)
+            continue
+        s = stock.get(pid)
+        if s is None or s <= 0:
+            continue
+        h = held.get(pid, 0)
+        if h >= s:
+            continue
+        r = 1 if qty in (None, 0) else qty
+        held[pid] = h + max(1, min(r, s - h))
+    assert got == held
