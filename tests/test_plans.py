@@ -62,3 +62,13 @@ def test_sizing_grows_with_input_and_is_clamped():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 50_000
     assert int(sizing_conf(10 * (1 << 40))["spark.sql.shuffle.partitions"]) == 20_480
+
+
+def test_stock_ledger_scans_rows_per_product_and_hour(spark, data_dir):
+    """A best seller's moves are spread over (product, hour) window partitions."""
+    import re
+
+    plan = plan_of(Q.stock_ledger(spark, os.path.join(data_dir, "sf0.001")))
+    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    row_windows = [w for w in windows if "__lsum" in w]
+    assert row_windows and all("__bucket" in w.split("], [")[1] for w in row_windows), row_windows
