@@ -4,8 +4,9 @@ Three steps, none of which compares all pairs:
 
 1. *Routing.* Every shingle set is cut into slices of the hash range, more
    slices than two similar sets can have differences, so similar sets agree on
-   a whole slice. Documents that share a slice form candidate groups. Sharing
-   a common passage is not enough, as a slice also holds the rest of the text.
+   a whole slice. Documents that share a slice form candidate groups. The
+   corpus' most frequent shingles are left out of the slices where enough
+   others remain, so that a common passage alone brings no texts together.
 2. *T-occurrence search.* Inside a candidate group each document looks up its
    shingles' inverted lists. Similar documents occur in at least ``T`` of
    them. The short lists are merged; whoever occurs often enough there is
@@ -33,6 +34,9 @@ from emporium.session import fresh_folder
 
 #: Shingles that one task's block of documents may hold.
 BLOCK_SHINGLES = 2_000_000
+#: A shingle is frequent when at least this share of documents has it; the most frequent ones are kept, up to a fixed number.
+FREQUENT = 0.002
+MOST_FREQUENT = 100_000
 
 
 class SliceScheme:
@@ -42,13 +46,18 @@ class SliceScheme:
     ``(100-percent) * (s+t) / (100+percent)`` shingles. Sizes are put into
     classes of ratio 1.5; a set is cut once for its own class and once for the
     next if a similar set can fall there. With more non-empty slices than
-    possible differences, one slice stays untouched. Sets with too few
-    non-empty slices also give their smallest shingles, of which two similar
-    sets share one.
+    possible differences, one slice stays untouched. ``frequent`` shingles are
+    taken out first. Sets that then have too few slices are cut once more
+    as a whole, and those that still have too few give their smallest
+    shingles, of which two similar sets share one. A pair is found by the first
+    of these ways that suffices for either of its sets.
     """
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, frequent: np.ndarray):
         self.percent = percent
+        self.frequent = np.append(np.sort(frequent), np.uint64(2**64 - 1))
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[frequent >> np.uint64(44)] = True
         edges = [1]
         while edges[-1] < 1 << 40:
             edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
@@ -57,36 +66,69 @@ class SliceScheme:
         self.slices = self.differences + self.differences // 16 + 3
 
     def keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Slice hashes of ``sets`` and the index of each one's set."""
+        """Keys of ``sets``, of which similar sets share one, and the index of each key's set."""
         sizes = np.array([len(s) for s in sets], np.int64)
+        flat = np.concatenate(sets) if len(sets) else np.zeros(0, np.uint64)
+        owner = np.repeat(np.arange(len(sets)), sizes)
         own = np.searchsorted(self.edges, sizes, "right") - 1
-        largest = sizes * 100 // self.percent
-        top = np.searchsorted(self.edges, largest, "right") - 1
-        found = [self._cut(sets, sizes, np.flatnonzero((sizes > 0) & (own + i <= top)), own + i) for i in range(int((top - own).max(initial=0)) + 1)]
-        return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
-
-    def _cut(self, sets, sizes, rows, classes) -> tuple[np.ndarray, np.ndarray]:
-        if not len(rows):
+        top = np.searchsorted(self.edges, sizes * 100 // self.percent, "right") - 1
+        rare = np.ones(len(flat), bool)
+        maybe = np.flatnonzero(self.maybe[flat >> np.uint64(44)])
+        rare[maybe] = self.frequent[np.searchsorted(self.frequent, flat[maybe])] != flat[maybe]
+        keys, rows = [], []
+
+        def add(found: np.ndarray, at: np.ndarray, salt: int) -> None:
+            keys.append(mix(found + np.uint64(salt)))
+            rows.append(at)
+
+        for step in range(int((top - own).max(initial=0)) + 1):
+            classes = own + step
+            left = (sizes > 0) & (classes <= top)
+            for salt, kept in ((1, rare), (2, None)):
+                chosen = left[owner] if kept is None else left[owner] & kept
+                found, at = self._cut(flat[chosen], owner[chosen], classes)
+                add(found, at, salt)
+                left &= np.bincount(at, minlength=len(sets)) <= self.differences[classes]
+                if not left.any():
+                    break
+            least = np.flatnonzero(left)
+            taken = sizes[least] - -(-sizes[least] * self.percent // 100) + 1
+            if len(least):
+                single = np.concatenate([sets[i][:k] for i, k in zip(least, taken)])
+                add(mix(single) + np.repeat(classes[least], taken).astype(np.uint64), np.repeat(least, taken), 3)
+        return np.concatenate(keys), np.concatenate(rows)
+
+    def _cut(self, flat: np.ndarray, owner: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every non-empty slice, and its set."""
+        if not len(flat):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        flat = np.concatenate([sets[i] for i in rows])
-        owner = np.repeat(np.arange(len(rows)), sizes[rows])
-        size_class = classes[rows]
-        part = ((flat >> np.uint64(32)) * self.slices[size_class].astype(np.uint64)[owner]) >> np.uint64(32)
+        part = ((flat >> np.uint64(32)) * self.slices[classes].astype(np.uint64)[owner]) >> np.uint64(32)
         first = np.empty(len(flat), bool)
         first[0] = True
         first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
         starts = np.flatnonzero(first)
-        by = owner[starts]
-        keys = np.add.reduceat(mix(flat), starts) + part[starts] * np.uint64(0xD6E8FEB86659FD93)
-        keys = mix(keys + size_class[by].astype(np.uint64))
-        unsafe = np.flatnonzero(np.bincount(by, minlength=len(rows)) <= self.differences[size_class])
-        if len(unsafe):
-            least = sizes[rows[unsafe]]
-            taken = least - -(-least * self.percent // 100) + 1
-            single = np.concatenate([sets[rows[i]][:k] for i, k in zip(unsafe, taken)])
-            by = np.concatenate([by, np.repeat(unsafe, taken)])
-            keys = np.concatenate([keys, mix(single + np.uint64(1) + np.repeat(size_class[unsafe], taken).astype(np.uint64))])
-        return keys, rows[by]
+        at = owner[starts]
+        found = np.add.reduceat(mix(flat), starts) + part[starts] * np.uint64(0xD6E8FEB86659FD93)
+        return mix(found) + classes[at].astype(np.uint64), at
+
+
+def _frequent(size: int):
+    """Rows ``(shingle, n)``: shingles that many documents of one batch have."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                least = max(10, int(batch.num_rows * FREQUENT))
+                sets = list(shingle_sets(batch.column("text"), size))
+                cells = np.zeros(1 << 22, np.int32)
+                for s in sets:
+                    cells[s >> np.uint64(42)] += 1  # once per set, so at least as often as any of the cell's shingles
+                found = [s[cells[s >> np.uint64(42)] >= least] for s in sets]
+                shingles, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+                often = counts >= least
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    return task
 
 
 def _marks(size: int):
@@ -106,32 +148,34 @@ def _marks(size: int):
     return task
 
 
-def _slices(size: int, percent: int):
+def _slices(size: int, percent: int, frequent: np.ndarray):
     """Rows ``(key, doc_id)``; documents that share a key may be similar.
 
     Documents of one batch that share keys are tied together by a few rows of
     their own, and only one of them carries the shared key on.
     """
-    scheme = SliceScheme(percent)
+    scheme = SliceScheme(percent, frequent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
-                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                for start in range(0, len(ids), 2000):
-                    part = ids[start : start + 2000]
-                    keys, rows = scheme.keys(list(shingle_sets(batch.column("text").slice(start, 2000), size)))
-                    order = np.argsort(keys, kind="stable")
-                    keys, rows = keys[order], rows[order]
-                    again = np.zeros(len(keys), bool)
-                    again[1:] = keys[1:] == keys[:-1]
-                    at = np.flatnonzero(again)
-                    roots = roots_of_pairs(len(part), rows[at - 1], rows[at])
-                    tied = np.flatnonzero(roots != np.arange(len(part)))
-                    own = mix(part[tied].astype(np.uint64) ^ np.uint64(0xA5A5A5A55A5A5A5A))
-                    keys = np.concatenate([keys[~again], own, own])
-                    docs = np.concatenate([part[rows[~again]], part[tied], part[roots[tied]]])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "doc_id"])
+                ids = batch.column("doc_id").to_numpy()
+                parts = [scheme.keys(list(shingle_sets(batch.column("text").slice(i, 1000), size))) for i in range(0, len(ids), 1000)]
+                if not parts:
+                    continue
+                keys = np.concatenate([k for k, _ in parts])
+                rows = np.concatenate([r + 1000 * i for i, (_, r) in enumerate(parts)])
+                order = np.argsort(keys, kind="stable")
+                keys, rows = keys[order], rows[order]
+                again = np.zeros(len(keys), bool)
+                again[1:] = keys[1:] == keys[:-1]
+                at = np.flatnonzero(again)
+                roots = roots_of_pairs(len(ids), rows[at - 1], rows[at])
+                tied = np.flatnonzero(roots != np.arange(len(ids)))
+                own = mix(ids[tied].astype(np.uint64) ^ np.uint64(0xA5A5A5A55A5A5A5A))
+                keys = np.concatenate([keys[~again], own, own])
+                docs = np.concatenate([ids[roots[rows[~again]]], ids[tied], ids[roots[tied]]])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "doc_id"])
 
     return task
 
@@ -248,7 +292,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     marks = spark.read.parquet(f"{folder}/marks")
 
     known = texts.where("doc_id is not null")
-    keys = known.mapInArrow(_slices(words, percent), "key long, doc_id long")
+    often = texts.mapInArrow(_frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = often.where(F.col("n") >= FREQUENT * marks.count()).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
+    frequent = often["shingle"].to_numpy(np.int64).view(np.uint64)
+    keys = known.mapInArrow(_slices(words, percent, frequent), "key long, doc_id long")
     shared = keys.repartition("key").mapInArrow(_shared, "a long, b long")
     groups = connected_components(shared)
 
