@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -35,3 +37,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start+length-1`` of every pair, one after the other."""
     ends = np.cumsum(lengths)
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose ``text`` ``keep`` is true."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(keep(batch.column("text")), pa.bool_()))
+
+    return docs.mapInArrow(task, docs.schema)
+
+
+def sample_of(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` rows by a hash of their ``doc_id``, the same in every run; small enough to broadcast."""
+    return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n))

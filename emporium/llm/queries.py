@@ -8,12 +8,23 @@ operator to its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporium.llm import bpe, packing, similarity_join, token_files, token_lengths
+from emporium.llm import bpe, embedding_dedup, exact_dedup, language_id, packing, similarity_join, token_files, token_lengths, toxicity, url_filters
 from emporium.session import fresh_folder
 from emporium.sources.tables import table_path
 
 
+#: Sites and sections to allow or block.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -43,3 +54,35 @@ def stored_token_positions(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token_files")
     token_files.write_token_files(_t(spark, folder, "documents"), path)
     return token_files.token_positions(spark, path)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A-Z."""
+    return exact_dedup.exact_duplicates(_t(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page, by rules and by its aliases."""
+    return url_filters.judged_pages(_t(spark, folder, "pages"), URL_RULES)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.9."""
+    return embedding_dedup.near_duplicate_vectors(_t(spark, folder, "embeddings"), cosine=0.9)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never saw the held-out fifth."""
+    docs = _t(spark, folder, "documents").select("doc_id", "text", "lang")
+    aside = language_id.held_out(F.col("doc_id"), 5, 0)
+    model = language_id.fit_language_model(docs.where(~aside))
+    return language_id.predicted_languages(docs, model).select("doc_id", aside.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by examples outside the held-out quarter."""
+    docs = _t(spark, folder, "documents").select("doc_id", "text")
+    aside = language_id.held_out(F.col("doc_id"), 4, 2)
+    model = toxicity.fit_toxicity_model(docs, _t(spark, folder, "labels").where(~aside))
+    scored = toxicity.toxicity_scores(docs, model)
+    return scored.select("doc_id", aside.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")

@@ -76,8 +76,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each row's words begin (one more entry than rows)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each row's words begin (one more entry than rows).
+
+    With ``longest``, only so many bytes of each word count.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[data]
@@ -91,6 +94,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after[-1] = False
     after[offsets] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _power(_ODD, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
