@@ -25,7 +25,7 @@ from emporium.llm.shingles import mix, text_slices, word_hashes
 #: Labelled documents of each kind that serve as examples.
 EXAMPLES = 2000
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 256
 #: Bytes of a word that count, so that inflected forms meet; ``None`` for whole words.
 BEGINNINGS = (None, 4, 5, 6)
 
@@ -75,22 +75,32 @@ class ToxicityModel:
     def __post_init__(self):
         blocks = -(-self.weights.shape[1] // BLOCK)
         padded = np.pad(self.weights, ((0, 0), (0, blocks * BLOCK - self.weights.shape[1])))
-        self.largest = padded.reshape(len(self.weights), blocks, BLOCK).max(2) if blocks else padded
+        self.index = padded.reshape(len(self.weights), blocks, BLOCK).astype(np.float32)
+        self.largest = self.index.max(2) if blocks else np.zeros((len(self.weights), 0), np.float32)
+        self.weights = self.weights[:, :0]  # the index holds them now
 
     def neighbours(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples most similar to a unit vector, and their cosines; of equal ones the first."""
         reach = weights @ self.largest[terms]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable").tolist():
-            if reach[block] <= 0 or len(best) == NEIGHBOURS and reach[block] < cosines[-1]:
-                break
-            at = np.arange(block * BLOCK, min((block + 1) * BLOCK, self.weights.shape[1]))
-            at = at[at != without]
-            found = weights @ self.weights[np.ix_(terms, at)]
-            best, cosines = np.concatenate([best, at[found > 0]]), np.concatenate([cosines, found[found > 0]])
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        if not len(reach) or reach.max() <= 0:
+            return np.zeros(0, np.int64), np.zeros(0)
+        first = int(reach.argmax())
+        cosines = self._cosines(terms, weights, np.array([first]), without)
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) >= NEIGHBOURS else 0.0
+        others = np.flatnonzero(reach >= max(least, 1e-9))
+        blocks = np.union1d(others, first)
+        if len(blocks) > 1:
+            cosines = self._cosines(terms, weights, blocks, without)
+            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) >= NEIGHBOURS else 0.0
+        near = np.flatnonzero(cosines >= max(least, 1e-9))
+        near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
+        return blocks[near // BLOCK] * BLOCK + near % BLOCK, cosines[near]
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, without: int) -> np.ndarray:
+        found = (weights @ self.index[terms[:, None], blocks].reshape(len(terms), -1)).astype(np.float64)
+        if without >= 0 and without // BLOCK in blocks:
+            found[np.searchsorted(blocks, without // BLOCK) * BLOCK + without % BLOCK] = 0
+        return found
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
         best, cosines = self.neighbours(terms, weights, without)
@@ -109,7 +119,7 @@ class ToxicityModel:
         weight = (1 + np.log(count)) * self.idf[term]
         cuts = np.flatnonzero(np.diff(row)) + 1
         for at, t, w in zip(row[np.append(0, cuts)] if len(row) else (), np.split(term, cuts), np.split(weight, cuts)):
-            yield int(at), t, w / np.linalg.norm(w)
+            yield int(at), t, (w / np.linalg.norm(w)).astype(np.float32)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Each text's chance of being toxic and the ``doc_id`` of the examples that say so."""
