@@ -23,7 +23,7 @@ from emporium.llm.shingles import text_slices
 
 FEATURES = 1 << 16
 #: The classifier is fitted on this many labelled documents; document frequencies are counted over all of them.
-SAMPLE = 5000
+SAMPLE = 3000
 UNDETERMINED = "und"
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -145,14 +145,18 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         frequency[r.feature] = r.n
     idf = np.log((1 + total) / (1 + frequency)) + 1
     chosen = known.join(sample_of(known.select("doc_id"), sample), "doc_id").select("lang", "text").mapInArrow(_counts, "lang string, features array<int>, shares array<double>")
-    rows = sorted(chosen.collect())  # `sample` rows at most
-    languages = sorted({r.lang for r in rows})
+    rows = chosen.toArrow().combine_chunks()  # `sample` rows at most
+    names = rows.column("lang").to_pylist()
+    languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.zeros((0, FEATURES + 1), np.float32), np.zeros(0), 1.0)
     scale = 20.0  # brings the shares near 1
-    texts = [(np.array(r.features, np.int64), np.array(r.shares) * idf[np.array(r.features, np.int64)] * scale) for r in rows]
-    labels = np.array([languages.index(r.lang) for r in rows])
-    order = np.random.default_rng(0).permutation(len(rows))
+    features, shares = (rows.column(c).chunk(0) for c in ("features", "shares"))
+    at = features.offsets.to_numpy()
+    features, shares = features.values.to_numpy(), shares.values.to_numpy()
+    texts = [(features[a:b], shares[a:b] * idf[features[a:b]] * scale) for a, b in zip(at[:-1], at[1:])]
+    labels = np.array([languages.index(n) for n in names])
+    order = np.random.default_rng(0).permutation(len(names))
     aside, used = order[: len(order) // 5], order[len(order) // 5 :]
     w, bias = follow_the_regularised_leader([texts[i] for i in used], labels[used], len(languages))
     temperature = 1.0
