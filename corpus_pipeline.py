@@ -27,17 +27,23 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return language_id.in_known_language(docs, language_id.fit_language_model(docs))
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the ids in ``dropped``, which is written first: a small one is then sent to the texts, not they to it."""
+    spark = docs.sparkSession
+    path = fresh_folder(spark, "dropped")
+    dropped.select("doc_id").distinct().write.parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the largest ``doc_id`` of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).where("doc_id is not null and not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, exact_dedup.exact_duplicates(docs).where("doc_id is not null and not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of documents linked by 80 % of their 5-word shingles."""
     found = similarity_join.similar_documents(docs, words=5, percent=80)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ one task is searched as pairs of blocks.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,13 +45,14 @@ class SliceScheme:
 
     Two such sets of sizes s and t differ in at most
     ``(100-percent) * (s+t) / (100+percent)`` shingles. Sizes are put into
-    classes of ratio 1.5; a set is cut once for its own class and once for the
-    next if a similar set can fall there. With more non-empty slices than
-    possible differences, one slice stays untouched. ``frequent`` shingles are
-    taken out first. Sets that then have too few slices are cut once more
-    as a whole, and those that still have too few give their smallest
-    shingles, of which two similar sets share one. A pair is found by the first
-    of these ways that suffices for either of its sets.
+    classes of ratio 1.25; a set is cut once for its own class and once for the
+    next if a similar set can fall there. With more slices than possible
+    differences, one slice stays untouched. Only slices of two shingles or more
+    count at first, and ``frequent`` shingles are taken out, so that little
+    besides similar texts shares a slice. Sets with too few such slices are cut
+    once more as a whole, then with single shingles counted as slices, and at
+    last give their smallest shingles, of which two similar sets share one. A
+    pair is found by the first of these ways that suffices for either set.
     """
 
     def __init__(self, percent: int, frequent: np.ndarray):
@@ -60,10 +62,10 @@ class SliceScheme:
         self.maybe[frequent >> np.uint64(44)] = True
         edges = [1]
         while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
+            edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
         self.edges = np.array(edges, np.int64)  # class k: edges[k] <= size < edges[k+1]
-        self.differences = (100 - percent) * 2 * (self.edges[1:] - 1) // (100 + percent)
-        self.slices = self.differences + self.differences // 16 + 3
+        self.largest = self.edges[1:] - 1
+        self.slices = 13 * 2 * (100 - percent) * self.largest // (10 * (100 + percent)) + 3
 
     def keys(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Keys of ``sets``, of which similar sets share one, and the index of each key's set."""
@@ -84,22 +86,23 @@ class SliceScheme:
         for step in range(int((top - own).max(initial=0)) + 1):
             classes = own + step
             left = (sizes > 0) & (classes <= top)
-            for salt, kept in ((1, rare), (2, None)):
-                chosen = left[owner] if kept is None else left[owner] & kept
-                found, at = self._cut(flat[chosen], owner[chosen], classes)
+            differences = (100 - self.percent) * (sizes + self.largest[classes]) // (100 + self.percent)
+            for salt, kept, fewest in ((1, rare, 2), (2, True, 2), (3, True, 1)):
+                chosen = left[owner] & kept
+                found, at = self._cut(flat[chosen], owner[chosen], classes, fewest)
                 add(found, at, salt)
-                left &= np.bincount(at, minlength=len(sets)) <= self.differences[classes]
+                left &= np.bincount(at, minlength=len(sets)) <= differences
                 if not left.any():
                     break
             least = np.flatnonzero(left)
             taken = sizes[least] - -(-sizes[least] * self.percent // 100) + 1
             if len(least):
                 single = np.concatenate([sets[i][:k] for i, k in zip(least, taken)])
-                add(mix(single) + np.repeat(classes[least], taken).astype(np.uint64), np.repeat(least, taken), 3)
+                add(mix(single) + np.repeat(classes[least], taken).astype(np.uint64), np.repeat(least, taken), 4)
         return np.concatenate(keys), np.concatenate(rows)
 
-    def _cut(self, flat: np.ndarray, owner: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of every non-empty slice, and its set."""
+    def _cut(self, flat: np.ndarray, owner: np.ndarray, classes: np.ndarray, fewest: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every slice with at least ``fewest`` shingles, and its set."""
         if not len(flat):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         part = ((flat >> np.uint64(32)) * self.slices[classes].astype(np.uint64)[owner]) >> np.uint64(32)
@@ -109,7 +112,8 @@ class SliceScheme:
         starts = np.flatnonzero(first)
         at = owner[starts]
         found = np.add.reduceat(mix(flat), starts) + part[starts] * np.uint64(0xD6E8FEB86659FD93)
-        return mix(found) + classes[at].astype(np.uint64), at
+        enough = np.diff(np.append(starts, len(flat))) >= fewest
+        return (mix(found) + classes[at].astype(np.uint64))[enough], at[enough]
 
 
 def _frequent(size: int):
@@ -275,6 +279,39 @@ def _search(size: int, percent: int):
     return task
 
 
+def _routed(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components of documents that share a slice: ``doc_id``, ``candidates``."""
+    often = texts.mapInArrow(_frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = often.where(F.col("n") >= FREQUENT * texts.count()).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
+    keys = texts.mapInArrow(_slices(words, percent, often["shingle"].to_numpy(np.int64).view(np.uint64)), "key long, doc_id long")
+    return connected_components(keys.repartition("key").mapInArrow(_shared, "a long, b long")).toDF("doc_id", "candidates")
+
+
+def _candidate_groups(texts: DataFrame, marks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """Groups of documents outside which no document has a similar one: ``doc_id``, ``candidates``.
+
+    Texts of groups that exceed one task's block are routed again among
+    themselves: what is frequent there, but wasn't in the whole corpus, is then
+    left out as well. This ends when it no longer makes the groups smaller.
+    """
+    sizes = marks.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    done, before = None, None
+    for step in itertools.count():
+        _routed(texts, words, percent).join(sizes, "doc_id").write.parquet(f"{folder}/groups-{step}")
+        groups = texts.sparkSession.read.parquet(f"{folder}/groups-{step}")
+        large = groups.groupBy("candidates").agg(F.sum("n").alias("size")).where(F.col("size") > BLOCK_SHINGLES)
+        left = large.agg(F.sum("size")).first()[0] or 0
+        if not left or before is not None and left > 0.8 * before:
+            break
+        small = groups.join(large, "candidates", "left_anti").select("doc_id", "candidates")
+        done = small if done is None else done.union(small)
+        before = left
+        texts.join(groups.join(large, "candidates").select("doc_id"), "doc_id").write.parquet(f"{folder}/texts-{step}")
+        texts = texts.sparkSession.read.parquet(f"{folder}/texts-{step}")
+    groups = groups.select("doc_id", "candidates")
+    return groups if done is None else done.union(groups)
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` for every row of ``docs``.
 
@@ -292,16 +329,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     marks = spark.read.parquet(f"{folder}/marks")
 
     known = texts.where("doc_id is not null")
-    often = texts.mapInArrow(_frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = often.where(F.col("n") >= FREQUENT * marks.count()).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
-    frequent = often["shingle"].to_numpy(np.int64).view(np.uint64)
-    keys = known.mapInArrow(_slices(words, percent, frequent), "key long, doc_id long")
-    shared = keys.repartition("key").mapInArrow(_shared, "a long, b long")
-    groups = connected_components(shared)
+    groups = _candidate_groups(known, marks, words, percent, folder)
 
     # Documents of equal sets are one class, searched once.
     classes = marks.where("n_shingles > 0 and doc_id is not null").groupBy("f", "g").agg(F.min("doc_id").alias("class_id"), F.max("n_shingles").alias("n"))
-    members = groups.select(F.col("node").alias("class_id"), F.col("component").alias("candidates")).join(classes.select("class_id", "n"), "class_id")
+    members = groups.withColumnRenamed("doc_id", "class_id").join(classes.select("class_id", "n"), "class_id")
     blocks = members.groupBy("candidates").agg(F.count("*").alias("size"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("size > 1")
     wanted = (
         members.join(blocks, "candidates")
