@@ -68,11 +68,13 @@ FROM (SELECT DISTINCT category FROM products)
 def product_count(products: DataFrame, page_size: int = 12) -> DataFrame:
     """Products per category plus an ``All`` row, with the last page index.
 
-    One ``rollup`` computes both the per-category and the overall count.
+    The overall count sums the categories' counts; an empty catalogue has 0.
     """
-    counts = products.rollup("category").agg(F.count("*").cast("long").alias("n_products"), F.grouping("category").alias("g"))
+    by_category = products.groupBy("category").agg(F.count("*").alias("n_products"))
+    everything = by_category.agg(F.coalesce(F.sum("n_products"), F.lit(0)).alias("n_products"))
+    counts = by_category.unionByName(everything.select(F.lit("All").alias("category"), "n_products"))
     return counts.select(
-        F.when(F.col("g") == 1, F.lit("All")).otherwise(F.col("category")).alias("category"),
+        "category",
         "n_products",
         F.greatest(F.lit(0), F.floor((F.col("n_products") - 1) / page_size)).cast("long").alias("last_page"),
     )

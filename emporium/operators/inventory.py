@@ -148,8 +148,11 @@ def restock_forecast(
     moves = restocks.where(F.col("ts") <= until)
     ledger = stock_ledger(products, lines, moves)
     last = ledger.groupBy("product_id").agg(F.max_by("stock_after", F.struct("ts", "move_id")).alias("__stock"))
-    recent = distinct_lines(order_lines, "product_id", "quantity", "is_return", "ts").where(
-        ~F.col("is_return") & (F.col("ts") <= until) & (F.col("ts") > ts_lit(as_of - timedelta(days=window_days)))
+    recent = distinct_lines(
+        order_lines.where(
+            ~F.col("is_return") & (F.col("ts") <= until) & (F.col("ts") > ts_lit(as_of - timedelta(days=window_days)))
+        ),
+        "product_id", "quantity",
     )
     rate = recent.groupBy("product_id").agg((F.sum("quantity") / F.lit(float(window_days))).alias("__rate"))
     j = products.select("id", "quantity").join(last, products.id == last.product_id, "left").drop("product_id")

@@ -19,11 +19,9 @@ DELIVERY_AS_OF = datetime(2026, 12, 31, 22, 0, tzinfo=timezone.utc)
 
 def checkouts(order_lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per checkout (manual sales lines sharing a confirmation number)."""
-    lines = lines_of(
-        order_lines, "manual", "is_return", "confirmation_no", "ts", "delivery_date", deduplicated=deduplicated
-    ).where(
-        F.col("manual") & ~F.col("is_return") & F.col("confirmation_no").isNotNull()
-    )
+    # Copies are equal, so the filter may come first and reaches the scan.
+    sold = order_lines.where(F.col("manual") & ~F.col("is_return") & F.col("confirmation_no").isNotNull())
+    lines = lines_of(sold, "confirmation_no", "ts", "delivery_date", deduplicated=deduplicated)
     return lines.groupBy("confirmation_no").agg(F.min("ts").alias("ts"), F.min("delivery_date").alias("delivery_date"))
 
 
@@ -126,11 +124,9 @@ def order_lookup(
     ).select("message_id", "customer_id", quoted_confirmation(F.col("text"), prefix).alias("number")).where(
         F.col("number").isNotNull()
     )
-    lines = lines_of(order_lines, *LINE_COLUMNS, deduplicated=deduplicated).withColumn(
-        "__key", F.upper(F.coalesce(F.col("confirmation_no"), F.col("order_id")))
-    )
+    keyed = order_lines.withColumn("__key", F.upper(F.coalesce(F.col("confirmation_no"), F.col("order_id"))))
     wanted = requests.select("customer_id", F.col("number").alias("__key")).distinct()
-    relevant = lines.join(wanted, ["customer_id", "__key"], "left_semi").drop("__key")
+    relevant = lines_of(keyed.join(wanted, ["customer_id", "__key"], "left_semi"), *LINE_COLUMNS, deduplicated=deduplicated)
     groups = order_groups(relevant).withColumn("__key", F.upper(F.col("confirmation_no")))
     matched = requests.join(
         groups, (requests.customer_id == groups.customer_id) & (requests.number == groups["__key"]), "left"
@@ -166,11 +162,11 @@ def _first_requests(return_requests: DataFrame) -> DataFrame:
 
 def book_returns(return_requests: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Reversal lines for the first request on each whole sale line."""
-    sales = distinct_lines(
-        order_lines, "product_id", "product_name", "category", "customer_id", "quantity",
-        "unit_price", "unit_cost", "total", "profit", "is_return",
-    ).where(~F.col("is_return"))
     first = _first_requests(return_requests)
+    requested = order_lines.where(~F.col("is_return")).join(first.select("order_id"), "order_id", "left_semi")
+    sales = distinct_lines(
+        requested, "product_id", "product_name", "category", "customer_id", "quantity", "unit_price", "unit_cost", "total", "profit"
+    )
     booked = sales.join(first, "order_id", "inner")
     new_id = F.concat(F.col("order_id"), F.lit("-R"))
     return booked.select(

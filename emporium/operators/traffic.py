@@ -70,31 +70,16 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, CAST(COUNT(DISTINCT visit_id) A
 """
 
 
-def approx_daily_visitors(visits: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_daily_visitors(visits: DataFrame, log_registers: int = 14) -> DataFrame:
     """Distinct signed-in visitors per UTC day, within 5%.
 
-    A HyperLogLog++ sketch per day is built map-side and merged after the
-    shuffle; repeated events change no sketch. Spark's sketch has no sparse
-    mode, so on a day with a handful of visitors one register collision is
-    already several percent; days whose estimate is under ``exact_below``
-    are therefore counted exactly, which is cheap because they are small.
-    Above that, a 1% standard error keeps every day far inside 5%.
+    A HyperLogLog sketch per day is built map-side and merged after the
+    shuffle; repeated events change no sketch. With 2^14 registers its standard
+    error is under 1%, and it counts small days almost exactly.
     """
-    signed_in = visits.where(F.col("customer_id").isNotNull()).select(
-        utc_date(F.col("ts")).alias("day"), "customer_id"
-    )
-    sketched = signed_in.groupBy("day").agg(
-        F.approx_count_distinct("customer_id", rsd=relative_sd).alias("estimate")
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select("day")
-    exact = (
-        signed_in.join(small, "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return sketched.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("visitors")
-    )
+    signed_in = visits.where(F.col("customer_id").isNotNull())
+    sketch = F.hll_sketch_agg("customer_id", log_registers)
+    return signed_in.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.hll_sketch_estimate(sketch).cast("double").alias("visitors"))
 
 
 def hourly_conversion(order_lines: DataFrame, visits: DataFrame) -> DataFrame:

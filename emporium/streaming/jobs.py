@@ -9,6 +9,8 @@ again with the same ``root`` to resume after a stop.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,14 @@ from emporium.streaming.incremental import (
 )
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table as a stream: ``<folder>/<table>.parquet`` as a file or a folder of parts."""
+def read_stream(spark: SparkSession, folder: str, table: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """A table as a stream: ``<folder>/<table>.parquet`` as a file or a folder of parts.
+
+    A micro-batch takes all files that have arrived, unless ``options`` sets
+    ``maxBytesPerTrigger`` or ``maxFilesPerTrigger``.
+    """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(RAW[table]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW[table]).options(**(options or {}))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
@@ -55,17 +61,22 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 # ---------------------------------------------------------------- order-line ingest
 
 
-def stream_ingest_order_lines(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_ingest_order_lines(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Append streamed order lines to the stored table, each order id once."""
     root = _root(spark, root, "stream_ingest_order_lines")
     table = f"{root}/order_lines"
+    stored_schema = prepare_order_lines(_empty(spark, RAW["order_lines"])).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(table) if _exists(spark, table) else None
+        # The schema is given, as a stopped first write leaves a folder without any file.
+        stored = spark.read.schema(stored_schema).parquet(table) if _exists(spark, table) else None
         fresh = new_order_lines(batch, stored).drop("__conflict")
         rebalanced(fresh, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
-    drain(start(read_stream(spark, folder, "order_lines"), f"{root}/checkpoint", handle, available_now))
+    drain(start(read_stream(spark, folder, "order_lines", source_options), f"{root}/checkpoint", handle, available_now))
     if not _exists(spark, table):
         return prepare_order_lines(_empty(spark, RAW["order_lines"]))
     return spark.read.parquet(table).select(*prepare_order_lines(read_table(spark, folder, "order_lines")).columns)
@@ -79,10 +90,13 @@ def _latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
     return empty if found is None else found
 
 
-def stream_kpis(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_kpis(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Sales, cost, returns and sales lines per 6-minute window, kept current."""
     root = _root(spark, root, "stream_kpis")
-    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"])
+    lines = read_stream(spark, folder, "order_lines", source_options).dropDuplicates(["order_id"])
     sale = ~F.col("is_return")
     cost = money("unit_cost") * F.col("quantity")
     agg = lines.groupBy(F.window("ts", f"{S.TICK_MINUTES} minutes").start.alias("window_start")).agg(
@@ -110,11 +124,12 @@ def stream_kpis(spark: SparkSession, folder: str, root: str | None = None, avail
 
 
 def stream_leaderboards(
-    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True, top: int = 10
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True, top: int = 10,
+    source_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Live category revenue and the top product names by revenue."""
     root = _root(spark, root, "stream_leaderboards")
-    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"]).where(~F.col("is_return"))
+    lines = read_stream(spark, folder, "order_lines", source_options).dropDuplicates(["order_id"]).where(~F.col("is_return"))
     boards = F.array(
         F.struct(F.lit("category").alias("board"), F.col("category").alias("name")),
         F.struct(F.lit("product").alias("board"), F.col("product_name").alias("name")),
@@ -133,10 +148,13 @@ def stream_leaderboards(
 # ---------------------------------------------------------------- traffic
 
 
-def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_traffic(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Live distinct visits per UTC hour."""
     root = _root(spark, root, "stream_traffic")
-    visits = read_stream(spark, folder, "visits").dropDuplicates(["visit_id"])
+    visits = read_stream(spark, folder, "visits", source_options).dropDuplicates(["visit_id"])
     # Windows align to the epoch, so these are UTC hours in any session time zone.
     agg = visits.groupBy(F.window("ts", "1 hour").start.alias("hour_start")).agg(
         F.count("*").cast("long").alias("visits")
@@ -155,11 +173,14 @@ def stream_traffic(spark: SparkSession, folder: str, root: str | None = None, av
 # ---------------------------------------------------------------- customers
 
 
-def stream_customers(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_customers(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Live customer totals, segment and points as sales lines stream in."""
     root = _root(spark, root, "stream_customers")
     opening = read_table(spark, folder, "customers")
-    lines = read_stream(spark, folder, "order_lines").dropDuplicates(["order_id"]).where(
+    lines = read_stream(spark, folder, "order_lines", source_options).dropDuplicates(["order_id"]).where(
         ~F.col("is_return") & F.col("customer_id").isNotNull()
     )
     agg = lines.groupBy("customer_id").agg(
@@ -215,7 +236,10 @@ def fold_buckets(summaries: DataFrame, opening: DataFrame) -> DataFrame:
     return j.select("product_id", stock.cast("int").alias("stock"))
 
 
-def stream_stock(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_stock(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Live stock per product, clamped at zero after every movement in time order.
 
     Moves are de-duplicated in the state store and kept by hour bucket; a
@@ -226,13 +250,13 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
     root = _root(spark, root, "stream_stock")
     products = read_table(spark, folder, "products")
     opening = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("opening"))
-    lines = read_stream(spark, folder, "order_lines").select(
+    lines = read_stream(spark, folder, "order_lines", source_options).select(
         "product_id",
         F.concat(F.lit("O"), F.col("order_id")).alias("move_id"),
         "ts",
         F.when(F.col("is_return"), F.col("quantity")).otherwise(-F.col("quantity")).cast("int").alias("delta"),
     )
-    restocks = read_stream(spark, folder, "restocks").select(
+    restocks = read_stream(spark, folder, "restocks", source_options).select(
         "product_id",
         F.concat(F.lit("R"), F.col("restock_id").cast("string")).alias("move_id"),
         "ts",
@@ -245,6 +269,7 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
         .withColumn("bucket", utc_floor(F.col("ts"), 3600))
         .withColumn("bucket_day", utc_date(F.col("ts")))
     )
+    moves_schema = f"{', '.join(f'{c} {t}' for c, t in moves.dtypes)}, batch_id int"
     moves_path, summary_path, stock_path = f"{root}/moves", f"{root}/summaries", f"{root}/stock"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -254,7 +279,7 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
                 f"{moves_path}/batch_id={batch_id}"
             )
             touched = batch.select("product_id", "bucket_day", "bucket").distinct()
-            stored = spark.read.parquet(moves_path)
+            stored = spark.read.schema(moves_schema).parquet(moves_path)  # a batch of unknown products writes no file
             fresh = bucket_summaries(stored.join(touched, ["product_id", "bucket_day", "bucket"], "left_semi"))
             upsert_version(fresh, summary_path, ["product_id", "bucket"], batch_id)
             products_touched = touched.select("product_id").distinct()
@@ -277,7 +302,10 @@ def stream_stock(spark: SparkSession, folder: str, root: str | None = None, avai
 # ---------------------------------------------------------------- flash sales
 
 
-def stream_flash_sales(spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True) -> DataFrame:
+def stream_flash_sales(
+    spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
+    source_options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Live accepted flash sales; late starts are placed by their time.
 
     Besides the accepted sales, each micro-batch writes the sales still open
@@ -290,21 +318,23 @@ def stream_flash_sales(spark: SparkSession, folder: str, root: str | None = None
         return events
 
     view = View(root, "start_id", ["product_id"], keyed, pricing.flash_sale_status)
-    open_path = f"{root}/open"
+    open_path, clock_path = f"{root}/open", f"{root}/clock"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(view, batch, batch_id)
+        # The clock is kept on its own: with no sale open, a late start must not turn it back.
         clock = batch.agg(F.max("ts").alias("clock"))
-        previous = latest_version(spark, open_path, before=batch_id)
+        previous = latest_version(spark, clock_path, before=batch_id)
         if previous is not None:
-            clock = clock.unionByName(previous.select("clock").limit(1)).agg(F.max("clock").alias("clock"))
+            clock = clock.unionByName(previous).agg(F.max("clock").alias("clock"))
+        clock.write.mode("overwrite").parquet(f"{clock_path}/version={batch_id}")
         accepted = spark.read.parquet(f"{view.result}/version={batch_id}")
-        now = clock.scalar()
+        now = spark.read.parquet(f"{clock_path}/version={batch_id}").scalar()
         accepted.where(F.col("end_ts") > now).withColumn("clock", now).write.mode("overwrite").parquet(
             f"{open_path}/version={batch_id}"
         )
 
-    drain(start(read_stream(spark, folder, "flash_starts").dropDuplicates(["start_id"]), view.checkpoint, handle,
+    drain(start(read_stream(spark, folder, "flash_starts", source_options).dropDuplicates(["start_id"]), view.checkpoint, handle,
                 available_now))
     return result_of(spark, view, _empty(spark, "product_id string, start_id bigint, start_ts timestamp, end_ts timestamp"))
 

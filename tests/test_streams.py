@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from rows import at, frame, line, product
 from emporium import streaming as L
 from emporium.operators import customers as crm
 from emporium.operators import inventory, pricing, sales
 from emporium.plans import queries as Q
 from emporium.sources.tables import read_table
 
+ONE_FILE = {"maxFilesPerTrigger": "1"}  # so that a feed of several files takes several micro-batches
+
 
 def split_feed(spark, src: str, dst: str, table: str, parts: int, seed: int = 7) -> None:
     """Copy ``table`` into ``parts`` files in random order (arrival order is not time order)."""
@@ -40,7 +43,7 @@ def same(a, b):
 
 def test_kpis_match_batch(spark, feed):
     src, dst = feed
-    live = L.stream_kpis(spark, dst)
+    live = L.stream_kpis(spark, dst, source_options=ONE_FILE)
     lines = read_table(spark, src, "order_lines")
     totals = live.agg(F.sum("sales").alias("s"), F.sum("returns").alias("r"), F.sum("lines").alias("n")).first()
     assert totals.s == sales.gross_sales(lines).first()[0]
@@ -50,14 +53,14 @@ def test_kpis_match_batch(spark, feed):
 
 def test_traffic_matches_batch(spark, feed):
     src, dst = feed
-    live = L.stream_traffic(spark, dst)
+    live = L.stream_traffic(spark, dst, source_options=ONE_FILE)
     daily = live.groupBy("day").agg(F.sum("visits").cast("long").alias("visits"))
     same(Q.daily_traffic(spark, src), daily)
 
 
 def test_leaderboards_match_batch(spark, feed):
     src, dst = feed
-    live = L.stream_leaderboards(spark, dst)
+    live = L.stream_leaderboards(spark, dst, source_options=ONE_FILE)
     cats = live.where("board = 'category'").select(F.col("name").alias("category"), "revenue", "rank")
     same(Q.revenue_by_category(spark, src), cats)
     prods = live.where("board = 'product'").select("rank", F.col("name").alias("product_name"), "revenue", "units")
@@ -66,7 +69,7 @@ def test_leaderboards_match_batch(spark, feed):
 
 def test_customers_match_batch(spark, feed):
     src, dst = feed
-    live = L.stream_customers(spark, dst)
+    live = L.stream_customers(spark, dst, source_options=ONE_FILE)
     batch = Q.customer_rollup(spark, src).select(*live.columns)
     same(batch, live)
 
@@ -74,8 +77,8 @@ def test_customers_match_batch(spark, feed):
 def test_stock_matches_batch_and_restart(spark, feed, scratch):
     src, dst = feed
     root = os.path.join(scratch, "stock")
-    first = L.stream_stock(spark, dst, root=root)
-    again = L.stream_stock(spark, dst, root=root)  # restart: nothing new, nothing counted twice
+    first = L.stream_stock(spark, dst, root=root, source_options=ONE_FILE)
+    again = L.stream_stock(spark, dst, root=root, source_options=ONE_FILE)  # restart: nothing new, nothing counted twice
     ledger = Q.stock_ledger(spark, src)
     last = ledger.groupBy("product_id").agg(F.max_by("stock_after", F.struct("ts", "move_id")).alias("s"))
     products = read_table(spark, src, "products")
@@ -87,12 +90,12 @@ def test_stock_matches_batch_and_restart(spark, feed, scratch):
 
 def test_flash_sales_match_batch(spark, feed):
     src, dst = feed
-    same(Q.flash_sale_status(spark, src), L.stream_flash_sales(spark, dst))
+    same(Q.flash_sale_status(spark, src), L.stream_flash_sales(spark, dst, source_options=ONE_FILE))
 
 
 def test_ingest_stream_equals_batch_ingest(spark, feed, scratch):
     src, dst = feed
-    live = L.stream_ingest_order_lines(spark, dst, root=os.path.join(scratch, "ingest"))
+    live = L.stream_ingest_order_lines(spark, dst, root=os.path.join(scratch, "ingest"), source_options=ONE_FILE)
     same(Q.ingest_order_lines(spark, src), live)
 
 
@@ -109,16 +112,16 @@ def test_restart_with_new_files_counts_each_line_once(spark, data_dir, scratch):
         read_table(spark, src, t).write.parquet(os.path.join(feed, f"{t}.parquet"))
     read_table(spark, src, "restocks").limit(0).write.parquet(os.path.join(feed, "restocks.parquet"))
     roots = {name: os.path.join(scratch, name) for name in ("kpis", "stock", "customers")}
-    L.stream_kpis(spark, feed, root=roots["kpis"])
-    L.stream_stock(spark, feed, root=roots["stock"])
-    L.stream_customers(spark, feed, root=roots["customers"])
+    L.stream_kpis(spark, feed, root=roots["kpis"], source_options=ONE_FILE)
+    L.stream_stock(spark, feed, root=roots["stock"], source_options=ONE_FILE)
+    L.stream_customers(spark, feed, root=roots["customers"], source_options=ONE_FILE)
     late.unionByName(early.limit(50)).write.parquet(os.path.join(target, "part=2"))  # includes replayed copies
-    kpis = L.stream_kpis(spark, feed, root=roots["kpis"])
+    kpis = L.stream_kpis(spark, feed, root=roots["kpis"], source_options=ONE_FILE)
     assert kpis.agg(F.sum("lines")).first()[0] == sales.order_count(lines).first()[0]
     assert kpis.agg(F.sum("sales")).first()[0] == sales.gross_sales(lines).first()[0]
-    live = L.stream_customers(spark, feed, root=roots["customers"])
+    live = L.stream_customers(spark, feed, root=roots["customers"], source_options=ONE_FILE)
     same(crm.customer_rollup(read_table(spark, src, "customers"), lines).select(*live.columns), live)
-    stock = L.stream_stock(spark, feed, root=roots["stock"])
+    stock = L.stream_stock(spark, feed, root=roots["stock"], source_options=ONE_FILE)
     ledger = inventory.stock_ledger(read_table(spark, src, "products"), lines, read_table(spark, src, "restocks").limit(0))
     last = ledger.groupBy("product_id").agg(F.max_by("stock_after", F.struct("ts", "move_id")).alias("s"))
     products = read_table(spark, src, "products")
@@ -128,7 +131,6 @@ def test_restart_with_new_files_counts_each_line_once(spark, data_dir, scratch):
 
 
 def test_open_sales_expire_at_their_end(spark):
-    from rows import at, frame
 
     accepted = pricing.flash_sale_status(frame(spark, "flash_starts", [
         dict(start_id=1, product_id="A", ts=at(0), duration_ticks=2),
@@ -141,8 +143,36 @@ def test_open_sales_expire_at_their_end(spark):
 def test_flash_stream_keeps_open_sales_at_its_clock(spark, feed, scratch):
     src, dst = feed
     root = os.path.join(scratch, "flash")
-    accepted = L.stream_flash_sales(spark, dst, root=root)
+    accepted = L.stream_flash_sales(spark, dst, root=root, source_options=ONE_FILE)
     still_open = L.jobs.open_flash_sales_of(spark, root)
     clock = read_table(spark, src, "flash_starts").agg(F.max("ts")).first()[0]
     want = {r.start_id for r in accepted.collect() if r.end_ts > clock}
     assert {r.start_id for r in still_open.collect()} == want
+
+
+def test_a_late_start_does_not_reopen_an_ended_sale(spark, scratch):
+    # Two starts made up for the test; the second file holds the late one.
+    for i, (start, minutes) in enumerate((("S1", 600), ("S2", 0))):
+        frame(spark, "flash_starts", [{"start_id": i, "product_id": start, "ts": at(minutes), "duration_ticks": 4 if i else None}]).coalesce(1).write.mode("append").parquet(
+            os.path.join(scratch, "flash_starts.parquet")
+        )
+        root = os.path.join(scratch, "flash")
+        L.stream_flash_sales(spark, scratch, root=root)
+    assert L.jobs.open_flash_sales_of(spark, root).count() == 0
+
+
+def test_stock_stream_survives_a_batch_of_unknown_products(spark, scratch):
+    frame(spark, "products", [product("P1")]).write.parquet(os.path.join(scratch, "products.parquet"))
+    frame(spark, "restocks", []).write.parquet(os.path.join(scratch, "restocks.parquet"))
+    root = os.path.join(scratch, "stock")
+    for i, known in enumerate(("none", "P1")):
+        frame(spark, "order_lines", [line(f"O{i}", product_id=known, quantity=3)]).coalesce(1).write.mode("append").parquet(os.path.join(scratch, "order_lines.parquet"))
+        live = L.stream_stock(spark, scratch, root=root)
+    assert [r.stock for r in live.collect()] == [7]
+
+
+def test_ingest_stream_resumes_after_a_stopped_first_write(spark, scratch):
+    frame(spark, "order_lines", [line("O1")]).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    root = os.path.join(scratch, "ingest")
+    os.makedirs(os.path.join(root, "order_lines", "_temporary"))
+    assert L.stream_ingest_order_lines(spark, scratch, root=root).count() == 1
