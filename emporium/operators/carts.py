@@ -337,6 +337,11 @@ def checkout_receipts(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def failed_checkouts(cart_events: DataFrame, booked: DataFrame) -> DataFrame:
+    """Checked-out carts without a line in ``booked``: ``cart_id`` and ``checkout_ts``."""
+    return first_checkouts(cart_events).join(booked.select("cart_id"), "cart_id", "left_anti").select("cart_id", "checkout_ts")
+
+
 def order_lines_from_checkouts(booked: DataFrame, products: DataFrame) -> DataFrame:
     """Booked checkout lines as manual sales lines of the order-line table."""
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "cost_price")

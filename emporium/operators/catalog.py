@@ -167,6 +167,35 @@ FROM (SELECT * FROM products
 """
 
 
+def browse_totals(products: DataFrame, phrase: str = "deluxe") -> DataFrame:
+    """How many products a browse for ``phrase`` finds, per category (and ``All``) and choice of flags.
+
+    One pass counts all four choices of flags per category; combinations that
+    find nothing have 0.
+    """
+    flags = {f"n{i}": (i > 1, i % 2 == 1) for i in range(4)}
+    by_category = products.groupBy("category").agg(
+        *[F.count_if(browse_filter(phrase, "All", flash, trending)).alias(n) for n, (flash, trending) in flags.items()]
+    )
+    everything = by_category.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in flags])
+    counts = by_category.unionByName(everything.withColumn("category", F.lit("All")))
+    return counts.select("category", F.inline(F.array(*[
+        F.struct(F.lit(flash).alias("flash_only"), F.lit(trending).alias("trending_only"), F.col(n).alias("n_products"))
+        for n, (flash, trending) in flags.items()
+    ])))
+
+
+BROWSE_TOTALS_SQL = """
+WITH c AS (SELECT DISTINCT category FROM products UNION ALL SELECT 'All'),
+f AS (SELECT * FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS t(flash_only, trending_only)),
+p AS (SELECT * FROM products WHERE lower(name) LIKE '%deluxe%' OR lower(brand) LIKE '%deluxe%')
+SELECT c.category, flash_only, trending_only, CAST(COUNT(p.id) AS BIGINT) AS n_products
+FROM c CROSS JOIN f LEFT JOIN p ON (c.category = 'All' OR p.category = c.category)
+  AND (NOT flash_only OR p.flash_sale) AND (NOT trending_only OR p.trending)
+GROUP BY ALL
+"""
+
+
 def search_condition(term: str) -> Column | None:
     """Every white-space separated word occurs in name, brand or category."""
     words = term.split()
@@ -258,6 +287,20 @@ SELECT category, CAST(rank AS INTEGER) AS rank, id, name, rating FROM (
 """
 
 
+def top_rated_in_category(products: DataFrame, category: str | None = "desk LAMPS", limit: int = 5) -> DataFrame:
+    """Best-rated in-stock products of one category, whatever its capitals; no name takes every category."""
+    rows = products.where(F.col("quantity") > 0)
+    if category:
+        rows = rows.where(F.lower("category") == F.lower(F.lit(category)))
+    return _ranked(rows, _rating_order(), limit, ["id", "name", "category", "rating"])
+
+
+TOP_RATED_IN_CATEGORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, id) AS INTEGER) AS rank, id, name, category, rating
+FROM (SELECT * FROM products WHERE quantity > 0 AND lower(category) = 'desk lamps' ORDER BY rating DESC NULLS LAST, id LIMIT 5)
+"""
+
+
 def restock_candidates(products: DataFrame, reorder_point: int = S.REORDER_POINT) -> DataFrame:
     return products.where(F.col("quantity") < reorder_point).select("id", "name", "category", "quantity")
 

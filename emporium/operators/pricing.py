@@ -215,6 +215,37 @@ def flash_sale_checks(order_lines: DataFrame, accepted_sales: DataFrame) -> Data
     )
 
 
+def flash_sale_board(products: DataFrame, flash_starts: DataFrame, as_of=None) -> DataFrame:
+    """Per product, whether it is on flash sale at ``as_of`` and how long the sale still runs.
+
+    ``as_of`` defaults to the latest start. Until a product's first timed sale
+    the catalogue's flag counts.
+    """
+    timed = flash_starts.where(F.col("duration_ticks").isNotNull())
+    now = timed.agg(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    begun = flash_sale_status(flash_starts).where(F.col("start_ts") <= now)
+    running = F.when(F.col("end_ts") > now, F.struct("start_id", "end_ts"))
+    left = F.floor((F.unix_micros("end_ts") - F.unix_micros(now)) / F.lit(1_000_000)).cast("long")
+    begun = begun.select("product_id", running.alias("sale"), F.when(F.col("end_ts") > now, left).alias("remaining_seconds"))
+    latest = begun.groupBy("product_id").agg(F.max("sale").alias("sale"), F.max("remaining_seconds").alias("remaining_seconds"))
+    j = products.select("id", "flash_sale").join(latest, F.col("id") == F.col("product_id"), "left")
+    return j.select(
+        "id",
+        F.when(F.col("product_id").isNull(), F.col("flash_sale")).otherwise(F.col("sale").isNotNull()).alias("on_sale"),
+        F.col("sale.start_id").alias("start_id"), F.col("sale.end_ts").alias("end_ts"), "remaining_seconds",
+    )
+
+
+FLASH_SALE_BOARD_SQL = FLASH_SALE_CTES + """,
+n AS (SELECT MAX(ts) AS t FROM flash_starts WHERE duration_ticks IS NOT NULL),
+b AS (SELECT product_id, MAX(CASE WHEN end_ts > t THEN start_id END) AS start_id, MAX(CASE WHEN end_ts > t THEN end_ts END) AS end_ts
+      FROM acc CROSS JOIN n WHERE start_ts <= t GROUP BY product_id)
+SELECT p.id, CASE WHEN b.product_id IS NULL THEN p.flash_sale ELSE b.end_ts IS NOT NULL END AS on_sale, b.start_id, b.end_ts,
+  CAST(floor((epoch_us(b.end_ts) - epoch_us(t)) / 1000000) AS BIGINT) AS remaining_seconds
+FROM products p CROSS JOIN n LEFT JOIN b ON b.product_id = p.id
+"""
+
+
 def flash_sale_uplift(order_lines: DataFrame, accepted_sales: DataFrame) -> DataFrame:
     """Per product, sales lines, units and revenue inside and outside its flash sales.
 

@@ -2,19 +2,23 @@
 
 A store folder holds the snapshot tables ``products`` and ``customers``
 (versioned, see :mod:`emporium.sources.loaders`) and the append-only
-``order_lines`` table. Each job computes its booked lines from the current
-versions, then:
-
-* appends the lines to ``order_lines`` (ids already stored are skipped, so a
-  rerun adds nothing twice);
-* writes the next ``products`` version with stock moved by the booked units;
-* writes the next ``customers`` version where the job changes customers;
-* returns what it booked and what it refused.
+``order_lines`` table. Each job runs under a name that the caller gives, once
+per batch of carts or requests, and takes these steps:
+
+* work out what is booked and what is refused from the current versions, and
+  store both under ``bookings/<name>``;
+* append the booked lines to ``order_lines`` (ids already stored are skipped);
+* write the next ``products`` version with stock moved by the booked units;
+* write the next ``customers`` version where the job changes customers.
+
+A run that stopped anywhere is finished by running it again under its name:
+stored results are read back, and a table that already holds the booking is left
+alone. One booking at a time may write to a store.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from emporium.functions.money import MONEY_TYPE
 from emporium.operators import carts, orders
 from emporium.operators import customers as crm
-from emporium.sources.loaders import ingest_order_lines, read_latest, upsert_by_key, write_version
+from emporium.sources.loaders import holds_change, ingest_order_lines, read_latest, upsert_by_key, write_version
 
 
 @dataclass
@@ -43,16 +47,11 @@ class Store:
         return f"{self.root}/order_lines"
 
 
-def materialize(spark: SparkSession, df: DataFrame, store: Store, name: str) -> DataFrame:
-    """Write ``df`` under the store folder and read it back.
-
-    Cuts the lineage (a lost executor does not force the booking to be
-    recomputed) and gives the rows fresh column identities, so they can be
-    joined back to their own inputs.
-    """
-    path = f"{store.root}/_runs/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def _recorded(spark: SparkSession, store: Store, booking: str, part: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """One part of a booking's outcome, worked out by the first run and read back by later ones."""
+    path = f"{store.root}/bookings/{booking}/{part}"
+    found = read_latest(spark, path)
+    return spark.read.parquet(write_version(spark, rows(), path)) if found is None else found
 
 
 def _raw_products(spark: SparkSession, store: Store) -> DataFrame:
@@ -62,8 +61,10 @@ def _raw_products(spark: SparkSession, store: Store) -> DataFrame:
     return products
 
 
-def move_stock(spark: SparkSession, store: Store, units: DataFrame, sign: int) -> str:
-    """Next products version: stock plus ``sign`` times booked units per product."""
+def move_stock(spark: SparkSession, store: Store, booking: str, units: DataFrame, sign: int) -> None:
+    """Next products version: stock plus ``sign`` times booked units per product, unless one holds ``booking``."""
+    if holds_change(spark, store.products, booking):
+        return
     products = _raw_products(spark, store)
     per = units.groupBy("product_id").agg(F.sum("quantity").alias("__moved"))
     moved = products.join(per, products.id == per.product_id, "left").select(
@@ -73,46 +74,56 @@ def move_stock(spark: SparkSession, store: Store, units: DataFrame, sign: int) -
             for c in products.columns
         ]
     )
-    return write_version(spark, moved, store.products)
+    write_version(spark, moved, store.products, booking)
 
 
-def commit_checkouts(spark: SparkSession, store: Store, cart_events: DataFrame) -> dict[str, DataFrame]:
-    """Book checked-out carts: lines, lower stock, customer totals, failures."""
+def commit_checkouts(spark: SparkSession, store: Store, booking: str, cart_events: DataFrame) -> dict[str, DataFrame]:
+    """Book checked-out carts: lines, lower stock, customer totals, and the carts that got nothing."""
     products = _raw_products(spark, store)
-    booked = materialize(spark, carts.book_checkouts(cart_events, products), store, "checkouts")
-    lines = carts.order_lines_from_checkouts(booked, products)
+    booked = _recorded(spark, store, booking, "booked", lambda: carts.book_checkouts(cart_events, products))
+    failed = _recorded(spark, store, booking, "failed", lambda: carts.failed_checkouts(cart_events, booked))
+    lines = _recorded(spark, store, booking, "lines", lambda: carts.order_lines_from_checkouts(booked, products))
     ingest_order_lines(spark, lines, store.order_lines)
-    move_stock(spark, store, booked, -1)
+    move_stock(spark, store, booking, booked, -1)
     customers = read_latest(spark, store.customers)
-    if customers is not None:
+    if customers is not None and not holds_change(spark, store.customers, booking):
         per = crm.sales_by_customer(lines)
         touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
-        upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id")
-    failed = carts.checkout_receipts(cart_events, products).where(F.col("status") == "failed")
+        upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
     return {"booked": booked, "failed": failed}
 
 
-def commit_sales(spark: SparkSession, store: Store, requests: DataFrame) -> dict[str, DataFrame]:
-    """Book purchase requests: lines and lower stock."""
+def commit_sales(spark: SparkSession, store: Store, booking: str, requests: DataFrame) -> dict[str, DataFrame]:
+    """Book purchase requests: lines, lower stock, and the requests that got nothing."""
     products = _raw_products(spark, store)
-    booked = materialize(spark, carts.book_sales(requests, products), store, "sales")
+    booked = _recorded(spark, store, booking, "booked", lambda: carts.book_sales(requests, products))
+    refused = _recorded(
+        spark, store, booking, "refused", lambda: requests.join(booked.select("request_id"), "request_id", "left_anti")
+    )
+    lines = _recorded(spark, store, booking, "lines", lambda: _sales_lines(booked, products))
+    ingest_order_lines(spark, lines, store.order_lines)
+    move_stock(spark, store, booking, booked, -1)
+    return {"booked": booked, "refused": refused}
+
+
+def _sales_lines(booked: DataFrame, products: DataFrame) -> DataFrame:
+    """Booked requests as lines of the order-line table."""
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category",
                             F.col("cost_price").cast(MONEY_TYPE).alias("unit_cost"))
-    lines = booked.join(names, "product_id", "left").select(
+    return booked.join(names, "product_id", "left").select(
         F.col("request_id").alias("order_id"), "product_id", "product_name", "category", "quantity", "unit_price",
         "unit_cost", "total", "profit", F.lit(False).alias("is_return"), F.lit(False).alias("manual"), "ts",
         "customer_id", F.lit(None).cast("timestamp").alias("delivery_date"),
         F.col("request_id").alias("confirmation_no"), F.lit(None).cast("string").alias("payment_method"),
     )
-    ingest_order_lines(spark, lines, store.order_lines)
-    move_stock(spark, store, booked, -1)
-    refused = requests.join(booked.select("request_id"), "request_id", "left_anti")
-    return {"booked": booked, "refused": refused}
 
 
-def commit_returns(spark: SparkSession, store: Store, return_requests: DataFrame, order_lines: DataFrame) -> dict[str, DataFrame]:
-    """Book returns: reversal lines and restored stock; customer totals stay."""
-    booked = materialize(spark, orders.book_returns(return_requests, order_lines), store, "returns")
+def commit_returns(
+    spark: SparkSession, store: Store, booking: str, return_requests: DataFrame, order_lines: DataFrame
+) -> dict[str, DataFrame]:
+    """Book returns: reversal lines, restored stock, and the rejected requests; customer totals stay."""
+    booked = _recorded(spark, store, booking, "booked", lambda: orders.book_returns(return_requests, order_lines))
+    rejected = _recorded(spark, store, booking, "rejected", lambda: orders.rejected_returns(return_requests, order_lines))
     ingest_order_lines(spark, booked.drop("sale_order_id"), store.order_lines)
-    move_stock(spark, store, booked, +1)
-    return {"booked": booked, "rejected": orders.rejected_returns(return_requests, order_lines)}
+    move_stock(spark, store, booking, booked, +1)
+    return {"booked": booked, "rejected": rejected}

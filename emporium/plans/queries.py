@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import activity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, sales
+from emporium.operators import activity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, retention, sales
 from emporium.operators import customers as crm
 from emporium.operators import traffic
 from emporium.session import fresh_folder
@@ -122,6 +122,14 @@ def top_rated_products(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.top_rated_products(_t(spark, folder, "products"))
 
 
+def browse_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.browse_totals(_t(spark, folder, "products"))
+
+
+def top_rated_in_category(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.top_rated_in_category(_t(spark, folder, "products"))
+
+
 def restock_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.restock_candidates(_t(spark, folder, "products"))
 
@@ -206,6 +214,10 @@ def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
     return crm.inactive_customers(_t(spark, folder, "customers"), _t(spark, folder, "order_lines"))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.customer_retention(_t(spark, folder, "customers"), _t(spark, folder, "order_lines"))
+
+
 # ---------------------------------------------------------------- traffic
 
 
@@ -245,11 +257,11 @@ def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Booked return lines; also appended as order lines with stock restored."""
+    """Booked return lines; also appended as order lines with stock restored. Rejected requests are stored beside them."""
     from emporium.plans.booking import commit_returns
 
     store = _fresh_store(spark, folder, with_customers=False)
-    return commit_returns(spark, store, _t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))["booked"]
+    return commit_returns(spark, store, "returns", _t(spark, folder, "return_requests"), _t(spark, folder, "order_lines"))["booked"]
 
 
 def cart_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,10 +299,11 @@ def _fresh_store(spark: SparkSession, folder: str, with_customers: bool = True):
 
 def book_checkouts(spark: SparkSession, folder: str) -> DataFrame:
     """Booked checkout lines; also appended to the store's order lines, with stock
-    lowered and customer totals updated (see :mod:`emporium.plans.booking`)."""
+    lowered and customer totals updated. Carts that got nothing are stored beside them
+    (see :mod:`emporium.plans.booking`)."""
     from emporium.plans.booking import commit_checkouts
 
-    return commit_checkouts(spark, _fresh_store(spark, folder), _t(spark, folder, "cart_events"))["booked"]
+    return commit_checkouts(spark, _fresh_store(spark, folder), "checkouts", _t(spark, folder, "cart_events"))["booked"]
 
 
 def checkout_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +315,7 @@ def book_sales(spark: SparkSession, folder: str) -> DataFrame:
     from emporium.plans.booking import commit_sales
 
     requests = carts.sale_requests(_t(spark, folder, "order_lines"))
-    return commit_sales(spark, _fresh_store(spark, folder, with_customers=False), requests)["booked"]
+    return commit_sales(spark, _fresh_store(spark, folder, with_customers=False), "sales", requests)["booked"]
 
 
 # ---------------------------------------------------------------- pricing
@@ -338,6 +351,10 @@ def flash_sale_checks(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.flash_sale_checks(_t(spark, folder, "order_lines"), flash_sale_status(spark, folder))
 
 
+def flash_sale_board(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.flash_sale_board(_t(spark, folder, "products"), _t(spark, folder, "flash_starts"))
+
+
 # ---------------------------------------------------------------- feed and checks
 
 

@@ -84,14 +84,15 @@ def rebalanced(df: DataFrame, column: str) -> DataFrame:
 # ---------------------------------------------------------------- versioned snapshots
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def _versions(spark: SparkSession, target: str, complete: bool = True) -> list[int]:
+    """Version numbers in order, by default without those whose write was stopped."""
     if not _exists(spark, target):
         return []
     fs, p = _fs(spark, target)
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("version=") and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -104,21 +105,34 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame | None:
     return spark.read.parquet(f"{target}/version={versions[-1]}")
 
 
-def write_version(spark: SparkSession, df: DataFrame, target: str) -> str:
-    """Write ``df`` as the next version of a snapshot table."""
-    versions = _versions(spark, target)
+def write_version(spark: SparkSession, df: DataFrame, target: str, change: str | None = None) -> str:
+    """Write ``df`` as the next version of a snapshot table.
+
+    ``change`` names what the version adds to the one before. The name is
+    stored in the schema of the files, so it appears exactly when the version
+    does, and :func:`holds_change` finds it again.
+    """
+    versions = _versions(spark, target, complete=False)
     path = f"{target}/version={(versions[-1] + 1) if versions else 0}"
+    if change is not None:
+        df = df.withMetadata(df.columns[0], {"change": change})
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, key: str) -> str:
+def holds_change(spark: SparkSession, target: str, change: str) -> bool:
+    """Whether a version of the snapshot table was written for ``change``."""
+    schemas = (spark.read.parquet(f"{target}/version={v}").schema for v in reversed(_versions(spark, target)))
+    return any(field.metadata.get("change") == change for schema in schemas for field in schema)
+
+
+def upsert_by_key(spark: SparkSession, rows: DataFrame, target: str, key: str, change: str | None = None) -> str:
     """New version = stored rows whose ``key`` is not in ``rows``, plus ``rows``."""
     current = read_latest(spark, target)
     if current is None:
-        return write_version(spark, rows, target)
+        return write_version(spark, rows, target, change)
     kept = current.select(*rows.columns).join(rows.select(key), key, "left_anti")
-    return write_version(spark, kept.unionByName(rows), target)
+    return write_version(spark, kept.unionByName(rows), target, change)
 
 
 def _first_load(spark: SparkSession, rows: DataFrame, target: str, key: str, table: str) -> DataFrame:
@@ -184,14 +198,16 @@ def new_order_lines(delivered: DataFrame, stored: DataFrame | None) -> DataFrame
     """Lines of a delivery not yet stored, one per ``order_id``, with ``__conflict``.
 
     Copies of a line are identical, so a stored copy sits in the partition
-    of the same ``order_date``: only the delivery's dates are read from the
-    table (a semi join on the partition column lets Spark prune the others),
-    and only their ``order_id`` column.
+    of the same ``order_date``. The delivery's dates are read first (one
+    value per calendar day), and only their partitions of the table are
+    scanned, and only for ``order_id``. An id that comes again with another
+    date is no copy and is stored again.
     """
-    rows = collapse_copies(prepare_order_lines(delivered))
+    lines = prepare_order_lines(delivered)
+    rows = collapse_copies(lines)
     if stored is not None:
-        days = rows.select("order_date").distinct()
-        existing = stored.join(days, "order_date", "left_semi").select("order_date", "order_id")
+        days = [r.order_date for r in lines.select("order_date").distinct().collect()]
+        existing = stored.where(F.col("order_date").isin(days)).select("order_date", "order_id")
         rows = rows.join(existing, ["order_date", "order_id"], "left_anti")
     return rows
 

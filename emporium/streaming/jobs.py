@@ -65,7 +65,11 @@ def stream_ingest_order_lines(
     spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
     source_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Append streamed order lines to the stored table, each order id once."""
+    """Append streamed order lines to the stored table, each order id once.
+
+    Two different rows with one id in a micro-batch stop the stream before any
+    of the batch's rows are stored.
+    """
     root = _root(spark, root, "stream_ingest_order_lines")
     table = f"{root}/order_lines"
     stored_schema = prepare_order_lines(_empty(spark, RAW["order_lines"])).schema
@@ -73,7 +77,10 @@ def stream_ingest_order_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The schema is given, as a stopped first write leaves a folder without any file.
         stored = spark.read.schema(stored_schema).parquet(table) if _exists(spark, table) else None
-        fresh = new_order_lines(batch, stored).drop("__conflict")
+        refuse = F.raise_error(F.concat(F.lit("order_lines: two different rows share order_id "), F.col("order_id")))
+        fresh = new_order_lines(batch, stored)
+        fresh = fresh.withColumn("order_id", F.when(F.col("__conflict"), refuse.cast("string")).otherwise(F.col("order_id")))
+        fresh = fresh.drop("__conflict")
         rebalanced(fresh, "order_date").write.mode("append").partitionBy("order_date").parquet(table)
 
     drain(start(read_stream(spark, folder, "order_lines", source_options), f"{root}/checkpoint", handle, available_now))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from emporium.sources.loaders import (
     ingest_order_lines,
     load_catalog,
     load_customers,
+    new_order_lines,
     restate_daily_close,
     write_daily_close,
 )
@@ -30,6 +32,15 @@ def test_ingest_skips_stored_ids_and_fills_defaults(spark, scratch):
     assert ingest_order_lines(spark, again, table).count() == 3  # a replay adds nothing
 
 
+def test_ingest_reads_only_the_delivered_dates(spark, scratch):
+    table = os.path.join(scratch, "order_lines")
+    stored = ingest_order_lines(spark, frame(spark, "order_lines", [line("a"), line("b", ts=at(days=3))]), table)
+    fresh = new_order_lines(frame(spark, "order_lines", [line("c", ts=at(days=3))]), stored)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    day = str(at(days=3).date())
+    assert re.search(r"PartitionFilters: \[[^\]]*order_date[^\]]*" + day, plan), plan
+
+
 def test_ingest_fails_on_conflicting_copies(spark, scratch):
     table = os.path.join(scratch, "order_lines")
     bad = frame(spark, "order_lines", [line("a", quantity=1), line("a", quantity=2)])

@@ -176,3 +176,10 @@ def test_ingest_stream_resumes_after_a_stopped_first_write(spark, scratch):
     root = os.path.join(scratch, "ingest")
     os.makedirs(os.path.join(root, "order_lines", "_temporary"))
     assert L.stream_ingest_order_lines(spark, scratch, root=root).count() == 1
+
+
+def test_ingest_stream_stops_at_conflicting_copies(spark, scratch):
+    # Two different rows with one id, made up for the test.
+    frame(spark, "order_lines", [line("O1", quantity=1), line("O1", quantity=2)]).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    with pytest.raises(Exception, match="two different rows"):
+        L.stream_ingest_order_lines(spark, scratch, root=os.path.join(scratch, "ingest"))
