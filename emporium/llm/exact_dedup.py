@@ -152,10 +152,13 @@ def screened(batch: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 
 
 def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``digest``, ``old_id``, ``new_id``) whose two texts are equal but for the case of A-Z."""
+    """The rows of ``pairs`` (``digest``, ``old_id``, ``new_id``) whose two texts are equal but for the case of A-Z.
+
+    ``pairs`` grow with the documents, so they are never broadcast.
+    """
     text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("digest", text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.hint("merge"), "doc_id").select("digest", text.alias("text"))
     return texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")
 
 
