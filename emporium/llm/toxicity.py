@@ -1,11 +1,11 @@
 """Toxicity of texts by the votes of the most similar labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over words and word
-beginnings that are more common in toxic examples. An inverted index keeps, for
-each term, its weights in the examples and their largest value per block of
-examples; blocks that cannot reach the best neighbours found are skipped, so
-the neighbours are exact. Neighbours vote by their similarity, and the votes are
-calibrated on the examples themselves, each judged by the others.
+Texts are compared by the cosine of TF-IDF vectors over all words and word
+beginnings of the examples; terms that toxic examples clearly prefer weigh
+more. An inverted index keeps each term's weights in the examples, and every
+text is compared with every example that shares a term with it. Neighbours vote
+by their similarity, and the votes are calibrated on the examples themselves,
+each judged by the others.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import rows_where, sample_of
+from emporium.llm.batches import ranges, rows_where, sample_of
 from emporium.llm.shingles import mix, text_slices, word_hashes
 
 #: Labelled documents of each kind that serve as examples.
 EXAMPLES = 2000
 NEIGHBOURS = 15
-BLOCK = 256
+#: Terms in more than this share of the examples are held as full rows, others as lists.
+COMMON = 0.07
+#: List entries added up at once.
+ENTRIES = 1 << 18
 #: Bytes of a word that count, so that inflected forms meet; ``None`` for whole words.
 BEGINNINGS = (None, 4, 5, 6)
 
@@ -42,29 +45,67 @@ class Vocabulary:
     terms: np.ndarray  # ascending hashes
 
     def __post_init__(self):
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.terms >> np.uint64(44)] = True
+        self.maybe = np.zeros(1 << 23, bool)
+        self.maybe[self.terms >> np.uint64(41)] = True
 
-    def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(row, term number, count)`` of every term that occurs in ``texts``, rows ascending."""
-        n, keys = len(self.terms), []
+    def found(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(row, term number, count)`` of every term that occurs in a slice of texts, rows ascending."""
+        n, keys = len(self.terms), [np.zeros(0, np.int64)]
         if n:
             with np.errstate(over="ignore"):
-                for row, data, offsets in text_slices(texts):
-                    for hashes, first in _terms(data, offsets):
-                        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-                        term = np.minimum(np.searchsorted(self.terms, hashes[at]), n - 1)
-                        own = self.terms[term] == hashes[at]
-                        keys.append((row + np.searchsorted(first, at[own], "right") - 1) * n + term[own])
-        keys, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
+                for hashes, first in _terms(data, offsets):
+                    at = np.flatnonzero(self.maybe[hashes >> np.uint64(41)])
+                    term = np.minimum(np.searchsorted(self.terms, hashes[at]), n - 1)
+                    own = self.terms[term] == hashes[at]
+                    keys.append((np.searchsorted(first, at[own], "right") - 1) * n + term[own])
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         return keys // max(n, 1), keys % max(n, 1), counts
 
 
+class ExampleIndex:
+    """The weights of each term in the examples, given as ``(example, term, weight)``."""
+
+    def __init__(self, terms: int, examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray):
+        self.examples = examples
+        self.length = np.bincount(term, minlength=terms)
+        common = self.length > COMMON * examples
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), examples), np.float32)
+        full = common[term]
+        self.rows[self.place[term[full]], example[full]] = weight[full]
+        listed = np.flatnonzero(~full)
+        listed = listed[np.argsort(term[listed], kind="stable")]
+        self.example, self.weight = example[listed].astype(np.int32), weight[listed].astype(np.float32)
+        self.length[common] = 0
+        self.start = np.cumsum(self.length) - self.length
+
+    def cosines(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """A row for each of ``n`` unit vectors, rows ascending, and a column per example."""
+        place = self.place[term]
+        full = place >= 0
+        vectors = np.zeros((n, len(self.rows)), np.float32)
+        vectors[row[full], place[full]] = weight[full]
+        found = vectors @ self.rows
+        row, term, weight = row[~full], term[~full], weight[~full]
+        lengths = self.length[term]
+        ends = np.cumsum(lengths)
+        a = 0
+        while a < len(row):
+            b = max(a + 1, int(np.searchsorted(ends, ends[a] - lengths[a] + ENTRIES, "right")))
+            at = ranges(self.start[term[a:b]], lengths[a:b])
+            first, last = int(row[a]), int(row[b - 1]) + 1
+            cells = self.example[at] + np.repeat((row[a:b] - first) * self.examples, lengths[a:b])
+            sums = np.bincount(cells, self.weight[at] * np.repeat(weight[a:b], lengths[a:b]), (last - first) * self.examples)
+            found[first:last] += sums.reshape(last - first, self.examples)
+            a = b
+        return np.round(found, 5)  # equal examples stay equal, however the sums were cut
+
+
 @dataclass
 class ToxicityModel:
     vocabulary: Vocabulary
-    idf: np.ndarray
-    weights: np.ndarray  # a row per term, a column per example
+    importance: np.ndarray  # per term
+    index: ExampleIndex | None
     toxic: np.ndarray  # per example
     share: np.ndarray  # labelled documents that each example stands for
     doc_ids: np.ndarray
@@ -72,94 +113,64 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def __post_init__(self):
-        blocks = -(-self.weights.shape[1] // BLOCK)
-        padded = np.pad(self.weights, ((0, 0), (0, blocks * BLOCK - self.weights.shape[1])))
-        self.index = padded.reshape(len(self.weights), blocks, BLOCK).astype(np.float32)
-        self.largest = self.index.max(2) if blocks else np.zeros((len(self.weights), 0), np.float32)
-        self.weights = self.weights[:, :0]  # the index holds them now
-
-    def neighbours(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The examples most similar to a unit vector, and their cosines; of equal ones the first."""
-        reach = weights @ self.largest[terms]
-        if not len(reach) or reach.max() <= 0:
-            return np.zeros(0, np.int64), np.zeros(0)
-        first = int(reach.argmax())
-        cosines = self._cosines(terms, weights, np.array([first]), without)
-        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) >= NEIGHBOURS else 0.0
-        others = np.flatnonzero(reach >= max(least, 1e-9))
-        blocks = np.union1d(others, first)
-        if len(blocks) > 1:
-            cosines = self._cosines(terms, weights, blocks, without)
-            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) >= NEIGHBOURS else 0.0
-        near = np.flatnonzero(cosines >= max(least, 1e-9))
-        near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
-        return blocks[near // BLOCK] * BLOCK + near % BLOCK, cosines[near]
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, without: int) -> np.ndarray:
-        found = (weights @ self.index[terms[:, None], blocks].reshape(len(terms), -1)).astype(np.float64)
-        if without >= 0 and without // BLOCK in blocks:
-            found[np.searchsorted(blocks, without // BLOCK) * BLOCK + without % BLOCK] = 0
-        return found
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        best, cosines = self.neighbours(terms, weights, without)
-        if not len(best):
-            return self.base, best
-        votes = cosines * self.share[best]
-        return float(votes @ self.toxic[best] / votes.sum()), best
+    def vectors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(row, term, weight)`` of a slice of texts, each row of length 1."""
+        row, term, count = self.vocabulary.found(data, offsets)
+        weight = (1 + np.log(count)) * self.importance[term]
+        return row, term, (weight / np.sqrt(np.bincount(row, weight * weight))[row]).astype(np.float32)
+
+    def votes(self, texts: pa.Array, themselves: bool = False) -> Iterator[tuple[int, float, np.ndarray]]:
+        """``(row, vote, nearest examples)`` of the texts that share a term with any example; of equally near ones the first.
+
+        With ``themselves``, the texts are the examples, and none votes on itself.
+        """
+        for start, data, offsets in text_slices(texts):
+            cosines = self.index.cosines(len(offsets) - 1, *self.vectors(data, offsets))
+            for row, near in enumerate(cosines, start):
+                if themselves:
+                    near[row] = 0
+                least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) >= NEIGHBOURS else 0.0
+                best = np.flatnonzero(near >= max(least, 1e-5))
+                best = best[np.argsort(-near[best], kind="stable")][:NEIGHBOURS]
+                if len(best):
+                    votes = near[best] * self.share[best]
+                    yield row, float(votes @ self.toxic[best] / votes.sum()), best
 
     def calibrated(self, vote: float) -> float:
         p = min(max(vote, 0.001), 0.999)
         return float(1 / (1 + np.exp(-(self.slope * np.log(p / (1 - p)) + self.shift))))
 
-    def vectors(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``(row, terms, unit weights)`` of the texts that have any term."""
-        row, term, count = self.vocabulary.found(texts)
-        weight = (1 + np.log(count)) * self.idf[term]
-        cuts = np.flatnonzero(np.diff(row)) + 1
-        for at, t, w in zip(row[np.append(0, cuts)] if len(row) else (), np.split(term, cuts), np.split(weight, cuts)):
-            yield int(at), t, (w / np.linalg.norm(w)).astype(np.float32)
-
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Each text's chance of being toxic and the ``doc_id`` of the examples that say so."""
         scores, evidence = np.full(len(texts), self.base), [[] for _ in range(len(texts))]
-        for row, terms, weights in self.vectors(texts):
-            vote, best = self.vote(terms, weights)
-            scores[row] = self.calibrated(vote) if len(best) else self.base
-            evidence[row] = self.doc_ids[best].tolist()
+        if self.index is not None:
+            for row, vote, best in self.votes(texts):
+                scores[row] = self.calibrated(vote)
+                evidence[row] = self.doc_ids[best].tolist()
         return scores, evidence
 
 
-def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _example_terms(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct terms of each example."""
     with np.errstate(over="ignore"):
-        for batch in batches:
-            found = []
-            for _, data, offsets in text_slices(batch.column("text")):
-                kinds = list(_terms(data, offsets))
-                found += [np.unique(np.concatenate([h[f[i] : f[i + 1]] for h, f in kinds])).view(np.int64) for i in range(len(offsets) - 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.int64()))], ["toxic", "terms"])
+        for _, data, offsets in text_slices(texts):
+            kinds = list(_terms(data, offsets))
+            for i in range(len(offsets) - 1):
+                yield np.unique(np.concatenate([h[f[i] : f[i + 1]] for h, f in kinds]))
 
 
-def telling_terms(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, least: float = 6.0) -> np.ndarray:
-    """Terms found in so many more toxic than clean examples that chance is ruled out (a normal score of ``least``)."""
-    terms, a = np.unique(toxic, return_counts=True)
-    others, n = np.unique(clean, return_counts=True)
-    b = np.zeros(len(terms))
-    if len(others):
-        at = np.minimum(np.searchsorted(others, terms), len(others) - 1)
-        b = np.where(others[at] == terms, n[at], 0)
-    pooled = (a + b) / (n_toxic + n_clean)
-    score = (a / n_toxic - b / max(1, n_clean)) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / max(1, n_clean)) + 1e-12)
-    return terms[score >= least]
+def preference(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How surely toxic examples prefer each term, as a normal score of its numbers of toxic and clean examples; 1 at least."""
+    pooled = (toxic + clean) / (n_toxic + n_clean)
+    spread = np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / max(1, n_clean)) + 1e-12)
+    return np.maximum((toxic / n_toxic - clean / max(1, n_clean)) / spread, 1.0) if n_clean else np.ones(len(toxic))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Learn from the rows of ``labels`` (``doc_id``, ``toxic``) with a label of 0 or 1 and a document.
 
     Up to ``examples`` documents of each label are examples; document
-    frequencies of their telling terms are counted over all ``docs``.
+    frequencies of their terms are counted over all ``docs``.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -168,41 +179,43 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     chosen = sample_of(labelled.where("toxic = 1"), examples).union(sample_of(labelled.where("toxic = 0"), examples))
     rows = texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")  # 2 * `examples` rows at most
     label = rows.column("toxic").to_numpy()
-    nothing = ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), np.zeros(0), np.zeros((0, 0)), np.zeros(0), np.zeros(0), np.zeros(0, np.int64), sizes.get(1, 0) / max(1, sum(sizes.values())))
-    if not label.sum():
-        return nothing
-    own = {0: [np.zeros(0, np.int64)], 1: [np.zeros(0, np.int64)]}
-    for batch in _example_terms(iter(rows.select(["toxic", "text"]).to_batches())):
-        for kind, terms in zip(batch.column("toxic").to_pylist(), batch.column("terms")):
-            own[kind].append(terms.values.to_numpy())
+    own = list(_example_terms(rows.column("text"))) if label.sum() else []
+    some = np.array([len(t) > 0 for t in own], bool)
+    if not some.any():
+        return ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), np.zeros(0), None, np.zeros(0), np.zeros(0), np.zeros(0, np.int64), sizes.get(1, 0) / max(1, sum(sizes.values())))
     n_toxic = int(label.sum())
-    vocabulary = Vocabulary(np.sort(telling_terms(np.concatenate(own[1]), np.concatenate(own[0]), n_toxic, len(label) - n_toxic).view(np.uint64)))
-    if not len(vocabulary.terms):
-        return nothing
+    terms, number = np.unique(np.concatenate(own), return_inverse=True)
+    toxic = np.bincount(number, np.repeat(label, [len(t) for t in own]), len(terms))
+    weight = preference(toxic, np.bincount(number, minlength=len(terms)) - toxic, n_toxic, len(label) - n_toxic)
+    vocabulary = Vocabulary(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(vocabulary.terms) + 1, np.int64)
         for batch in batches:
-            seen[:-1] += np.bincount(vocabulary.found(batch.column("text"))[1], minlength=len(seen) - 1)
+            for _, data, offsets in text_slices(batch.column("text")):
+                seen[:-1] += np.bincount(vocabulary.found(data, offsets)[1], minlength=len(seen) - 1)
             seen[-1] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["term", "n"])
+        met = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met])], ["term", "n"])
 
-    counts = np.zeros(len(vocabulary.terms) + 1)
-    for r in texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():  # a row per term
-        counts[r.term] = r.n
-    idf = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+    counts = np.zeros(len(terms) + 1)
+    found = texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term
+    counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
+    weight *= np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
     share = np.where(label == 1, sizes[1] / n_toxic, sizes.get(0, 0) / max(1, len(label) - n_toxic))
-    model = ToxicityModel(vocabulary, idf, np.zeros((len(idf), 0)), np.zeros(0), np.zeros(0), np.zeros(0, np.int64), 0.0)
-    vectors = list(model.vectors(rows.column("text").combine_chunks()))
-    some = np.array([r for r, _, _ in vectors], np.int64)
-    weights = np.zeros((len(idf), len(some)))
-    for i, (_, terms, w) in enumerate(vectors):
-        weights[terms, i] = w
-    none = np.setdiff1d(np.arange(len(label)), some)
-    base = float((label * share)[none].sum() / share[none].sum()) if len(none) else float((label * share).sum() / share.sum())
-    model = ToxicityModel(vocabulary, idf, weights, label[some].astype(float), share[some], rows.column("doc_id").to_numpy()[some], base)
-    votes = np.array([model.vote(terms, w, i)[0] for i, (_, terms, w) in enumerate(vectors)])
+    none = ~some if not some.all() else some
+    base = float((label * share)[none].sum() / share[none].sum())
+    rows, label, share = rows.filter(pa.array(some)), label[some].astype(float), share[some]
+    model = ToxicityModel(vocabulary, weight, None, label, share, rows.column("doc_id").to_numpy(), base)
+    vectors = []
+    for start, data, offsets in text_slices(rows.column("text")):
+        row, term, w = model.vectors(data, offsets)
+        vectors.append((row + start, term, w))
+    model.index = ExampleIndex(len(terms), len(label), *map(np.concatenate, zip(*vectors)))
+    votes = np.full(len(label), base)
+    for row, vote, _ in model.votes(rows.column("text"), themselves=True):
+        votes[row] = vote
     model.slope, model.shift = _calibration(votes, model.toxic, model.share)
     return model
 
@@ -223,8 +236,9 @@ def _calibration(votes: np.ndarray, toxic: np.ndarray, share: np.ndarray, rounds
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row, from the text alone.
 
-    Null, empty and other texts without telling terms get the share of toxic
-    documents among such texts and no evidence.
+    Null, empty and other texts that share no term with the examples get the
+    share of toxic documents among examples without words, or among all if
+    there are none, and no evidence.
     """
     ship_package(docs.sparkSession)
 

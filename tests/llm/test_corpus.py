@@ -173,6 +173,18 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     assert np.mean([s >= 0.3 for s in toxic]) > 0.5 and np.mean([s >= 0.3 for s in clean]) < 0.05
 
 
+def test_rarely_used_toxic_wording_has_neighbours(spark):
+    # Made-up words stand for insults; each occurs in two examples only.
+    draw = random.Random(5)
+    plain = [" ".join(draw.choices([f"w{i}" for i in range(300)], k=12)) for _ in range(90)]
+    rows = [(i, f"{t} slur{i // 2} curse{i // 2}" if i < 40 else t) for i, t in enumerate(plain)] + [(90, "slur3 curse3 w1"), (91, "w2 w3 w4"), (92, "unseen")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity_model(docs, spark.createDataFrame([(i, int(i < 40)) for i in range(90)], "doc_id long, toxic int"))
+    found = {r.doc_id: r for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert set(found[90].evidence[:2]) == {6, 7} and found[90].score > found[91].score
+    assert found[91].evidence and not found[92].evidence
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, data_dir):
     folder = os.path.join(data_dir, "odd")
     for name, stage in corpus_pipeline.STAGES:
