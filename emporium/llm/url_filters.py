@@ -39,6 +39,31 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), rest)
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """The whole address that a link on ``page`` leads to; null if it leads to no host, as ``mailto:`` does."""
+    origin = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.regexp_replace(path_of(page), r"^$", "/")
+    query = F.regexp_extract(page, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    own_path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    joined = F.when(own_path.startswith("/"), own_path).otherwise(F.concat(F.regexp_replace(path, r"[^/]*$", ""), own_path))
+    parts = F.split(joined, "/")
+    kept = F.aggregate(
+        F.slice(parts, 2, F.size(parts)),
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    # A path that ends in a dot part names a folder.
+    whole = F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(joined.rlike(r"/\.\.?$") & (F.size(kept) > 0), "/").otherwise(""))
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    relative = F.when(own_path != "", F.concat(origin, whole, rest)).when(rest.startswith("?"), F.concat(origin, path, rest)).otherwise(F.concat(origin, path, query, rest))
+    address = (
+        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(origin != "", relative)
+    )
+    return F.when(address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]"), address)
+
+
 def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest of ``rules`` (verdict, host, path) that fits, as ``struct(rule, verdict)``; null if none does.
 
@@ -55,9 +80,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of plain addresses that lead to one page, from canonical links and redirects in ``html``."""
     targets = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REDIRECT)))
     links = pages.where("url is not null and html is not null").select("url", F.explode(F.array_distinct(targets)).alias("target"))
-    origin = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(F.col("target").startswith("/"), F.concat(origin, "target")).otherwise(F.col("target"))
-    return links.where("target != ''").select(plain_address(F.col("url")).alias("a"), plain_address(whole).alias("b")).where("a != b")
+    links = links.where("target != ''").select("url", resolved(F.col("target"), F.col("url")).alias("target")).where("target is not null")
+    return links.select(plain_address(F.col("url")).alias("a"), plain_address(F.col("target")).alias("b")).where("a != b")
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], links: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from urllib.parse import urljoin
 
 import numpy as np
 import pyarrow as pa
@@ -148,6 +149,19 @@ def test_url_rules_and_aliases(spark):
     assert allowed[2] == allowed[5] == "allow" and allowed[1] == "block"  # the allowed shop is an alias of theirs
 
 
+def test_relative_links_stay_on_their_site(spark):
+    targets = ["g", "./g", "g/", "/g", "//g", "?y", "g?y", "#s", "g#s", "", ".", "./", "..", "../", "../g", "../..", "../../../g", "/./g", "/../g", "g.", "..g", "./g/.", "g/./h", "g/../h", "g?y/../x", "http://o.net/x"]
+    base = "http://a/b/c/d;p?q"
+    rows = [(t, base) for t in targets] + [("mailto:x@y", base), ("javascript:void(0)", base), ("http:", base), ("g", "http://a"), ("?y", "http://a"), ("g", "no address")]
+    found = [r[0] for r in spark.createDataFrame(rows, "target string, url string").select(url_filters.resolved(F.col("target"), F.col("url"))).collect()]
+    assert found == [urljoin(base, t) if t else base for t in targets] + [None, None, None, "http://a/g", "http://a/?y", None]
+
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://bad.com/de/x", link.format("index.html")), (2, "http://one.net/a/b", link.format("index.html")), (3, "http://two.net/a/b", link.format("../c")), (4, "http://bad.com/de/index.html", None), (5, "http://bad.com/fr", link.format("de/x"))]
+    judged = url_filters.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "bad.com", "/de/")])
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(80, 16))
