@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import rows_where, sample_of
+from emporium.llm.batches import rows_where
 from emporium.llm.shingles import text_slices
 
 FEATURES = 1 << 16
-#: The classifier is fitted on this many labelled documents; document frequencies are counted over all of them.
-SAMPLE = 3000
+#: The classifier is fitted on about this many labelled documents, dealt to all languages; document frequencies are counted over all of them.
+SAMPLE = 5000
+#: Documents to learn from in each language that has them, however many languages there are.
+LEAST = 20
 UNDETERMINED = "und"
 
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -135,17 +137,33 @@ def follow_the_regularised_leader(texts: list[tuple[np.ndarray, np.ndarray]], la
     return weights(z, n).T, bias
 
 
+def dealt_sample(sizes: dict[str, int], sample: int) -> dict[str, int]:
+    """How many documents of each language to learn from: all of the rare ones, equally many of the others."""
+    drawn, left = {}, sample
+    for i, (name, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        drawn[name] = min(size, max(LEAST, left // (len(sizes) - i)))
+        left -= drawn[name]
+    return drawn
+
+
 def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from the rows of ``doc_id``, ``text``, ``lang`` in which neither text nor language is null."""
+    """Learn from the rows of ``doc_id``, ``text``, ``lang`` in which neither text nor language is null.
+
+    Rare languages are learned too; the temperature is fitted to the languages' true shares.
+    """
     ship_package(docs.sparkSession)
     known = docs.where("text is not null and lang is not null and doc_id is not null").select("doc_id", "text", "lang")
-    total = known.count()
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # a row per language
+    total = sum(sizes.values())
     frequency = np.zeros(FEATURES)
     for r in known.select("text").mapInArrow(_document_frequencies, "feature long, n long").where(F.col("feature") < FEATURES).groupBy("feature").agg(F.sum("n").alias("n")).toLocalIterator():
         frequency[r.feature] = r.n
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    chosen = known.join(sample_of(known.select("doc_id"), sample), "doc_id").select("lang", "text").mapInArrow(_counts, "lang string, features array<int>, shares array<double>")
-    rows = chosen.toArrow().combine_chunks()  # `sample` rows at most
+    part = 1 << 40
+    limits = [(name, n * part // sizes[name]) for name, n in dealt_sample(sizes, sample).items()]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, below long"))
+    chosen = known.join(limits, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) < F.col("below")).select("lang", "text")
+    rows = chosen.mapInArrow(_counts, "lang string, features array<int>, shares array<double>").toArrow().combine_chunks()  # about `sample` rows
     names = rows.column("lang").to_pylist()
     languages = sorted(set(names))
     if not languages:
@@ -155,9 +173,13 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     at = features.offsets.to_numpy()
     features, shares = features.values.to_numpy(), shares.values.to_numpy()
     texts = [(features[a:b], shares[a:b] * idf[features[a:b]] * scale) for a, b in zip(at[:-1], at[1:])]
-    labels = np.array([languages.index(n) for n in names])
+    number = {name: i for i, name in enumerate(languages)}
+    labels = np.array([number[n] for n in names])
     order = np.random.default_rng(0).permutation(len(names))
-    aside, used = order[: len(order) // 5], order[len(order) // 5 :]
+    count = np.bincount(labels)
+    aside = np.concatenate([order[labels[order] == i][: n // 5] for i, n in enumerate(count)])  # a fifth of each language
+    used = order[~np.isin(order, aside)]
+    share = np.array([sizes[name] for name in languages]) / count
     w, bias = follow_the_regularised_leader([texts[i] for i in used], labels[used], len(languages))
     temperature = 1.0
     if len(aside):
@@ -165,7 +187,8 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
         def loss(t: float) -> float:
             x = logits / t
-            return float((np.log(np.exp(x - x.max(1, keepdims=True)).sum(1)) + x.max(1) - x[np.arange(len(x)), labels[aside]]).mean())
+            losses = np.log(np.exp(x - x.max(1, keepdims=True)).sum(1)) + x.max(1) - x[np.arange(len(x)), labels[aside]]
+            return float(np.average(losses, weights=share[labels[aside]]))
 
         temperature = min(np.geomspace(0.05, 20, 121), key=loss)
     return LanguageModel(languages, np.pad(w * idf * scale, ((0, 0), (0, 1))).astype(np.float32), bias, float(temperature))

@@ -187,6 +187,17 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     assert np.mean([s >= 0.3 for s in toxic]) > 0.5 and np.mean([s >= 0.3 for s in clean]) < 0.05
 
 
+def test_rare_languages_are_learned(spark):
+    draw = random.Random(4)
+    # Made-up languages, each with its own letters.
+    letters = {"aa": "abcde", "bb": "fghij", "rare": "vwxyz"}
+    rows = [(i, " ".join("".join(draw.choices(letters[name], k=5)) for _ in range(30)), name) for i, name in enumerate(["aa"] * 3000 + ["bb"] * 1500 + ["rare"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(docs, sample=200)
+    found = language_id.predicted_languages(docs, model).join(docs, "doc_id").collect()
+    assert all(r.lang_pred == r.lang and r.score > 0.5 for r in found)
+
+
 def test_rarely_used_toxic_wording_has_neighbours(spark):
     # Made-up words stand for insults; each occurs in two examples only.
     draw = random.Random(5)
