@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,17 +96,21 @@ class FuseFilter:
         return (a ^ b ^ c) == prints
 
 
+def _digests(texts: pa.Array) -> pa.Array:
+    found = []
+    for _, data, offsets in text_slices(texts):
+        lower = _LOWER[data]
+        found += [hashlib.sha256(lower[a:b]).digest() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    return pa.array(found, pa.binary())
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``digest``, the SHA-256 of the text with A-Z as a-z; a null text counts as empty."""
     ship_package(docs.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for _, data, offsets in text_slices(batch.column("text")):
-                lower = _LOWER[data]
-                found += [hashlib.sha256(lower[a:b]).digest() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _digests(batch.column("text"))], ["doc_id", "digest"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, "doc_id long, digest binary")
 
@@ -154,11 +159,18 @@ def screened(batch: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``digest``, ``old_id``, ``new_id``) whose two texts are equal but for the case of A-Z.
 
-    ``pairs`` grow with the documents, so they are never broadcast.
+    ``pairs`` grow with the documents, so they are never broadcast. Of an id
+    with several texts only the one with the pair's digest counts.
     """
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.equal(_digests(batch.column("text")), batch.column("digest")))
+
     text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.hint("merge"), "doc_id").select("digest", text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.hint("merge"), "doc_id").select("digest", "text")
+    texts = texts.mapInArrow(own, "digest binary, text string").select("digest", text.alias("text"))
     return texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")
 
 

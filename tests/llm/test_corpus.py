@@ -128,6 +128,12 @@ def test_exact_duplicates(docs):
     assert {r[0]: tuple(r[1:]) for r in exact_dedup.exact_duplicates(docs).where("doc_id is not null").collect()} == want
 
 
+def test_copies_are_found_when_an_id_has_two_texts(spark):
+    rows = [(i, f"text {i % 20}") for i in range(40)] + [(i, f"other {i}") for i in range(40)]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.group_size, r.kept) for r in found) == sorted([(i, 2, i >= 20) for i in range(40)] + [(i, 1, True) for i in range(40)])
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 50, 5000])
 def test_fuse_filter_holds_its_keys(n):
     keys = np.random.default_rng(n).integers(0, 1 << 62, 20_000).astype(np.uint64)
