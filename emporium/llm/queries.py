@@ -1,7 +1,7 @@
 """The corpus operators as functions of ``(spark, folder)``.
 
 ``folder`` holds ``documents.parquet``, ``pages.parquet``,
-``embeddings.parquet`` and ``labels.parquet``. Each function applies one
+``embeddings.parquet``, ``benchmark.parquet`` and ``labels.parquet``. Each function applies one
 operator to its whole table.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import bpe, embedding_dedup, exact_dedup, language_id, packing, similarity_join, token_files, token_lengths, toxicity, url_filters
+from emporium.llm import bpe, chunked_bpe, embedding_dedup, exact_dedup, language_id, lexical_search, packing, similarity_join, token_files, token_lengths, toxicity, url_filters
+from emporium.llm.vector_codes import codebooks_digest, coded_vectors, with_group_total
 from emporium.session import fresh_folder
 from emporium.sources.tables import table_path
 
@@ -86,3 +87,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs, _t(spark, folder, "labels").where(~aside))
     scored = toxicity.toxicity_scores(docs, model)
     return scored.select("doc_id", aside.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    path = fresh_folder(spark, "lexical_index")
+    lexical_search.write_index(_t(spark, folder, "documents"), path)
+    return lexical_search.search(spark.read.parquet(path), _t(spark, folder, "benchmark"), top=50)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error, that of all vectors of its label, and the codebooks' digest."""
+    coded, books = coded_vectors(_t(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    path = fresh_folder(spark, "vector_codes")
+    coded.write.parquet(path)
+    totals = with_group_total(spark.read.parquet(path), "label", "error", "label_error")
+    return totals.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def chunked_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids, with recurring passages encoded once, and the text decoded from them, as digests."""
+    encoded = chunked_bpe.encoded_documents(_t(spark, folder, "documents"))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(joined).alias("ids_sha256"), digest("decoded").alias("decoded_sha256"))
