@@ -15,10 +15,14 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emporium.functions.scan import running_sum
+
 _SHIPPED = "spark.emporium.pyfiles.shipped"
 
 
@@ -65,3 +69,72 @@ def fold_by_key(
     """Run ``step`` over each partition's rows, sorted by ``key`` then ``order``."""
     ship_package(df.sparkSession)
     return df.repartition(key).sortWithinPartitions(key, *order).mapInPandas(step, schema)
+
+
+def fold_in_parts(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    opening: str,
+    out: str,
+    walk: Callable[[pd.DataFrame, int], np.ndarray],
+    part_rows: int,
+    bucket: Column,
+) -> DataFrame:
+    """``key``, ``order`` and ``out``: the whole number that ``walk`` reaches after each row.
+
+    ``walk`` takes consecutive rows of one key and the number before them;
+    ``opening`` is the one before a key's first row. A key of more than
+    ``part_rows`` rows is cut into parts that are walked side by side, each from
+    a guessed number. A part whose guess proves wrong, because the part before
+    ends otherwise, is walked again until none is left. Steps that round or hold
+    a least value soon forget where they began, so few rounds are needed; at
+    worst there is one for every part of the longest key.
+
+    ``order`` must be unique within a key, and ``bucket`` non-decreasing along it.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    from emporium.session import fresh_folder
+
+    folder = fresh_folder(spark, "fold")
+    placed = running_sum(df.withColumn("__one", F.lit(1)), [key], [F.col(c) for c in order], "__one", bucket, "__place")
+    placed = placed.withColumn("__part", F.floor((F.col("__place") - 1) / part_rows).cast("int")).drop("__one")
+    placed.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    schema = StructType([rows.schema[c] for c in (key, *order, "__part", "__place")]).add(out, "long")
+
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, value = None, 0
+        for batch in batches:
+            found = []
+            for at, part in batch.groupby([key, "__part"], sort=False):
+                if at != last:
+                    last, value = at, int(part[opening].iloc[0])
+                reached = walk(part, value)
+                value = int(reached[-1])
+                found.append(reached)
+            if found:
+                yield batch[[key, *order, "__part", "__place"]].assign(**{out: np.concatenate(found)})
+
+    todo, done, turn = rows, None, 0
+    begun = rows.groupBy(key, "__part").agg(F.first(opening).alias("__begun"))
+    while True:
+        walked = todo.repartition(key, "__part").sortWithinPartitions(key, "__part", "__place").mapInPandas(step, schema)
+        walked.write.parquet(f"{folder}/walked-{turn}")
+        walked = spark.read.parquet(f"{folder}/walked-{turn}")
+        done = walked if done is None else done.join(walked.select(key, "__part").distinct(), [key, "__part"], "left_anti").unionByName(walked)
+        ends = done.groupBy(key, "__part").agg(F.max_by(out, "__place").alias("__end"))
+        wrong = (
+            ends.select(key, (F.col("__part") + 1).alias("__part"), F.col("__end").alias("__right"))
+            .join(begun, [key, "__part"])
+            .where(F.col("__right") != F.col("__begun"))
+        )
+        wrong.write.parquet(f"{folder}/wrong-{turn}")
+        wrong = spark.read.parquet(f"{folder}/wrong-{turn}")
+        if wrong.isEmpty():
+            return done.select(key, *order, out)
+        right = wrong.select(key, "__part", "__right")
+        begun = begun.join(right, [key, "__part"], "left").select(key, "__part", F.coalesce("__right", "__begun").alias("__begun"))
+        todo = rows.join(right, [key, "__part"]).withColumn(opening, F.col("__right")).drop("__right")
+        turn += 1

@@ -56,6 +56,20 @@ def running_sum(
     )
 
 
+def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out`` = the largest ``value`` of all rows before, per ``keys`` in ``order``; null on a key's first row.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key.
+    """
+    data = df.withColumn("__bucket", bucket)
+    local = Window.partitionBy(*_cols(keys), F.col("__bucket")).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_cols(keys)).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    most = data.groupBy(*keys, "__bucket").agg(F.max(value).alias("__most"))
+    most = most.select(*keys, "__bucket", F.max("__most").over(before).alias("__most"))
+    joined = data.withColumn(out, F.max(value).over(local)).join(most, [*keys, "__bucket"])
+    return joined.withColumn(out, F.greatest(out, "__most")).drop("__bucket", "__most")
+
+
 def clamped_balance(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,3 +114,19 @@ def clamped_balance(
     return joined.withColumn(out, running - F.least(F.lit(0), running_min)).drop(
         b, "__lsum", "__lmin", "__offset", "__prior_min"
     )
+
+
+def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str], bucket: Column) -> DataFrame:
+    """Fill nulls of ``values`` with the last value before them per ``keys`` in ``order``.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key.
+    """
+    data = df.withColumn("__bucket", bucket)
+    local = Window.partitionBy(*_cols(keys), F.col("__bucket")).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    data = data.select(*[c for c in data.columns if c not in values], *[F.last(v, ignorenulls=True).over(local).alias(v) for v in values],
+                       F.row_number().over(local).alias("__place"))
+    ends = data.groupBy(*keys, "__bucket").agg(*[F.max_by(v, "__place").alias(f"__last_{v}") for v in values])
+    before = Window.partitionBy(*_cols(keys)).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*keys, "__bucket", *[F.last(f"__last_{v}", ignorenulls=True).over(before).alias(f"__last_{v}") for v in values])
+    joined = data.join(ends, [*keys, "__bucket"])
+    return joined.select(*[F.coalesce(F.col(v), F.col(f"__last_{v}")).alias(v) if v in values else F.col(v) for v in df.columns])

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium import settings as S
-from emporium.functions.folds import fold_by_key
-from emporium.functions.money import money, money_sum
+from emporium.functions.folds import fold_by_key, fold_in_parts
+from emporium.functions.money import MONEY_TYPE, money, money_sum
+from emporium.functions.scan import last_known, running_max
 from emporium.functions.timecols import MICROS_PER_MINUTE, utc_hour_index
 from emporium.operators.catalog import PRODUCT_COLUMNS
+from emporium.operators.price_history import STEPS_PER_PART, cents, walk_prices
 from emporium.sources.tables import distinct_lines
 
 EDITABLE = ("selling_price", "cost_price", "discount", "quantity", "flash_sale")
@@ -55,43 +56,23 @@ FROM products p LEFT JOIN e USING (id)
 
 # ---------------------------------------------------------------- price nudges
 
-_CENT = Decimal("0.01")
-_UNIT = Decimal("1")
 
+def price_adjust(products: DataFrame, price_nudges: DataFrame, steps_per_part: int = STEPS_PER_PART) -> DataFrame:
+    """Apply fractional nudges in ``nudge_id`` order, rounding and flooring each step.
 
-def _apply_nudges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted nudges; per product ``p = max(round(p * (1 + pct)), floor)``."""
-    markup = Decimal(S.PRICE_FLOOR_MARKUP)
-    current = None
-    price = floor = None
-    count = 0
-    done: list[tuple] = []
-    for pdf in batches:
-        for pid, sp, cp, pct in zip(pdf["id"], pdf["selling_price"], pdf["cost_price"], pdf["pct"]):
-            if pid != current:
-                if current is not None:
-                    done.append((current, price, count))
-                current, price, count = pid, sp, 0
-                floor = (cp * markup).quantize(_CENT, rounding=ROUND_HALF_UP)
-            price = max((price * (1 + pct)).quantize(_UNIT, rounding=ROUND_HALF_UP), floor)
-            count += 1
-        if done:
-            yield pd.DataFrame(done, columns=["id", "selling_price", "nudges"])
-            done = []
-    if current is not None:
-        yield pd.DataFrame([(current, price, count)], columns=["id", "selling_price", "nudges"])
-
-
-def price_adjust(products: DataFrame, price_nudges: DataFrame) -> DataFrame:
-    """Apply fractional nudges in ``nudge_id`` order, rounding and flooring each step."""
-    p = products.select("id", money("selling_price").alias("selling_price"), money("cost_price").alias("cost_price"))
-    n = price_nudges.select(
-        F.col("product_id").alias("id"), "nudge_id", F.col("pct_change").cast("decimal(6,4)").alias("pct")
+    A product with more than ``steps_per_part`` nudges spreads over several tasks.
+    """
+    floor = F.round(money("cost_price") * F.lit(S.PRICE_FLOOR_MARKUP).cast("decimal(3,2)"), 2)
+    start = products.select("id", cents(money("selling_price")).alias("opening"), cents(floor).alias("floor"))
+    nudges = price_nudges.select(
+        F.col("product_id").alias("id"), "nudge_id", F.lit(None).cast("long").alias("fixed"),
+        (F.col("pct_change").cast("decimal(6,4)") * 10_000).cast("long").alias("change"),
     )
-    steps = n.join(p, "id", "inner")
-    return fold_by_key(
-        steps, "id", ["nudge_id"], _apply_nudges, "id string, selling_price decimal(18,2), nudges long"
+    steps = fold_in_parts(
+        nudges.join(start, "id"), "id", ["nudge_id"], "opening", "price", walk_prices, steps_per_part, F.floor(F.col("nudge_id") / 10_000)
     )
+    last = steps.groupBy("id").agg(F.max_by("price", "nudge_id").alias("price"), F.count("*").alias("nudges"))
+    return last.select("id", (F.col("price").cast("decimal(20,0)") / 100).cast(MONEY_TYPE).alias("selling_price"), "nudges")
 
 
 def with_prices(products: DataFrame, adjusted: DataFrame) -> DataFrame:
@@ -124,31 +105,40 @@ SELECT id, CAST(arg_max(price, i) AS DECIMAL(18,2)) AS selling_price, CAST(max(i
 
 
 def _accept_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk sorted starts; accept one unless an accepted sale is still running."""
+    """Walk the sorted starts of each run; accept one unless an accepted sale is still running."""
     current = None
     running_until = None
     for pdf in batches:
         keep = []
-        for pid, start_us, end_us in zip(pdf["product_id"], pdf["start_us"], pdf["end_us"]):
-            if pid != current:
-                current, running_until = pid, None
+        for run, start_us, end_us in zip(pdf["run"], pdf["start_us"], pdf["end_us"]):
+            if run != current:
+                current, running_until = run, None
             if running_until is None or start_us >= running_until:
                 keep.append(True)
                 running_until = end_us if running_until is None else max(running_until, end_us)
             else:
                 keep.append(False)
-        yield pdf[keep]
+        yield pdf.loc[keep, ["product_id", "start_id", "start_us", "end_us"]]
 
 
 def flash_sale_status(flash_starts: DataFrame, tick_minutes: int = S.TICK_MINUTES) -> DataFrame:
-    """The sales actually run: starts during a running sale of the product are ignored."""
+    """The sales actually run: starts during a running sale of the product are ignored.
+
+    A start after the latest end that any earlier start could have does not
+    depend on them. It opens a new run, and runs are walked side by side, so a
+    product that is often on sale spreads over many tasks.
+    """
     starts = flash_starts.where(F.col("duration_ticks").isNotNull()).select(
         "product_id", "start_id",
         F.unix_micros("ts").alias("start_us"),
         (F.unix_micros("ts") + F.col("duration_ticks").cast("long") * (tick_minutes * MICROS_PER_MINUTE)).alias("end_us"),
     )
+    order, hour = [F.col("start_us"), F.col("start_id")], F.floor(F.col("start_us") / 3_600_000_000)
+    ends = running_max(starts, ["product_id"], order, "end_us", hour, "__end")
+    first = F.when(F.col("__end").isNull() | (F.col("start_us") >= F.col("__end")), F.concat_ws(" ", "start_id", "product_id"))
+    runs = last_known(ends.withColumn("run", first).drop("__end"), ["product_id"], order, ["run"], hour)
     accepted = fold_by_key(
-        starts, "product_id", ["start_us", "start_id"], _accept_starts,
+        runs, "run", ["start_us", "start_id"], _accept_starts,
         "product_id string, start_id long, start_us long, end_us long",
     )
     return accepted.select(

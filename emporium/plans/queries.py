@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import activity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, retention, sales
+from emporium.operators import activity, affinity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, retention, sales
 from emporium.operators import customers as crm
+from emporium.operators import price_history as prices
 from emporium.operators import traffic
 from emporium.session import fresh_folder
 from emporium.sources.tables import read_table, read_typed, table_path
@@ -460,3 +461,24 @@ def restock_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.restock_forecast(
         _t(spark, folder, "products"), _t(spark, folder, "order_lines"), _t(spark, folder, "restocks")
     )
+
+
+# ---------------------------------------------------------------- recommendations and price history
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.bought_together(_t(spark, folder, "order_lines"))
+
+
+def _price_steps(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_steps(_t(spark, folder, "products"), _t(spark, folder, "product_edits"), _t(spark, folder, "price_nudges"))
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price version of the catalogue, from its edits and nudges."""
+    return prices.price_history(_t(spark, folder, "products"), _price_steps(spark, folder))
+
+
+def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
+    """What sales gave away against the list price in force when they were made, per product and price version."""
+    return prices.price_realisation(prices.priced_sales(_t(spark, folder, "order_lines"), price_history(spark, folder)))
