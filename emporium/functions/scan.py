@@ -78,10 +78,12 @@ def clamped_balance(
     opening: str,
     bucket: Column,
     out: str = "balance",
+    before_out: str | None = None,
 ) -> DataFrame:
     """Add ``out`` = balance after each row, clamped at zero after every step.
 
     ``opening`` is a per-key column with the balance before the first row.
+    ``before_out`` names a further column for the balance before each row.
     """
     b = "__bucket"
     data = df.withColumn(b, bucket)
@@ -90,6 +92,8 @@ def clamped_balance(
     )
     data = data.withColumn("__lsum", F.sum(delta).over(w_local))
     data = data.withColumn("__lmin", F.min("__lsum").over(w_local))
+    if before_out:
+        data = data.withColumn(before_out, F.min("__lsum").over(w_local.rowsBetween(Window.unboundedPreceding, -1)))
     summary = data.groupBy(*keys, b).agg(
         F.sum(delta).alias("__total"),
         F.min("__lsum").alias("__bmin"),
@@ -111,6 +115,9 @@ def clamped_balance(
         F.coalesce(F.col("__prior_min"), F.col("__offset") + F.col("__lmin")),
         F.col("__offset") + F.col("__lmin"),
     )
+    if before_out:
+        lowest = F.least(F.lit(0), "__prior_min", F.col("__offset") + F.col(before_out))
+        joined = joined.withColumn(before_out, running - F.col(delta) - lowest)
     return joined.withColumn(out, running - F.least(F.lit(0), running_min)).drop(
         b, "__lsum", "__lmin", "__offset", "__prior_min"
     )

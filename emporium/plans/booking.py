@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.money import MONEY_TYPE
-from emporium.operators import carts, orders
+from emporium.operators import carts, orders, replay
 from emporium.operators import customers as crm
 from emporium.sources.loaders import holds_change, ingest_order_lines, read_latest, upsert_by_key, write_version
 
@@ -127,3 +127,24 @@ def commit_returns(
     ingest_order_lines(spark, booked.drop("sale_order_id"), store.order_lines)
     move_stock(spark, store, booking, booked, +1)
     return {"booked": booked, "rejected": rejected}
+
+
+def commit_replay(spark: SparkSession, store: Store, booking: str, steps: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Replay the whole period: lines and returns, the catalogue it leaves, and customer totals.
+
+    ``steps`` and ``tables`` are those of :func:`emporium.operators.replay.replayed`.
+    Returns one row per product, see :func:`emporium.operators.replay.store_outcome`.
+    """
+    products = _recorded(spark, store, booking, "opening", lambda: _raw_products(spark, store))
+    events = _recorded(spark, store, booking, "events", lambda: replay.replayed(products, steps, **tables))
+    booked = _recorded(spark, store, booking, "booked", lambda: replay.bookings(events))
+    lines = _recorded(spark, store, booking, "lines", lambda: replay.booked_lines(booked, products))
+    ingest_order_lines(spark, lines, store.order_lines)
+    if not holds_change(spark, store.products, booking):
+        write_version(spark, replay.catalogue_after(products, tables["product_edits"], events), store.products, booking)
+    customers = read_latest(spark, store.customers)
+    if customers is not None and not holds_change(spark, store.customers, booking):
+        per = crm.sales_by_customer(lines)
+        touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
+        upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
+    return replay.store_outcome(products, events, booked)

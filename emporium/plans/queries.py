@@ -482,3 +482,12 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
 def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
     """What sales gave away against the list price in force when they were made, per product and price version."""
     return prices.price_realisation(prices.priced_sales(_t(spark, folder, "order_lines"), price_history(spark, folder)))
+
+
+def run_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product after the whole period was replayed and booked into a store."""
+    from emporium.plans.booking import commit_replay
+
+    names = ("product_edits", "cart_events", "order_lines", "return_requests", "restocks")
+    tables = {name: _t(spark, folder, name) for name in names}
+    return commit_replay(spark, _fresh_store(spark, folder), "period", _price_steps(spark, folder), **tables)
