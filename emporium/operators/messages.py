@@ -6,23 +6,25 @@ expressions, and each message is answered with typed rows of the report its
 intent names: ``(message_id, intent, status, rank, item_id, label, detail,
 amount, n)``, ``status`` being ``ok``, ``no_data`` or ``needs_input``. Every
 message gets at least one row. Reports are computed once and joined to the
-messages on intent; searches run through an anchored trigram join.
+messages on intent. What a message asks for is found among the customers' and
+products' own names, so no list of words to leave out is kept.
 """
 
 from __future__ import annotations
 
-import re
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta, timezone
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium import settings as S
 from emporium.functions.money import MONEY_TYPE, money, percent, take_percent
 from emporium.functions.rules import availability, delivery_status
-from emporium.functions.search import match_terms
-from emporium.functions.text import contains_like, is_blank, normalise, rx
-from emporium.functions.timecols import completed_ticks, utc_date
+from emporium.functions.search import match_names, match_terms, named_terms, word_entries
+from emporium.functions.text import is_blank, normalise, rx
+from emporium.functions.timecols import completed_ticks, ts_lit
 from emporium.operators import catalog, customers as crm, inventory, orders, sales
 from emporium.sources.tables import distinct_by, distinct_lines
 
@@ -58,33 +60,9 @@ SHOPPER_INTENTS = [
     ("stock_and_price", r"\bin stock\b|\bavailable\b|\bhow much\b|\bprice of\b|\bcost of\b|\bdo you have\b|\bstock\b"),
 ]
 
-# Words of a request that can't be part of a name: articles and prepositions, and
-# the words that ask for a search or for an offer. Longer phrases come first.
-_SMALL_WORDS = ("a", "an", "the", "of", "for", "with", "me", "please")
-CUSTOMER_STOP_WORDS = ("search for", "look up", "lookup", "search", "find", "show", "who is", "details", "customer", "client", "named", "called", "up", *_SMALL_WORDS)
-PRODUCT_STOP_WORDS = (
-    "how much", "do you have", "do you sell", "in stock", "is there", "available", "stock", "price", "cost", "costs", "what",
-    "is", "are", "any", "in", "does", "do", "you", "have", "how", "much", *_SMALL_WORDS,
-)
 DEALS_PATTERN = r"\bsales?\b|\bdeals?\b|\boffers?\b|\bflash\b"
 TRENDING_PATTERN = r"\btrending\b"
 
-# Fixed replies, in the store's own words.
-ADMIN_TEXTS = {
-    "help": "Ask about top customers, customer segments, inactive customers, finding a customer, revenue and "
-            "profit, top products, revenue by category, stock levels, orders or the remaining budget.",
-    "greet": "Hello. Ask about customers, sales, products or stock.",
-}
-SHOPPER_TEXTS = {
-    "help": "Ask whether a product is in stock and what it costs, where your order is, about shipping, returns "
-            "or payment, or for a recommendation.",
-    "greet": "Hello. Ask about a product, your order, our policies, or for a recommendation.",
-    "shipping_policy": "Every order gets a committed delivery time of 30 or 60 minutes, set at checkout. Orders of "
-                       "999 or more ship free.",
-    "return_policy": "A delivered order can be sent back for a refund; open the order to start a return.",
-    "payment_policy": "We accept UPI, credit and debit cards, PayWell and cash on delivery.",
-}
-
 ANSWER_COLUMNS = ["message_id", "intent", "status", "rank", "item_id", "label", "detail", "amount", "n"]
 
 
@@ -109,6 +87,21 @@ def shopper_intents(messages: DataFrame, rules=SHOPPER_INTENTS) -> DataFrame:
     return _channel(messages, "shopper").select("message_id", label(F.col("text"), rules).alias("intent"))
 
 
+def custom_replies(messages: DataFrame, rules: Sequence[tuple[str, str, str, str]], empty: str, fallback: str) -> DataFrame:
+    """Answer every message with the reply of the first rule of its channel whose pattern it matches.
+
+    ``rules`` holds ``(channel, rule, pattern, reply)`` in order. Texts without
+    anything but white space get ``empty``, and those that no rule fits
+    ``fallback``.
+    """
+    m = distinct_by(messages, "message_id", "channel", "text")
+    text, chosen = normalise(F.col("text")), lambda rule, reply: F.struct(F.lit(rule).alias("rule"), F.lit(reply).alias("reply"))
+    answer = F.when(is_blank(F.col("text")), chosen("empty", empty))
+    for channel, rule, pattern, reply in rules:
+        answer = answer.when((F.col("channel") == channel) & text.rlike(rx(pattern)), chosen(rule, reply))
+    return m.select("message_id", answer.otherwise(chosen("fallback", fallback)).alias("answer")).select("message_id", "answer.*")
+
+
 # ---------------------------------------------------------------- slots
 
 
@@ -122,31 +115,9 @@ def top_n(text: Column, default: int = 5, low: int = 1, high: int = 20) -> Colum
     return F.least(F.lit(high), F.greatest(F.lit(low), F.coalesce(value, F.lit(high)))).cast("int")
 
 
-def strip_words(text: Column, words) -> Column:
-    """Blank out whole-word stop phrases, then every character outside
-    ``a-z``, digits, space, dot, apostrophe and hyphen; collapse spaces.
-
-    The phrases form one ordered alternation. Blanking them one after
-    another gives the same text: a blank never joins words into a new
-    phrase, and where phrases overlap the one listed first wins either way.
-    """
-    term = normalise(text)
-    alternatives = "|".join(re.escape(w) for w in words)
-    term = F.regexp_replace(term, rx(r"\b(?:" + alternatives + r")\b"), " ")
-    term = F.regexp_replace(term, r"[^a-z0-9 .'\-]", " ")
-    term = F.regexp_replace(term, r"^ +| +$", "")
-    return F.regexp_replace(term, r"(?U)\s+", " ")
-
-
-def customer_term(text: Column) -> Column:
-    """Search phrase of a find-customer message; the last token when nothing is left."""
-    term = strip_words(text, CUSTOMER_STOP_WORDS)
-    last = F.element_at(F.split(normalise(text), r"(?U)\s+"), -1)
-    return F.when(term == "", last).otherwise(term)
-
-
-def product_term(text: Column) -> Column:
-    return strip_words(text, PRODUCT_STOP_WORDS)
+#: Where a message's words may come from: what customers and products are called.
+CUSTOMER_NAMES = ("name", "customer_id", "city")
+PRODUCT_NAMES = ("name", "brand", "category")
 
 
 def recommend_mode(text: Column) -> Column:
@@ -172,22 +143,27 @@ def named_categories(texts: DataFrame, products: DataFrame) -> DataFrame:
     return hits.groupBy("message_id").agg(F.min("__term").alias("category"))
 
 
-def message_slots(messages: DataFrame, products: DataFrame, prefix: str = S.CONFIRMATION_PREFIX) -> DataFrame:
-    """Parameters of every message, by channel: top-N, terms, number, category, mode."""
+def message_slots(messages: DataFrame, products: DataFrame, customers: DataFrame, prefix: str = S.CONFIRMATION_PREFIX) -> DataFrame:
+    """Parameters of every message, by channel: top-N, terms, number, category, mode.
+
+    A term is what the message says of some customer's or product's own name;
+    it is empty when it names none.
+    """
     m = distinct_by(messages, "message_id", "channel", "customer_id", "ts", "text")
     admin = m.where(F.col("channel") == "admin")
     shopper = m.where(F.col("channel") == "shopper")
     t = F.col("text")
-    a = admin.select(
+    named = lambda asked, rows, names: asked.join(named_terms(asked, "message_id", "text", word_entries(rows, names)), "message_id", "left")
+    a = named(admin, customers, CUSTOMER_NAMES).select(
         "message_id", "channel", label(t, ADMIN_INTENTS).alias("intent"),
-        top_n(t).alias("top_n"), customer_term(t).alias("customer_term"),
+        top_n(t).alias("top_n"), F.coalesce("term", F.lit("")).alias("customer_term"),
         F.lit(None).cast("string").alias("product_term"), F.lit(None).cast("string").alias("confirmation_no"),
         F.lit(None).cast("string").alias("mode"), "text",
     )
-    s = shopper.select(
+    s = named(shopper, products, PRODUCT_NAMES).select(
         "message_id", "channel", label(t, SHOPPER_INTENTS).alias("intent"),
         F.lit(None).cast("int").alias("top_n"), F.lit(None).cast("string").alias("customer_term"),
-        product_term(t).alias("product_term"), orders.quoted_confirmation(t, prefix).alias("confirmation_no"),
+        F.coalesce("term", F.lit("")).alias("product_term"), orders.quoted_confirmation(t, prefix).alias("confirmation_no"),
         recommend_mode(t).alias("mode"), "text",
     )
     cats = named_categories(shopper, products)
@@ -263,7 +239,7 @@ def _rows(df: DataFrame, intent: str, **cols) -> DataFrame:
     )
 
 
-def _fixed(spark, texts: dict[str, str]) -> DataFrame:
+def _fixed(spark: SparkSession, texts: Mapping[str, str]) -> DataFrame:
     rows = [(k, v) for k, v in texts.items()]
     df = spark.createDataFrame(rows, "intent string, detail string")
     return df.select(
@@ -287,7 +263,6 @@ def admin_reports(
     order-line figure (revenue, profit, expenses, budget, orders, average
     order value) comes from one aggregate over them.
     """
-    spark = customers.sparkSession
     lines = order_lines if deduplicated else distinct_lines(order_lines, *REPORT_LINE_COLUMNS)
     totals = sales.pnl_totals(lines, as_of, deduplicated=True)
     expenses = F.lit(sales.expenses_for(completed_ticks(origin, as_of))).cast(MONEY_TYPE)
@@ -313,10 +288,9 @@ def admin_reports(
     seg = crm.segment_summary(customers)
     status = inventory.inventory_status(products)
     health = inventory.inventory_health(products)
-    today = (as_of - timedelta(microseconds=1)).date()
-    v = visits.where(utc_date(F.col("ts")) == F.lit(today)).select("visit_id").distinct()
+    today = (as_of - timedelta(microseconds=1)).astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    v = visits.where((F.col("ts") >= ts_lit(today)) & (F.col("ts") < ts_lit(today + timedelta(days=1)))).select("visit_id").distinct()
     parts = [
-        _fixed(spark, ADMIN_TEXTS),
         money_rows,
         _rows(crm.top_customers(customers, top_max), "top_customers", rank=F.col("rank"), item_id=F.col("customer_id"),
               label=F.col("name"), detail=F.col("segment"), amount=money("total_spent"), n=F.col("total_orders")),
@@ -353,15 +327,14 @@ def _finish(answers: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def admin_answers(
     messages: DataFrame, customers: DataFrame, order_lines: DataFrame, products: DataFrame, visits: DataFrame,
-    as_of: datetime = datetime(2026, 12, 31, tzinfo=S.ORIGIN.tzinfo),
+    as_of: datetime = datetime(2026, 12, 31, tzinfo=S.ORIGIN.tzinfo), replies: Mapping[str, str] = MappingProxyType({}),
 ) -> DataFrame:
-    """Answer rows for every admin message."""
+    """Answer rows for every admin message; ``replies`` has the texts for intents that no report answers."""
     adm = _channel(messages, "admin")
     t = F.col("text")
-    labelled = adm.select("message_id", label(t, ADMIN_INTENTS).alias("intent"), top_n(t).alias("top_n"),
-                          customer_term(t).alias("term"))
+    labelled = adm.select("message_id", "text", label(t, ADMIN_INTENTS).alias("intent"), top_n(t).alias("top_n"))
     lines = distinct_lines(order_lines, *REPORT_LINE_COLUMNS)
-    reports = admin_reports(customers, lines, products, visits, deduplicated=True)
+    reports = admin_reports(customers, lines, products, visits, deduplicated=True).unionByName(_fixed(customers.sparkSession, replies))
     ranked = {"top_customers", "top_products"}
     general = labelled.where(~F.col("intent").isin("find_customer", "inactive_customers")).join(reports, "intent", "inner")
     general = general.where(~F.col("intent").isin(*ranked) | (F.col("rank") <= F.col("top_n")))
@@ -375,13 +348,8 @@ def admin_answers(
     ).withColumn("status", F.lit("ok"))
 
     finds = labelled.where(F.col("intent") == "find_customer")
-    terms = finds.select("term").distinct()
-
-    def occurs(term: Column) -> Column:
-        return contains_like(F.col("name"), term) | contains_like(F.col("customer_id"), term) | contains_like(F.col("city"), term)
-
-    hits = match_terms(terms, "term", customers, "customer_id", ["name", "customer_id", "city"], occurs)
-    w = Window.partitionBy("__term").orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
+    finds, hits = match_names(finds, "message_id", "text", customers, "customer_id", CUSTOMER_NAMES)
+    w = Window.partitionBy("__term").orderBy(F.desc("__words"), F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
     best = hits.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= 5)
     per_term = best.groupBy("__term").agg(
         F.min_by(F.struct("customer_id", "name", "city", "segment", "total_spent"), F.col("__r")).alias("b"),
@@ -399,19 +367,20 @@ def admin_answers(
 
 def shopper_answers(
     messages: DataFrame, customers: DataFrame, order_lines: DataFrame, products: DataFrame,
-    prefix: str = S.CONFIRMATION_PREFIX,
+    prefix: str = S.CONFIRMATION_PREFIX, replies: Mapping[str, str] = MappingProxyType({}),
 ) -> DataFrame:
     """Answer rows for every shopper message.
 
     Order questions answer from the sender's own orders, with delivery status
-    as of the message time; product questions with the three best-rated
-    catalogue matches and their offers.
+    as of the message time; product questions with the three products that hold
+    most of the message's words, best rated first, and their offers; policies,
+    help and greetings with the caller's ``replies``.
     """
     shop = _channel(messages, "shopper")
     t = F.col("text")
     labelled = shop.select("message_id", "customer_id", "ts", "text", label(t, SHOPPER_INTENTS).alias("intent"))
     spark = messages.sparkSession
-    fixed = labelled.join(_fixed(spark, SHOPPER_TEXTS), "intent", "inner").withColumn("status", F.lit("ok"))
+    fixed = labelled.join(_fixed(spark, replies), "intent", "inner").withColumn("status", F.lit("ok"))
 
     # Orders: a quoted number resolves that order, otherwise the five latest.
     status_q = labelled.where(F.col("intent") == "order_status").withColumn(
@@ -449,23 +418,15 @@ def shopper_answers(
         take_percent(money("selling_price"), percent("discount")).alias("amount"), F.lit(None).cast("long").alias("n"),
     )
 
-    # Products: the three best-rated catalogue matches of each distinct term.
-    asks = labelled.where(F.col("intent") == "stock_and_price").withColumn("term", product_term(t))
-    blank = asks.where(F.col("term") == "").select(
+    asks = labelled.where(F.col("intent") == "stock_and_price")
+    asks, hits = match_names(asks, "message_id", "text", products, "id", PRODUCT_NAMES)
+    blank = asks.where(F.col("term").isNull()).select(
         "message_id", "intent", F.lit("needs_input").alias("status"), F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("string").alias("detail"), F.lit(None).cast(MONEY_TYPE).alias("amount"),
         F.lit(None).cast("long").alias("n"),
     )
-    terms = asks.where(F.col("term") != "").select("term").distinct()
-
-    def all_words(term: Column) -> Column:
-        def one(w: Column) -> Column:
-            return contains_like(F.col("name"), w) | contains_like(F.col("brand"), w) | contains_like(F.col("category"), w)
-        return F.forall(F.split(term, " "), one)
-
-    hits = match_terms(terms, "term", products, "id", ["name", "brand", "category"], all_words)
-    w = Window.partitionBy("__term").orderBy(F.col("rating").desc_nulls_last(), F.col("id").asc())
+    w = Window.partitionBy("__term").orderBy(F.desc("__words"), F.col("rating").desc_nulls_last(), F.col("id").asc())
     top3 = hits.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= 3)
     offers = asks.join(top3, asks.term == top3["__term"], "inner").select(
         "message_id", "intent", F.lit("ok").alias("status"), F.col("__r").cast("int").alias("rank"),

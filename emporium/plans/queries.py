@@ -8,10 +8,12 @@ the store's defaults from :mod:`emporium.settings` and the operators.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import activity, affinity, carts, catalog, dashboard, inventory, messages, orders, pricing, quality, retention, sales
+from emporium.operators import activity, affinity, carts, catalog, churn, dashboard, inventory, messages, orders, pricing, quality, retention, sales
 from emporium.operators import customers as crm
 from emporium.operators import price_history as prices
 from emporium.operators import traffic
@@ -380,6 +382,27 @@ def order_line_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- messages
 
+#: What the assistants say where no table has the answer.
+REPLIES = {
+    "help": "Name a report, a product or an order.",
+    "greet": "Good day.",
+    "shipping_policy": "See the delivery time and its price at checkout.",
+    "return_policy": "Open the order to send something back.",
+    "payment_policy": "Pick a way to pay at checkout.",
+}
+#: An example of a caller's own rules: channel, rule, pattern and reply.
+REPLY_RULES = (
+    ("shopper", "delivery", r"\btrack\b|\bdeliver", "It is on its way."),
+    ("shopper", "returns", r"\breturn\b|\brefund\b", "Returns are free."),
+    ("shopper", "order", r"\border", "See your orders."),
+    ("admin", "stock", r"\bstock\b", "See the stock report."),
+)
+
+
+def custom_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message answered from a list of rules and replies."""
+    return messages.custom_replies(_t(spark, folder, "messages"), REPLY_RULES, "Please ask something.", "Please rephrase.")
+
 
 def admin_intents(spark: SparkSession, folder: str) -> DataFrame:
     return messages.admin_intents(_t(spark, folder, "messages"))
@@ -390,7 +413,7 @@ def shopper_intents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_slots(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.message_slots(_t(spark, folder, "messages"), _t(spark, folder, "products"))
+    return messages.message_slots(_t(spark, folder, "messages"), _t(spark, folder, "products"), _t(spark, folder, "customers"))
 
 
 def recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,14 +425,14 @@ def recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def admin_answers(spark: SparkSession, folder: str) -> DataFrame:
     return messages.admin_answers(
         _t(spark, folder, "messages"), _t(spark, folder, "customers"), _t(spark, folder, "order_lines"),
-        _t(spark, folder, "products"), _t(spark, folder, "visits"),
+        _t(spark, folder, "products"), _t(spark, folder, "visits"), replies=REPLIES,
     )
 
 
 def shopper_answers(spark: SparkSession, folder: str) -> DataFrame:
     return messages.shopper_answers(
         _t(spark, folder, "messages"), _t(spark, folder, "customers"), _t(spark, folder, "order_lines"),
-        _t(spark, folder, "products"),
+        _t(spark, folder, "products"), replies=REPLIES,
     )
 
 
@@ -491,3 +514,7 @@ def run_store(spark: SparkSession, folder: str) -> DataFrame:
     names = ("product_edits", "cart_events", "order_lines", "return_requests", "restocks")
     tables = {name: _t(spark, folder, name) for name in names}
     return commit_replay(spark, _fresh_store(spark, folder), "period", _price_steps(spark, folder), **tables)
+
+
+def churn_risk(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 12, 25, tzinfo=timezone.utc)) -> DataFrame:
+    return churn.churn_risk(_t(spark, folder, "customers"), _t(spark, folder, "order_lines"), as_of)

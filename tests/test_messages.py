@@ -54,10 +54,11 @@ def test_slots(spark):
     shop = _messages(spark, "shopper", [("how much is the red widget?", ""), ("in stock?", ""),
                                          ("track ORD-ab12 now", ""), ("deals on tools", "")]).withColumn(
         "message_id", F.col("message_id") + 100)
-    products = frame(spark, "products", [product("A", category="Tools"), product("B", category="Garden Tools")])
-    got = {r.message_id: r for r in messages.message_slots(admin.unionByName(shop), products).collect()}
+    products = frame(spark, "products", [product("A", name="Red Widget 7", category="Tools"), product("B", category="Garden Tools")])
+    customers = frame(spark, "customers", [dict(customer_id="C7", name="Ann O'Nation", city="Port 7")])
+    got = {r.message_id: r for r in messages.message_slots(admin.unionByName(shop), products, customers).collect()}
     assert [got[i].top_n for i in range(5)] == [20, 1, 5, 5, 3]
-    assert got[2].customer_term == "nation 7" and got[3].customer_term == "up"
+    assert got[2].customer_term == "nation 7" and got[3].customer_term == ""
     assert got[100].product_term == "red widget" and got[101].product_term == ""
     assert got[102].confirmation_no == "ORD-AB12" and got[103].mode == "deals"
     assert got[103].category == "Tools"
@@ -79,6 +80,34 @@ def test_every_message_is_answered(spark):
     assert widget and widget[0].item_id == "A"
 
 
+def test_questions_find_what_they_name(spark):
+    products = frame(spark, "products", [
+        product("A", name="Ulri Muffin Tray 12", brand="Ulri", category="Bakeware", rating=3.0),
+        product("B", name="Telce Muffin Tray 14", brand="Telce", category="Bakeware", rating=5.0),
+        product("C", name="Telce Lamp", brand="Telce", category="Desk Lamps", rating=4.0),
+    ])
+    customers = frame(spark, "customers", [dict(customer_id=i, name=n, city=c, segment="New", total_orders=1, total_spent=float(s), loyalty_points=0, joined_date=at())
+                                           for i, n, c, s in [("C1", "Ann O'Rourke", "Port Avel", 5), ("C2", "Ann Port", "Quayside", 9), ("C3", "Bo", None, 7)]])
+    lines, visits = frame(spark, "order_lines", []), frame(spark, "visits", [])
+    shop = _messages(spark, "shopper", [("do you have muffin trays?", ""), ("PRICE OF the Ulri muffin\u00a0tray", ""), ("price of sofas", ""), ("lamps in stock?", "")])
+    found = {}
+    for r in messages.shopper_answers(shop, customers, lines, products).orderBy("rank").collect():
+        found.setdefault(r.message_id, []).append(r.item_id or r.status)
+    assert found == {0: ["B", "A"], 1: ["A"], 2: ["needs_input"], 3: ["C"]}
+    admin = _messages(spark, "admin", [("find ann port", ""), ("look up customer O'Rourke", ""), ("search quayside please", ""), ("find nobody", ""), ("hello", "")])
+    found = {r.message_id: (r.item_id, r.status, r.detail) for r in messages.admin_answers(admin, customers, lines, products, visits, replies={"greet": "Good day."}).collect()}
+    assert {i: f[0] for i, f in found.items()} == {0: "C2", 1: "C1", 2: "C2", 3: None, 4: None}
+    assert found[3][1] == "no_data" and found[4][2] == "Good day."
+
+
+def test_custom_replies_follow_the_callers_rules(spark, data_dir):
+    rules = [("shopper", "a", r"\btrack\b", " It's 'here' "), ("shopper", "b", r"^or.er", "B"), ("admin", "c", "stock$", ""), ("shopper", "d", r"track", "D")]
+    made = _messages(spark, "shopper", [(" TRACK it", ""), ("\u00a0Order", ""), ("tracks\n", ""), ("stock", ""), (None, ""), (" \t", "")])
+    made = made.unionByName(_messages(spark, "admin", [("in STOCK ", ""), ("track", "")]).withColumn("message_id", F.col("message_id") + 10))
+    found = {r.message_id: (r.rule, r.reply) for r in messages.custom_replies(made.unionByName(made), rules, "E", "F").collect()}
+    assert found == {0: ("a", " It's 'here' "), 1: ("b", "B"), 2: ("d", "D"), 3: ("fallback", "F"), 4: ("empty", "E"), 5: ("empty", "E"), 10: ("c", ""), 11: ("fallback", "F")}
+
+
 def test_recommendations_modes_and_fallback(spark):
     products = frame(spark, "products", [
         product("A", category="Tools", rating=4.0, flash_sale=True, discount=30.0),
