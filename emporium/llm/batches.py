@@ -44,8 +44,9 @@ def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(keep(batch.column("text")), pa.bool_()))
+            for i in range(0, batch.num_rows, 1000):  # few enough that texts and their copies take little memory
+                rows = batch.slice(i, 1000)
+                yield rows.filter(pa.array(keep(rows.column("text")), pa.bool_()))
 
     return docs.mapInArrow(task, docs.schema)
 

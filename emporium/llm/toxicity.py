@@ -2,16 +2,18 @@
 
 Texts are compared by the cosine of TF-IDF vectors over all words and word
 beginnings of the examples; terms that toxic examples clearly prefer weigh
-more. An inverted index keeps each term's weights in the examples, and every
-text is compared with every example that shares a term with it. Neighbours vote
-by their similarity, and the votes are calibrated on the examples themselves,
-each judged by the others.
+more. An inverted index keeps each term's weights in the examples. It is cut into
+blocks of examples alike, and knows each common term's largest weight in a block:
+a block that can't hold any of a text's nearest examples is skipped. Neighbours
+vote by their similarity, and the votes are calibrated on the examples
+themselves, each judged by the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ EXAMPLES = 2000
 NEIGHBOURS = 15
 #: Terms in more than this share of the examples are held as full rows, others as lists.
 COMMON = 0.07
+#: Examples in a block of the index, about.
+BLOCK = 256
 #: List entries added up at once.
 ENTRIES = 1 << 18
 #: Bytes of a word that count, so that inflected forms meet; ``None`` for whole words.
@@ -40,13 +44,35 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield mix(hashes + np.uint64(longest or 0)), first
 
 
-@dataclass
 class Vocabulary:
-    terms: np.ndarray  # ascending hashes
-
-    def __post_init__(self):
-        self.maybe = np.zeros(1 << 23, bool)
-        self.maybe[self.terms >> np.uint64(41)] = True
+    """Terms as ascending hashes, found by the table of their leading bits."""
+
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
+
+    def __getstate__(self) -> dict:
+        return {"terms": self.terms}  # tasks make the table anew, which is quicker than sending it
+
+    @cached_property
+    def first(self) -> np.ndarray:
+        """For all values of the leading bits, the first term that has them or follows."""
+        counts = np.bincount((self.terms >> np.uint64(42)).astype(np.int64), minlength=1 << 22)
+        return np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+
+    def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are terms, and their numbers."""
+        lead = (hashes >> np.uint64(42)).astype(np.int64)
+        term, end = self.first[lead], self.first[lead + 1]
+        at = np.flatnonzero(term < end)
+        term, end = term[at], end[at]
+        places, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        while len(at):
+            own = self.terms[term] == hashes[at]
+            places.append(at[own])
+            numbers.append(term[own])
+            more = ~own & (term + 1 < end)
+            at, term, end = at[more], term[more] + 1, end[more]
+        return np.concatenate(places), np.concatenate(numbers)
 
     def found(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(row, term number, count)`` of every term that occurs in a slice of texts, rows ascending."""
@@ -54,10 +80,9 @@ class Vocabulary:
         if n:
             with np.errstate(over="ignore"):
                 for hashes, first in _terms(data, offsets):
-                    at = np.flatnonzero(self.maybe[hashes >> np.uint64(41)])
-                    term = np.minimum(np.searchsorted(self.terms, hashes[at]), n - 1)
-                    own = self.terms[term] == hashes[at]
-                    keys.append((np.searchsorted(first, at[own], "right") - 1) * n + term[own])
+                    at, term = self.numbers(hashes)
+                    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                    keys.append(rows[at] * n + term)
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         return keys // max(n, 1), keys % max(n, 1), counts
 
@@ -78,15 +103,34 @@ class ExampleIndex:
         self.example, self.weight = example[listed].astype(np.int32), weight[listed].astype(np.float32)
         self.length[common] = 0
         self.start = np.cumsum(self.length) - self.length
+        self.blocks = np.array_split(np.arange(examples), max(1, examples // BLOCK))
+        self.most = np.stack([self.rows[:, b].max(1, initial=0) for b in self.blocks], 1)
+
+    def cosines(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray, wanted: int) -> np.ndarray:
+        """A row for each of ``n`` unit vectors, rows ascending, and a column per example.
 
-    def cosines(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """A row for each of ``n`` unit vectors, rows ascending, and a column per example."""
+        Those of the ``wanted`` nearest examples are exact; of others, the common
+        terms may be missing.
+        """
         place = self.place[term]
         full = place >= 0
         vectors = np.zeros((n, len(self.rows)), np.float32)
         vectors[row[full], place[full]] = weight[full]
-        found = vectors @ self.rows
-        row, term, weight = row[~full], term[~full], weight[~full]
+        found = self._listed(n, row[~full], term[~full], weight[~full])
+        bound = vectors @ self.most + np.stack([found[:, b].max(1) for b in self.blocks], 1) + 1e-4
+        nearest = bound.argmax(1)
+        for i, block in enumerate(self.blocks):
+            rows = np.flatnonzero(nearest == i)
+            found[rows, block[0] : block[-1] + 1] += vectors[rows] @ self.rows[:, block[0] : block[-1] + 1]
+        least = np.partition(found, -wanted, 1)[:, -wanted] if found.shape[1] > wanted else np.zeros(n)
+        for i, block in enumerate(self.blocks):
+            rows = np.flatnonzero((nearest != i) & (bound[:, i] >= least))
+            found[rows, block[0] : block[-1] + 1] += vectors[rows] @ self.rows[:, block[0] : block[-1] + 1]
+        return np.round(found, 5)  # equal examples stay equal, however the sums were cut
+
+    def _listed(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The part of the cosines that comes from terms held as lists."""
+        found = np.zeros((n, self.examples), np.float32)
         lengths = self.length[term]
         ends = np.cumsum(lengths)
         a = 0
@@ -98,7 +142,7 @@ class ExampleIndex:
             sums = np.bincount(cells, self.weight[at] * np.repeat(weight[a:b], lengths[a:b]), (last - first) * self.examples)
             found[first:last] += sums.reshape(last - first, self.examples)
             a = b
-        return np.round(found, 5)  # equal examples stay equal, however the sums were cut
+        return found
 
 
 @dataclass
@@ -125,7 +169,7 @@ class ToxicityModel:
         With ``themselves``, the texts are the examples, and none votes on itself.
         """
         for start, data, offsets in text_slices(texts):
-            cosines = self.index.cosines(len(offsets) - 1, *self.vectors(data, offsets))
+            cosines = self.index.cosines(len(offsets) - 1, *self.vectors(data, offsets), NEIGHBOURS + themselves)
             for row, near in enumerate(cosines, start):
                 if themselves:
                     near[row] = 0
@@ -159,6 +203,32 @@ def _example_terms(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(np.concatenate([h[f[i] : f[i + 1]] for h, f in kinds]))
 
 
+def alike_together(examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """An order of the examples in which those that share many terms are near each other.
+
+    The examples are halved along the direction in which they differ most, and
+    so is each half, down to the size of a block.
+    """
+    done, todo = [], [np.arange(examples)]
+    while todo:
+        part = todo.pop()
+        if len(part) <= BLOCK:
+            done.append(part)
+            continue
+        inside = np.zeros(examples, bool)
+        inside[part] = True
+        own = inside[example]
+        e, t, w = np.searchsorted(part, example[own]), term[own], weight[own]
+        along = np.cos(np.arange(len(part)) * 1.7)  # any start will do
+        for _ in range(12):
+            along = along - along.mean()
+            along = np.bincount(e, w * np.bincount(t, w * along[e])[t], len(part))
+            along /= np.abs(along).max() + 1e-12
+        order = np.argsort(along, kind="stable")
+        todo += [np.sort(part[order[len(part) // 2 :]]), np.sort(part[order[: len(part) // 2]])]
+    return np.concatenate(done)
+
+
 def preference(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """How surely toxic examples prefer each term, as a normal score of its numbers of toxic and clean examples; 1 at least."""
     pooled = (toxic + clean) / (n_toxic + n_clean)
@@ -212,7 +282,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     for start, data, offsets in text_slices(rows.column("text")):
         row, term, w = model.vectors(data, offsets)
         vectors.append((row + start, term, w))
-    model.index = ExampleIndex(len(terms), len(label), *map(np.concatenate, zip(*vectors)))
+    example, term, w = map(np.concatenate, zip(*vectors))
+    order = alike_together(len(label), example, term, w)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    model.index = ExampleIndex(len(terms), len(label), place[example], term, w)
+    model.toxic, model.share, model.doc_ids = model.toxic[order], model.share[order], model.doc_ids[order]
+    rows = rows.take(pa.array(order))
     votes = np.full(len(label), base)
     for row, vote, _ in model.votes(rows.column("text"), themselves=True):
         votes[row] = vote
@@ -241,10 +317,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     there are none, and no evidence.
     """
     ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by the number of examples
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = model.score(batch.column("text"))
+            scores, evidence = shared.value.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, "doc_id long, score double, evidence array<long>")
@@ -253,4 +330,5 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def not_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``."""
     ship_package(docs.sparkSession)
-    return rows_where(docs, lambda texts: model.score(texts)[0] < limit)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return rows_where(docs, lambda texts: shared.value.score(texts)[0] < limit)

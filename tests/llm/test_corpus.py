@@ -223,3 +223,41 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, data_dir):
             kept = stage(spark, rows, folder)
             assert name == "packing" or kept.columns == docs.columns
             assert (kept.count() > 0) == (rows is docs)
+
+
+def test_pipeline_loses_no_text_and_keeps_no_copy(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a.upper()), (1, b), (3, c), (3, c), (None, d), (None, d), (None, c), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").repartition(3)
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("text is not null").collect()) == [(0, d), (1, b), (2, a.upper()), (3, c)]
+    assert kept.where("text is null").count() == 1 and kept.columns == docs.columns
+
+    near = spark.createDataFrame([(1, a), (2, a + " end"), (3, b), (4, b + " end"), (4, d), (None, a)], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, near, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (3, b), (4, b + " end"), (4, d)]
+
+
+def test_nearest_examples_are_found_without_comparing_all(monkeypatch):
+    # Random vectors in groups, so that blocks differ and some are skipped.
+    draw = np.random.default_rng(3)
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    terms, examples = 300, 400
+    rows = np.zeros((examples, terms), np.float32)
+    for i in range(examples):
+        at = draw.choice(60, 25, replace=False) + 60 * (i % 5)
+        rows[i, at] = draw.random(25)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    order = toxicity.alike_together(examples, *np.nonzero(rows), rows[np.nonzero(rows)])
+    assert sorted(order) == list(range(examples))
+    rows = rows[order]
+    example, term = np.nonzero(rows)
+    index = toxicity.ExampleIndex(terms, examples, example, term, rows[example, term])
+    asked = rows[:50] * 0.5 + rows[50:100] * 0.5
+    row, term = np.nonzero(asked)
+    found = index.cosines(50, row, term, asked[row, term], 15)
+    exact = asked @ rows.T
+    assert np.allclose(np.sort(found, 1)[:, -15:], np.sort(exact, 1)[:, -15:], atol=2e-5)
+    row, term = np.nonzero(rows)
+    found, exact = index.cosines(examples, row, term, rows[row, term], 1), rows @ rows.T
+    assert np.allclose(found.max(1), exact.max(1), atol=2e-5) and (found < exact - 1e-3).any()
