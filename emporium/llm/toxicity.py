@@ -207,8 +207,11 @@ def alike_together(examples: int, example: np.ndarray, term: np.ndarray, weight:
     """An order of the examples in which those that share many terms are near each other.
 
     The examples are halved along the direction in which they differ most, and
-    so is each half, down to the size of a block.
+    so is each half, down to the size of a block. An eighth of the terms tells
+    enough for that.
     """
+    some = term % 8 == 0
+    example, term, weight = example[some], term[some], weight[some]
     done, todo = [], [np.arange(examples)]
     while todo:
         part = todo.pop()
@@ -254,9 +257,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     if not some.any():
         return ToxicityModel(Vocabulary(np.zeros(0, np.uint64)), np.zeros(0), None, np.zeros(0), np.zeros(0), np.zeros(0, np.int64), sizes.get(1, 0) / max(1, sum(sizes.values())))
     n_toxic = int(label.sum())
-    terms, number = np.unique(np.concatenate(own), return_inverse=True)
-    toxic = np.bincount(number, np.repeat(label, [len(t) for t in own]), len(terms))
-    weight = preference(toxic, np.bincount(number, minlength=len(terms)) - toxic, n_toxic, len(label) - n_toxic)
+    terms, held = np.unique(np.concatenate(own), return_counts=True)
+    toxic = np.zeros(len(terms))
+    for i in np.flatnonzero(label):
+        toxic[np.searchsorted(terms, own[i])] += 1
+    del own
+    weight = preference(toxic, held - toxic, n_toxic, len(label) - n_toxic)
     vocabulary = Vocabulary(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,10 +287,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     vectors = []
     for start, data, offsets in text_slices(rows.column("text")):
         row, term, w = model.vectors(data, offsets)
-        vectors.append((row + start, term, w))
+        vectors.append(((row + start).astype(np.int32), term.astype(np.int32), w))
     example, term, w = map(np.concatenate, zip(*vectors))
+    del vectors
     order = alike_together(len(label), example, term, w)
-    place = np.empty(len(order), np.int64)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
     model.index = ExampleIndex(len(terms), len(label), place[example], term, w)
     model.toxic, model.share, model.doc_ids = model.toxic[order], model.share[order], model.doc_ids[order]
