@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium import settings as S
@@ -14,6 +14,18 @@ from emporium.sources.tables import distinct_lines
 FEED_COLUMNS = ["ts", "kind", "ref", "product_id", "units"]
 
 
+def feed_begin(order_lines: DataFrame, keep: int = 12, origin: datetime = S.ORIGIN) -> Column:
+    """A time before which no event can be among the ``keep`` newest.
+
+    The newest ticks with sales alone give that many events. With fewer such
+    ticks it lies before everything.
+    """
+    sales = order_lines.where(~F.col("is_return") & ~F.col("manual"))
+    newest = sales.select(tick_index(F.col("ts"), origin).alias("tick")).distinct().orderBy(F.desc("tick")).limit(keep)
+    oldest = newest.agg(F.when(F.count("*") == keep, tick_start(F.min("tick"), origin)).alias("ts"))
+    return F.coalesce(oldest.scalar(), F.lit("0001-01-01").cast("timestamp"))
+
+
 def activity_events(
     order_lines: DataFrame, restocks: DataFrame, accepted_sales: DataFrame, origin: datetime = S.ORIGIN
 ) -> DataFrame:

@@ -249,6 +249,17 @@ def product_offers(products: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_OFFERS_SQL = """
+WITH p AS (SELECT *, CAST(selling_price AS DECIMAL(18,2)) AS sp, COALESCE(CAST(discount AS DECIMAL(5,2)), 0) AS d FROM products)
+SELECT id, CASE WHEN d > 0 THEN CAST(round(sp * (100 - d) * 0.01, 2) AS DECIMAL(18,2)) ELSE sp END AS price,
+  CASE WHEN d > 0 THEN sp END AS former_price,
+  CASE WHEN quantity <= 0 THEN 'out' WHEN quantity <= 15 THEN 'low' ELSE 'in' END AS availability,
+  list_filter([CASE WHEN flash_sale THEN 'FLASH' END, CASE WHEN trending THEN 'TRENDING' END,
+               CASE WHEN d > 0 THEN '-' || CAST(CAST(floor(d) AS INTEGER) AS VARCHAR) || '%' END], lambda b: b IS NOT NULL) AS badges
+FROM p
+"""
+
+
 def trending_products(products: DataFrame, limit: int = 5) -> DataFrame:
     rows = products.where(F.col("trending") & (F.col("quantity") > 0))
     return _ranked(rows, _rating_order(), limit, ["id", "name", "rating", "selling_price", "discount"])

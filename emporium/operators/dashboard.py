@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium import settings as S
 from emporium.operators import inventory, sales
-from emporium.functions.timecols import ts_lit
-from emporium.sources.tables import lines_of
+from emporium.functions.timecols import completed_ticks, ts_lit
 
 
 def kpi_snapshot(
@@ -21,11 +20,9 @@ def kpi_snapshot(
 
     Each part is a one-row aggregate, combined as scalar subqueries.
     """
-    pnl = sales.profit_and_loss(order_lines, origin, as_of, deduplicated).where(F.col("mode") == "net").select(
-        "revenue", "net_profit", "budget"
-    )
-    lines = lines_of(order_lines, "is_return", "ts", deduplicated=deduplicated).where(~F.col("is_return") & (F.col("ts") <= ts_lit(as_of)))
-    n_orders = lines.agg(F.count("*").cast("long").alias("orders"))
+    expenses = sales.expenses_for(completed_ticks(origin, as_of))
+    net = sales.statement("net", F.col("S") + F.col("R"), F.col("C") - F.col("RC"), expenses)
+    pnl = sales.pnl_totals(order_lines, as_of, deduplicated).select(F.col("n_sales").alias("orders"), F.inline(F.array(net)))
     today = (as_of - timedelta(microseconds=1)).astimezone(S.ORIGIN.tzinfo).date()
     start = datetime(today.year, today.month, today.day, tzinfo=S.ORIGIN.tzinfo)
     v = visits.where((F.col("ts") >= ts_lit(start)) & (F.col("ts") < ts_lit(start + timedelta(days=1))))
@@ -36,7 +33,7 @@ def kpi_snapshot(
     return pnl.select(
         "revenue", "net_profit",
         F.when(F.col("net_profit") >= 0, "profit").otherwise("loss").alias("result"),
-        n_orders.scalar().alias("orders"),
+        "orders",
         n_visits.scalar().alias("visitors_today"),
         "budget",
         value.scalar().alias("inventory_value"),

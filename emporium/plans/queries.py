@@ -362,9 +362,9 @@ def flash_sale_board(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_feed(spark: SparkSession, folder: str) -> DataFrame:
-    events = activity.activity_events(
-        _t(spark, folder, "order_lines"), _t(spark, folder, "restocks"), flash_sale_status(spark, folder)
-    )
+    lines = _t(spark, folder, "order_lines")
+    recent = F.col("ts") >= activity.feed_begin(lines)
+    events = activity.activity_events(lines.where(recent), _t(spark, folder, "restocks").where(recent), flash_sale_status(spark, folder))
     return activity.activity_feed(events)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from rows import at, frame, line, product
 
 from emporium.operators import sales
+from emporium.plans import queries as Q
 from emporium.sources.loaders import (
     LoadError,
     ingest_order_lines,
@@ -102,3 +104,14 @@ def test_reports_over_the_stored_table_match_the_feed(spark, data_dir, scratch):
     ]
     for raw, clean in pairs:
         assert oracle.rows_of_spark(raw) == oracle.rows_of_spark(clean.select(*raw.columns))
+
+
+def test_table_scan_conforms_columns_by_name(spark, scratch):
+    # Columns in another order and of other types, one missing and one too many.
+    made = spark.sql("""select true as trending, 'P1' as id, 12.345D as cost_price, '7' as quantity, 19.995D as selling_price, 'x' as unknown, 4.25D as rating,
+                        'Tools' as Category union all select null, 'P2', null, null, 0.1D + 0.2D, null, null, null""")
+    made.write.parquet(f"{scratch}/products.parquet")
+    rows = {r.id: r for r in Q.table_scan(spark, scratch, "products").collect()}
+    assert rows["P1"].asDict() == dict(id="P1", name=None, brand=None, category="Tools", cost_price=Decimal("12.35"), selling_price=Decimal("20.00"), discount=None,
+                                       quantity=7, rating=Decimal("4.3"), image=None, flash_sale=None, trending=True)
+    assert rows["P2"].selling_price == Decimal("0.30") and rows["P2"].quantity is None

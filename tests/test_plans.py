@@ -47,6 +47,10 @@ def test_report_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "ReadSchema: struct<order_id:string,total:double,is_return:boolean>" in plan
     plan = plan_of(Q.hourly_traffic(spark, folder))
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
+    plan = plan_of(Q.kpi_snapshot(spark, folder))
+    assert "LessThanOrEqual(ts," in plan
+    plan = plan_of(Q.approx_basket_percentiles(spark, folder))
+    assert "PushedFilters: [IsNotNull(is_return), IsNotNull(manual), Not(EqualTo(is_" in plan
 
 
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, data_dir):
