@@ -7,6 +7,9 @@ Three steps, none of which compares all pairs:
    a whole slice. Documents that share a slice form candidate groups. The
    corpus' most frequent shingles are left out of the slices where enough
    others remain, so that a common passage alone brings no texts together.
+   What slices link are not documents but classes of them that agree on their
+   least shingles, which most copies do: a large group of copies would
+   otherwise be linked again by each of its many common slices.
 2. *T-occurrence search.* Inside a candidate group each document looks up its
    shingles' inverted lists. Similar documents occur in at least ``T`` of
    them. The short lists are merged; whoever occurs often enough there is
@@ -74,9 +77,7 @@ class SliceScheme:
         owner = np.repeat(np.arange(len(sets)), sizes)
         own = np.searchsorted(self.edges, sizes, "right") - 1
         top = np.searchsorted(self.edges, sizes * 100 // self.percent, "right") - 1
-        rare = np.ones(len(flat), bool)
-        maybe = np.flatnonzero(self.maybe[flat >> np.uint64(44)])
-        rare[maybe] = self.frequent[np.searchsorted(self.frequent, flat[maybe])] != flat[maybe]
+        rare = self._rare(flat)
         keys, rows = [], []
 
         def add(found: np.ndarray, at: np.ndarray, salt: int) -> None:
@@ -101,6 +102,21 @@ class SliceScheme:
                 add(mix(single) + np.repeat(classes[least], taken).astype(np.uint64), np.repeat(least, taken), 4)
         return np.concatenate(keys), np.concatenate(rows)
 
+    def classes(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A hash of the two least shingles of every set, frequent ones left out unless they make up half of it."""
+        found = np.zeros(len(sets), np.uint64)
+        for i, s in enumerate(sets):
+            rare = s[self._rare(s)]
+            least = (rare if 2 * len(rare) > len(s) else s)[:2]
+            found[i] = np.add.reduce(mix(least))
+        return mix(found)
+
+    def _rare(self, shingles: np.ndarray) -> np.ndarray:
+        rare = np.ones(len(shingles), bool)
+        maybe = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
+        rare[maybe] = self.frequent[np.searchsorted(self.frequent, shingles[maybe])] != shingles[maybe]
+        return rare
+
     def _cut(self, flat: np.ndarray, owner: np.ndarray, classes: np.ndarray, fewest: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every slice with at least ``fewest`` shingles, and its set."""
         if not len(flat):
@@ -152,50 +168,68 @@ def _marks(size: int):
     return task
 
 
-def _slices(size: int, percent: int, frequent: np.ndarray):
-    """Rows ``(key, doc_id)``; documents that share a key may be similar.
+def _classes(size: int, scheme: SliceScheme):
+    """Rows ``(doc_id, class)`` of all documents with shingles."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                sets = list(shingle_sets(batch.column("text"), size))
+                some = np.array([len(s) > 0 for s in sets], bool)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scheme.classes(sets).view(np.int64))], ["doc_id", "class"]).filter(pa.array(some))
+
+    return task
+
+
+def _slices(size: int, scheme: SliceScheme):
+    """Rows ``(key, class)``; documents of classes that share a key may be similar.
 
-    Documents of one batch that share keys are tied together by a few rows of
-    their own, and only one of them carries the shared key on.
+    Classes of one batch that share keys are tied together by a few rows of
+    their own, and only one of them carries the shared key on. A key of the
+    ``doc_id`` ties the texts of a repeated id.
     """
-    scheme = SliceScheme(percent, frequent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
-                ids = batch.column("doc_id").to_numpy()
-                parts = [scheme.keys(list(shingle_sets(batch.column("text").slice(i, 1000), size))) for i in range(0, len(ids), 1000)]
-                if not parts:
-                    continue
-                keys = np.concatenate([k for k, _ in parts])
-                rows = np.concatenate([r + 1000 * i for i, (_, r) in enumerate(parts)])
+                keys, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+                for i in range(0, batch.num_rows, 1000):
+                    sets = list(shingle_sets(batch.column("text").slice(i, 1000), size))
+                    classes = scheme.classes(sets)
+                    found, rows = scheme.keys(sets)
+                    some = np.array([len(s) > 0 for s in sets], bool)
+                    ids = batch.column("doc_id").slice(i, 1000).to_numpy()[some].astype(np.uint64)
+                    keys += [found, mix(ids ^ np.uint64(0x5A5A5A5AA5A5A5A5))]
+                    of += [classes[rows], classes[some]]
+                keys = np.concatenate(keys)
+                classes, rows = np.unique(np.concatenate(of), return_inverse=True)
                 order = np.argsort(keys, kind="stable")
                 keys, rows = keys[order], rows[order]
                 again = np.zeros(len(keys), bool)
                 again[1:] = keys[1:] == keys[:-1]
                 at = np.flatnonzero(again)
-                roots = roots_of_pairs(len(ids), rows[at - 1], rows[at])
-                tied = np.flatnonzero(roots != np.arange(len(ids)))
-                own = mix(ids[tied].astype(np.uint64) ^ np.uint64(0xA5A5A5A55A5A5A5A))
+                roots = roots_of_pairs(len(classes), rows[at - 1], rows[at])
+                tied = np.flatnonzero(roots != np.arange(len(classes)))
+                own = mix(classes[tied] ^ np.uint64(0xA5A5A5A55A5A5A5A))
                 keys = np.concatenate([keys[~again], own, own])
-                docs = np.concatenate([ids[roots[rows[~again]]], ids[tied], ids[roots[tied]]])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["key", "doc_id"])
+                ends = np.concatenate([classes[roots[rows[~again]]], classes[tied], classes[roots[tied]]])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ends.view(np.int64))], ["key", "class"])
 
     return task
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents that share a key, from one partition of keys."""
+    """Links between classes that share a key, from one partition of keys."""
     held = [b for b in batches if b.num_rows]
     if not held:
         return
     keys = np.concatenate([b.column("key").to_numpy() for b in held])
-    docs = np.concatenate([b.column("doc_id").to_numpy() for b in held])
+    ends = np.concatenate([b.column("class").to_numpy() for b in held])
     order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    at = np.flatnonzero(keys[1:] == keys[:-1])
-    nodes, ends = np.unique(np.concatenate([docs[at], docs[at + 1]]), return_inverse=True)
-    roots = roots_of_pairs(len(nodes), ends[: len(at)], ends[len(at) :])
+    keys, ends = keys[order], ends[order]
+    at = np.flatnonzero((keys[1:] == keys[:-1]) & (ends[1:] != ends[:-1]))
+    nodes, pairs = np.unique(np.concatenate([ends[at], ends[at + 1]]), return_inverse=True)
+    roots = roots_of_pairs(len(nodes), pairs[: len(at)], pairs[len(at) :])
     apart = roots != np.arange(len(nodes))
     yield pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(nodes[roots[apart]])], ["a", "b"])
 
@@ -280,11 +314,14 @@ def _search(size: int, percent: int):
 
 
 def _routed(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Components of documents that share a slice: ``doc_id``, ``candidates``."""
+    """Groups of documents whose classes are linked by slices: ``doc_id``, ``candidates``."""
     often = texts.mapInArrow(_frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = often.where(F.col("n") >= FREQUENT * texts.count()).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
-    keys = texts.mapInArrow(_slices(words, percent, often["shingle"].to_numpy(np.int64).view(np.uint64)), "key long, doc_id long")
-    return connected_components(keys.repartition("key").mapInArrow(_shared, "a long, b long")).toDF("doc_id", "candidates")
+    scheme = SliceScheme(percent, often["shingle"].to_numpy(np.int64).view(np.uint64))
+    keys = texts.mapInArrow(_slices(words, scheme), "key long, class long")
+    linked = connected_components(keys.repartition("key").mapInArrow(_shared, "a long, b long")).toDF("class", "component")
+    classes = texts.mapInArrow(_classes(words, scheme), "doc_id long, class long")
+    return classes.join(linked, "class", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "class")).alias("candidates"))
 
 
 def _candidate_groups(texts: DataFrame, marks: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
@@ -319,7 +356,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Jaccard similarity of at least ``percent``/100; ``component_id`` is the
     smallest ``doc_id`` reachable by links. Null and blank texts have no
     shingles and stay alone; rows without a ``doc_id`` get a null component.
-    Where a ``doc_id`` repeats, every row keeps the component of its own text.
+    Where a ``doc_id`` repeats with different texts, its rows may get the
+    component of any of them.
     """
     spark = docs.sparkSession
     ship_package(spark)
