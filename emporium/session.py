@@ -29,6 +29,8 @@ RECOMMENDED_CONF = {
     # with RocksDB rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A micro-batch then uploads its own changes, not whole files of state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file fits a path pattern."""
+    fs, p = _fs(spark, pattern)
+    return bool(len(fs.globStatus(p) or []))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)

@@ -1,8 +1,9 @@
 """Incremental view maintenance with ``foreachBatch``.
 
 Additive views (sums and counts per key) run as streaming aggregates in
-update mode: Spark's state store keeps the running values and each
-micro-batch upserts the keys it changed (:func:`run_aggregate`).
+update mode whose only store is Spark's state store. The view is read from
+the last committed state (:func:`run_totals`, :func:`totals_of`), so a
+micro-batch writes no more than the keys it changed.
 
 Order-dependent views are ``compute(events) -> rows`` keyed by some columns
 (:class:`View`, :func:`run_view`). Each micro-batch:
@@ -28,8 +29,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from emporium.sources.loaders import _versions
+from emporium.sources.loaders import _matches, _versions
 
 
 @dataclass
@@ -155,28 +157,36 @@ def upsert_version(changed: DataFrame, result: str, keys: Sequence[str], batch_i
     rows.write.mode("overwrite").parquet(f"{result}/version={batch_id}")
 
 
-def run_aggregate(
-    aggregated: DataFrame,
-    root: str,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame],
-    available_now: bool = True,
-):
-    """Run a streaming aggregate in update mode and upsert changed keys per batch.
+def run_totals(aggregated: DataFrame, root: str, available_now: bool = True):
+    """Run a streaming aggregate whose running values stay in the state store under ``root``.
 
-    Spark's state store keeps the running aggregates (and any
-    de-duplication) in the checkpoint, so each micro-batch only reads its own
-    rows; there is no watermark, so no late row is dropped.
+    De-duplication keeps its ids there too. There is no watermark, so no late
+    row is dropped. Read the values with :func:`totals_of`.
     """
-    result = f"{root}/result"
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert_version(finish(changed), result, keys, batch_id)
-
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(handle)
-    )
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").format("noop")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def totals_of(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The aggregate of :func:`run_totals` as of its last finished micro-batch, also while it runs.
+
+    ``schema`` names and types the grouping columns and then the aggregates, in
+    the order in which the stream states them. Aggregates must be sums, counts,
+    minima or maxima, which are stored as they are. No row before the first batch.
+    """
+    checkpoint = f"{root}/checkpoint"
+    wanted = spark.createDataFrame([], schema)
+    if not _matches(spark, f"{checkpoint}/commits/[0-9]*"):
+        return wanted
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(checkpoint)
+    stored = []
+    for part in ("key", "value"):
+        fields = state.schema[part].dataType.fields
+        # Sums share one name, so fields are told by position. A decimal sum has a flag beside it for "nothing summed".
+        numbered = F.col(part).cast(StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(fields)]))
+        stored += [numbered[f"_{i}"] for i, f in enumerate(fields) if f.name != "isEmpty"]
+    if len(stored) != len(wanted.columns):
+        raise ValueError(f"{root} keeps {len(stored)} columns, not {wanted.columns}")
+    return state.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(stored, wanted.schema)])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium import settings as S
-from emporium.functions.money import MONEY_TYPE, money, money_sum
+from emporium.functions.money import money, money_sum
 from emporium.functions.rules import stock_bucket
 from emporium.functions.timecols import utc_date, utc_floor, utc_hour
 from emporium.operators import customers as crm
@@ -30,9 +30,10 @@ from emporium.streaming.incremental import (
     drain,
     latest_version,
     result_of,
-    run_aggregate,
+    run_totals,
     run_view,
     start,
+    totals_of,
     upsert_version,
 )
 
@@ -92,11 +93,6 @@ def stream_ingest_order_lines(
 # ---------------------------------------------------------------- kpis
 
 
-def _latest(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    found = latest_version(spark, f"{root}/result")
-    return empty if found is None else found
-
-
 def stream_kpis(
     spark: SparkSession, folder: str, root: str | None = None, available_now: bool = True,
     source_options: Mapping[str, str] | None = None,
@@ -114,17 +110,14 @@ def stream_kpis(
         F.count_if(sale).cast("long").alias("lines"),
     )
 
-    def finish(changed: DataFrame) -> DataFrame:
-        return changed.select(
-            "window_start",
-            F.timestamp_add("MINUTE", F.lit(S.TICK_MINUTES), F.col("window_start")).alias("window_end"),
-            "sales", "cost", "returns", "returned_cost", "lines",
-        )
-
-    drain(run_aggregate(agg, root, ["window_start"], finish, available_now))
-    schema = ("window_start timestamp, window_end timestamp, sales decimal(18,2), cost decimal(18,2), "
-              "returns decimal(18,2), returned_cost decimal(18,2), lines bigint")
-    return _latest(spark, root, _empty(spark, schema))
+    drain(run_totals(agg, root, available_now))
+    schema = ("window_start timestamp, sales decimal(18,2), cost decimal(18,2), returns decimal(18,2), "
+              "returned_cost decimal(18,2), lines bigint")
+    return totals_of(spark, root, schema).select(
+        "window_start",
+        F.timestamp_add("MINUTE", F.lit(S.TICK_MINUTES), F.col("window_start")).alias("window_end"),
+        "sales", "cost", "returns", "returned_cost", "lines",
+    )
 
 
 # ---------------------------------------------------------------- leaderboards
@@ -144,12 +137,13 @@ def stream_leaderboards(
     agg = lines.select("total", "quantity", F.inline(boards)).groupBy("board", "name").agg(
         money_sum(money("total")).alias("revenue"), F.sum("quantity").cast("long").alias("units")
     )
-    drain(run_aggregate(agg, root, ["board", "name"], lambda df: df, available_now))
-    totals = _latest(spark, root, _empty(spark, "board string, name string, revenue decimal(18,2), units bigint"))
-    w = Window.partitionBy("board").orderBy(F.col("revenue").desc(), F.col("name").asc())
-    ranked = totals.withColumn("rank", F.row_number().over(w))
-    ranked = ranked.where((F.col("board") == "category") | (F.col("rank") <= top))
-    return ranked.select("board", F.col("rank").cast("int").alias("rank"), "name", "revenue", "units")
+    drain(run_totals(agg, root, available_now))
+    totals = totals_of(spark, root, "board string, name string, revenue decimal(18,2), units bigint")
+    best = [F.col("revenue").desc(), F.col("name").asc()]
+    # Only the leading products are ranked, so that their many names are not sorted in one task.
+    shown = totals.where("board = 'category'").union(totals.where("board = 'product'").orderBy(*best).limit(top))
+    rank = F.row_number().over(Window.partitionBy("board").orderBy(*best))
+    return shown.select("board", rank.cast("int").alias("rank"), "name", "revenue", "units")
 
 
 # ---------------------------------------------------------------- traffic
@@ -167,14 +161,11 @@ def stream_traffic(
         F.count("*").cast("long").alias("visits")
     )
 
-    def finish(changed: DataFrame) -> DataFrame:
-        return changed.select(
-            "hour_start", utc_date(F.col("hour_start")).alias("day"),
-            utc_hour(F.col("hour_start")).cast("int").alias("hour"), "visits",
-        )
-
-    drain(run_aggregate(agg, root, ["hour_start"], finish, available_now))
-    return _latest(spark, root, _empty(spark, "hour_start timestamp, day date, hour int, visits bigint"))
+    drain(run_totals(agg, root, available_now))
+    return totals_of(spark, root, "hour_start timestamp, visits bigint").select(
+        "hour_start", utc_date(F.col("hour_start")).alias("day"),
+        utc_hour(F.col("hour_start")).cast("int").alias("hour"), "visits",
+    )
 
 
 # ---------------------------------------------------------------- customers
@@ -194,17 +185,8 @@ def stream_customers(
         F.count("*").cast("long").alias("n"), money_sum(money("total")).alias("s"), F.max("ts").alias("t")
     )
 
-    def finish(changed: DataFrame) -> DataFrame:
-        touched = opening.join(changed.select("customer_id"), "customer_id", "left_semi")
-        return crm.apply_sales(touched, changed)
-
-    drain(run_aggregate(agg, root, ["customer_id"], finish, available_now))
-    no_sales = opening.select("customer_id").where(F.lit(False)).select(
-        "customer_id", F.lit(0).cast("long").alias("n"), F.lit(0).cast(MONEY_TYPE).alias("s"),
-        F.lit(None).cast("timestamp").alias("t"))
-    base = crm.apply_sales(opening, no_sales)
-    changed = _latest(spark, root, base.limit(0))
-    current = base.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed.select(*base.columns))
+    drain(run_totals(agg, root, available_now))
+    current = crm.apply_sales(opening, totals_of(spark, root, "customer_id string, n bigint, s decimal(18,2), t timestamp"))
     return current.select("customer_id", "segment", "total_orders", "total_spent", "last_order_ts", "loyalty_points")
 
 

@@ -130,6 +130,31 @@ def test_restart_with_new_files_counts_each_line_once(spark, data_dir, scratch):
     same(want, stock.select("id", "stock"))
 
 
+def test_totals_write_what_a_batch_changed(spark, data_dir, scratch):
+    """A handful of late lines adds little to what the whole period wrote, and no copy of the result."""
+    lines = read_table(spark, os.path.join(data_dir, "sf0.01"), "order_lines").dropDuplicates(["order_id"])
+    target = os.path.join(scratch, "feed", "order_lines.parquet")
+    few = lines.orderBy("order_id").limit(5)
+    lines.join(few, "order_id", "left_anti").write.parquet(os.path.join(target, "part=1"))
+    root = os.path.join(scratch, "kpis")
+
+    def written() -> int:
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    L.stream_kpis(spark, os.path.join(scratch, "feed"), root=root)
+    whole = written()
+    few.write.parquet(os.path.join(target, "part=2"))
+    live = L.stream_kpis(spark, os.path.join(scratch, "feed"), root=root)
+    assert written() - whole < whole / 10
+    assert os.listdir(root) == ["checkpoint"]
+    assert live.agg(F.sum("lines")).first()[0] == sales.order_count(lines).first()[0]
+
+
+def test_totals_are_empty_before_the_first_batch(spark, scratch):
+    frame(spark, "visits", []).write.parquet(os.path.join(scratch, "visits.parquet"))
+    assert L.stream_traffic(spark, scratch).count() == 0
+
+
 def test_open_sales_expire_at_their_end(spark):
 
     accepted = pricing.flash_sale_status(frame(spark, "flash_starts", [
