@@ -347,7 +347,7 @@ def order_lines_from_checkouts(booked: DataFrame, products: DataFrame) -> DataFr
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "cost_price")
     j = booked.join(names, "product_id", "left")
     return j.select(
-        F.concat_ws("-", F.col("confirmation_no"), F.col("product_id")).alias("order_id"),
+        F.concat_ws("-", F.col("cart_id").cast("string"), F.col("product_id")).alias("order_id"),
         "product_id", "product_name", "category", "quantity", "unit_price",
         money("cost_price").alias("unit_cost"), "total", "profit",
         F.lit(False).alias("is_return"), F.lit(True).alias("manual"), "ts", "customer_id",

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,49 @@ def commit_checkouts(spark: SparkSession, store: Store, booking: str, cart_event
     return {"booked": booked, "failed": failed}
 
 
+def store_rows(spark: SparkSession, store: Store) -> DataFrame:
+    """The newest versions of the three tables a booking changes, as one list of rows to compare or audit.
+
+    ``quantity`` and ``amount`` are a line's units and total, a product's stock
+    and list price, or a customer's orders and spending.
+    """
+    lines = spark.read.parquet(store.order_lines)
+    parts = [
+        ("order_lines", lines, "order_id", "quantity", "total", F.col("ts"), None),
+        ("products", _raw_products(spark, store), "id", "quantity", "selling_price", F.lit(None), None),
+        ("customers", read_latest(spark, store.customers), "customer_id", "total_orders", "total_spent", F.col("last_order_ts"), "customer"),
+    ]
+    rows = [
+        table.select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_id"), F.col(quantity).cast("int").alias("quantity"),
+            F.col(amount).cast(MONEY_TYPE).alias("amount"), ts.cast("timestamp").alias("ts"),
+            (F.col("segment") if person else F.lit(None).cast("string")).alias("segment"),
+            (F.col("loyalty_points") if person else F.lit(None)).cast("int").alias("loyalty_points"),
+        )
+        for name, table, key, quantity, amount, ts, person in parts
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+STORE_AFTER_CHECKOUTS_SQL = f"""
+WITH b AS ({carts.BOOK_CHECKOUTS_SQL}),
+moved AS (SELECT product_id AS id, SUM(quantity) AS units FROM b GROUP BY 1),
+a AS (SELECT customer_id, COUNT(*) AS n, SUM(total) AS s, MAX(ts) AS t FROM b GROUP BY 1),
+c AS (SELECT c.*, a.n, a.t, CAST(total_orders + COALESCE(a.n, 0) AS INTEGER) AS orders,
+             CAST(CAST(total_spent AS DECIMAL(18,2)) + COALESCE(a.s, 0) AS DECIMAL(18,2)) AS spent
+      FROM customers c LEFT JOIN a USING (customer_id))
+SELECT 'order_lines' AS table_name, order_id AS row_id, quantity, CAST(total AS DECIMAL(18,2)) AS amount, ts,
+       NULL AS segment, NULL AS loyalty_points FROM (SELECT DISTINCT * FROM order_lines)
+UNION ALL SELECT 'order_lines', CAST(cart_id AS VARCHAR) || '-' || product_id, quantity, total, ts, NULL, NULL FROM b
+UNION ALL SELECT 'products', id, CAST(quantity - COALESCE(units, 0) AS INTEGER), CAST(selling_price AS DECIMAL(18,2)), NULL, NULL, NULL
+          FROM products LEFT JOIN moved USING (id)
+UNION ALL SELECT 'customers', customer_id, orders, spent, CASE WHEN n > 0 THEN greatest(t, last_order_ts) ELSE last_order_ts END,
+                 CASE WHEN n IS NULL THEN segment WHEN spent >= 75000 OR orders >= 15 THEN 'VIP' WHEN orders >= 3 THEN 'Regular' ELSE 'New' END,
+                 CASE WHEN n > 0 THEN CAST(floor(spent / 100) AS INTEGER) ELSE loyalty_points END
+          FROM c
+"""
+
+
 def commit_sales(spark: SparkSession, store: Store, booking: str, requests: DataFrame) -> dict[str, DataFrame]:
     """Book purchase requests: lines, lower stock, and the requests that got nothing."""
     products = _raw_products(spark, store)

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import activity, affinity, carts, catalog, churn, dashboard, inventory, messages, orders, pricing, quality, retention, sales
+from emporium.operators import activity, affinity, attribution, carts, catalog, churn, cube, dashboard, inventory, messages, orders, pricing, quality, retention, sales
 from emporium.operators import customers as crm
 from emporium.operators import price_history as prices
 from emporium.operators import traffic
@@ -309,6 +309,17 @@ def book_checkouts(spark: SparkSession, folder: str) -> DataFrame:
     return commit_checkouts(spark, _fresh_store(spark, folder), "checkouts", _t(spark, folder, "cart_events"))["booked"]
 
 
+def book_checkouts_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines, products and customers of a store after all its checkouts were booked into it."""
+    from emporium.plans.booking import commit_checkouts, store_rows
+    from emporium.sources.loaders import ingest_order_lines as store_lines
+
+    store = _fresh_store(spark, folder)
+    store_lines(spark, _t(spark, folder, "order_lines"), store.order_lines)
+    commit_checkouts(spark, store, "checkouts", _t(spark, folder, "cart_events"))
+    return store_rows(spark, store)
+
+
 def checkout_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return carts.checkout_receipts(_t(spark, folder, "cart_events"), _t(spark, folder, "products"))
 
@@ -486,6 +497,14 @@ def restock_forecast(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.sales_by_device(_t(spark, folder, "order_lines"), _t(spark, folder, "visits"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.sales_cube(_t(spark, folder, "order_lines"), _t(spark, folder, "customers"))
+
+
 # ---------------------------------------------------------------- recommendations and price history
 
 
