@@ -102,9 +102,9 @@ def store_rows(spark: SparkSession, store: Store) -> DataFrame:
     """
     lines = spark.read.parquet(store.order_lines)
     parts = [
-        ("order_lines", lines, "order_id", "quantity", "total", F.col("ts"), None),
-        ("products", _raw_products(spark, store), "id", "quantity", "selling_price", F.lit(None), None),
-        ("customers", read_latest(spark, store.customers), "customer_id", "total_orders", "total_spent", F.col("last_order_ts"), "customer"),
+        ("order_lines", lines, "order_id", "quantity", "total", F.col("ts"), False),
+        ("products", _raw_products(spark, store), "id", "quantity", "selling_price", F.lit(None), False),
+        ("customers", read_latest(spark, store.customers), "customer_id", "total_orders", "total_spent", F.col("last_order_ts"), True),
     ]
     rows = [
         table.select(

@@ -501,6 +501,15 @@ def sales_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.sales_by_device(_t(spark, folder, "order_lines"), _t(spark, folder, "visits"))
 
 
+def forget_customers(spark: SparkSession, folder: str, city: str = "Lindmoor") -> DataFrame:
+    """What the store still holds about its customers after those of one city asked to be forgotten."""
+    from emporium.plans import privacy
+
+    tables = {name: _t(spark, folder, name) for name in privacy.ROW_IDS}
+    ids = tables["customers"].where(F.col("city") == city).select("customer_id")
+    return privacy.personal_rows(privacy.forget_customers(spark, tables, ids, fresh_folder(spark, "forget_customers")))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.sales_cube(_t(spark, folder, "order_lines"), _t(spark, folder, "customers"))
 
