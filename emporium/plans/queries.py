@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import activity, affinity, attribution, carts, catalog, churn, cube, dashboard, inventory, messages, orders, pricing, quality, retention, sales
+from emporium.operators import activity, affinity, attribution, carts, catalog, churn, cube, dashboard, forecast, inventory, messages, orders, pricing, quality, retention, sales
 from emporium.operators import customers as crm
 from emporium.operators import price_history as prices
 from emporium.operators import traffic
@@ -510,6 +510,10 @@ def forget_customers(spark: SparkSession, folder: str, city: str = "Lindmoor") -
     return privacy.personal_rows(privacy.forget_customers(spark, tables, ids, fresh_folder(spark, "forget_customers")))
 
 
+def demand_forecast(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 12, 25, tzinfo=timezone.utc)) -> DataFrame:
+    return forecast.demand_forecast(_t(spark, folder, "products"), _t(spark, folder, "order_lines"), as_of)
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     return cube.sales_cube(_t(spark, folder, "order_lines"), _t(spark, folder, "customers"))
 
