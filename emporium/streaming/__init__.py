@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep the store's live views current.
 
-Every job reads its feed as a stream and maintains a result table by
-recomputing only the keys each micro-batch touches (see
-:mod:`emporium.streaming.incremental`). Results do not depend on batch
+Every job reads its feed as a stream. Totals stay in the stream's own state and
+are read from there; order-dependent views are recomputed for the keys that a
+micro-batch touches (see :mod:`emporium.streaming.incremental`). Results do not depend on batch
 boundaries or arrival order, no event is dropped for being late, and a
 restart resumes from the checkpoint without double counting.
 """
