@@ -357,10 +357,9 @@ def order_lines_from_checkouts(booked: DataFrame, products: DataFrame) -> DataFr
 
 def sale_requests(order_lines: DataFrame) -> DataFrame:
     """Single-product purchase requests: the distinct non-manual sales lines."""
-    lines = distinct_lines(order_lines, "product_id", "customer_id", "quantity", "ts", "is_return", "manual")
-    return lines.where(~F.col("is_return") & ~F.col("manual") & F.col("product_id").isNotNull()).select(
-        F.col("order_id").alias("request_id"), "product_id", "customer_id", "quantity", "ts"
-    )
+    # Copies are equal, so the filter may come first and reaches the scan.
+    asked = order_lines.where(~F.col("is_return") & ~F.col("manual") & F.col("product_id").isNotNull())
+    return distinct_lines(asked, "product_id", "customer_id", "quantity", "ts").withColumnRenamed("order_id", "request_id")
 
 
 def book_sales(requests: DataFrame, products: DataFrame) -> DataFrame:

@@ -36,15 +36,21 @@ _EVENT = f"""id string, ts timestamp, kind int, n long, s string, step int, delt
 payment_method string, eta_minutes int, returned_at timestamp, selling_price {MONEY_TYPE}, cost_price {MONEY_TYPE}, discount decimal(5,2)"""
 
 
-def _events(products: DataFrame, **tables: DataFrame) -> DataFrame:
-    """Everything that happens to a known product, in one table."""
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` worked out once for all their readers."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _events(products: DataFrame, folder: str, **tables: DataFrame) -> DataFrame:
+    """Everything that happens to a known product, in one table; what several steps read is kept in ``folder``."""
     empty = products.sparkSession.createDataFrame([], _EVENT)
     add = lambda events, rows: events.unionByName(rows, allowMissingColumns=True)
     held = carts.cart_state(tables["cart_events"], products).where("checked_out")
     checkouts = held.join(carts.first_checkouts(tables["cart_events"]), "cart_id").select(
         F.col("product_id").alias("id"), F.col("checkout_ts").alias("ts"), F.lit(CHECKOUT).alias("kind"), F.col("cart_id").alias("n"),
         F.col("quantity").cast("long").alias("wanted"), "customer_id", "payment_method", "eta_minutes")
-    requests = carts.sale_requests(tables["order_lines"])
+    requests = _stored(carts.sale_requests(tables["order_lines"]), f"{folder}/requests")
     asked = tables["return_requests"].select(F.col("order_id").alias("request_id"), "request_id", "ts")
     asked = asked.toDF("request_id", "return_id", "return_ts").join(requests.select("request_id", "ts"), "request_id").where("return_ts >= ts")
     first = asked.groupBy("request_id").agg(F.min(F.struct("return_ts", "return_id")).alias("r")).select("request_id", "r.*")
@@ -64,7 +70,7 @@ def _events(products: DataFrame, **tables: DataFrame) -> DataFrame:
     known = products.select("id", F.greatest("quantity", F.lit(0)).cast("long").alias("opening"), money("selling_price").alias("p0"),
                             money("cost_price").alias("c0"), F.col("discount").cast("decimal(5,2)").alias("d0"))
     zero = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "step")}
-    events = events.select(*[zero.get(c, F.col(c)) for c in events.columns]).fillna("", ["s"])
+    events = _stored(events.select(*[zero.get(c, F.col(c)) for c in events.columns]).fillna("", ["s"]), f"{folder}/happened")
     values = ["selling_price", "cost_price", "discount"]
     priced = last_known(events, ["id"], [F.col(c) for c in _ORDER], values, utc_hour_index(F.col("ts"))).join(known, "id")
     return priced.withColumns({v: F.coalesce(v, start) for v, start in zip(values, ("p0", "c0", "d0"))}).drop("p0", "c0", "d0")
@@ -87,7 +93,7 @@ def replayed(products: DataFrame, steps: DataFrame, product_edits: DataFrame, ca
     """
     spark = products.sparkSession
     folder = fresh_folder(spark, "replay")
-    events = _events(products, steps=steps, product_edits=product_edits, cart_events=cart_events, order_lines=order_lines,
+    events = _events(products, folder, steps=steps, product_edits=product_edits, cart_events=cart_events, order_lines=order_lines,
                      return_requests=return_requests, restocks=restocks)
     events.write.parquet(f"{folder}/events")
     todo, done, turn = spark.read.parquet(f"{folder}/events"), None, 0
