@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import money, money_sum
@@ -23,9 +23,9 @@ def sales_cube(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     segment are the customer's, null for guests and unknown customers.
 
     The lines are first reduced to one row per month, category and customer.
-    Subtotals over month and category still keep customers apart, so each
-    buyer is one row there and is counted once without a distinct count; only
-    then are customers added up by city and segment.
+    There each buyer is marked where they first buy in all, in a month and in a
+    category, so that marks add up to distinct buyers like any other sum. All
+    subtotals then come from one small table without customers.
     """
     lines = lines_of(order_lines, "customer_id", "category", "ts", "is_return", "total", "profit", "quantity")
     sale = ~F.col("is_return")
@@ -38,21 +38,33 @@ def sales_cube(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
         F.max(sale).alias("bought"),
     )
     people = customers.select("customer_id", "city", "segment", F.lit(True).alias("known"))
-    least = least.join(people, "customer_id", "left").withColumn("bought", F.col("bought") & F.coalesce("known", F.lit(False)))
+    least = least.join(people, "customer_id", "left").withColumn("bought", F.col("bought") & F.coalesce("known", F.lit(False))).drop("known")
+    marked = _mark_buyers(least, ("customer_id", "city", "segment"))
 
-    sums = [*[money_sum(c).alias(c) for c in ("sales", "returns", "profit")], F.sum("units").alias("units")]
-    person = ("customer_id", "city", "segment")
-    by_person = least.groupingSets(
-        [[*chosen, *person] for chosen in _subsets(("month", "category"))], "month", "category", *person
-    ).agg(F.grouping("month").alias("all_months"), F.grouping("category").alias("all_categories"), *sums, F.max("bought").alias("bought"))
-
-    time = ("all_months", "all_categories", "month", "category")
-    cube = by_person.groupingSets([[*time, *chosen] for chosen in _subsets(("city", "segment"))], *time, "city", "segment").agg(
-        F.grouping("city").alias("all_cities"), F.grouping("segment").alias("all_segments"), *sums, F.count_if("bought").alias("buyers")
-    )
+    dimensions = ("month", "category", "city", "segment")
+    sums = [*[money_sum(c).alias(c) for c in ("sales", "returns", "profit")], *[F.sum(c).alias(c) for c in ("units", *_MARKS)]]
     flags = {"month": "all_months", "category": "all_categories", "city": "all_cities", "segment": "all_segments"}
+    cube = marked.groupBy(*dimensions).agg(*sums).groupingSets([[*chosen] for chosen in _subsets(dimensions)], *dimensions).agg(
+        *[F.grouping(name).alias(flag) for name, flag in flags.items()], *sums)
+    by_month, by_category = F.col("all_months") == 0, F.col("all_categories") == 0
+    buyers = F.when(by_month & by_category, F.col("new_in_both")).when(by_month, F.col("new_in_month")).when(
+        by_category, F.col("new_in_category")).otherwise(F.col("new"))
     grouped_by = F.concat_ws(",", *[F.when(F.col(flag) == 0, F.lit(name)) for name, flag in flags.items()])
-    return cube.select(grouped_by.alias("grouped_by"), *flags, "sales", "returns", "profit", "units", "buyers")
+    return cube.select(grouped_by.alias("grouped_by"), *flags, "sales", "returns", "profit", "units", buyers.alias("buyers"))
+
+
+_MARKS = ("new", "new_in_month", "new_in_category", "new_in_both")
+
+
+def _mark_buyers(rows: DataFrame, person: tuple[str, ...]) -> DataFrame:
+    """Add 1 where a person first buys in all, in the month, in the category and in both, else 0."""
+    in_time = Window.partitionBy(*person).orderBy(F.desc("bought"), "month", "category")
+    in_category = Window.partitionBy(*person, "category").orderBy(F.desc("bought"), "month")
+    first = F.row_number().over(in_time) == 1
+    other_month = ~F.lag("month").over(in_time).eqNullSafe(F.col("month"))
+    other_category = ~F.lag("category").over(in_time).eqNullSafe(F.col("category"))
+    marks = (first, first | other_month, F.row_number().over(in_category) == 1, first | other_month | other_category)
+    return rows.select("*", *[(F.col("bought") & mark).cast("int").alias(name) for name, mark in zip(_MARKS, marks)])
 
 
 SALES_CUBE_SQL = """

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from emporium.operators.carts import sale_requests
-from rows import frame, line
+from emporium.operators.cube import sales_cube
+from rows import at, frame, line
 
 
 def test_purchase_requests_are_filtered_before_copies_are_dropped(spark):
@@ -12,3 +13,18 @@ def test_purchase_requests_are_filtered_before_copies_are_dropped(spark):
     assert [r.request_id for r in requests.collect()] == ["a"]
     plan = requests._jdf.queryExecution().optimizedPlan().toString()
     assert "manual" not in plan[: plan.index("Aggregate")] + plan.split("Aggregate")[1].split("\n")[0]
+
+
+def test_subtotals_do_not_multiply_the_rows_of_customers(spark):
+    lines = [line("a"), line("b", ts=at(days=40)), line("c", ts=at(days=40), category="Pets"), line("d", customer_id="C2"),
+             line("e", customer_id="C3", is_return=True), line("f", customer_id="nobody")]
+    people = [dict(customer_id=c, name=c, city="Hatherly", segment="New") for c in ("C1", "C2", "C3")]
+    cube = sales_cube(frame(spark, "order_lines", lines), frame(spark, "customers", people))
+    buyers = {(r.grouped_by, str(r.month)[:7], r.category): r.buyers for r in cube.where("city is null and segment is null").collect()
+              if "city" not in r.grouped_by and "segment" not in r.grouped_by}
+    assert buyers == {
+        ("", "None", None): 2, ("month", "2026-10", None): 2, ("month", "2026-11", None): 1, ("category", "None", "Tools"): 2,
+        ("category", "None", "Pets"): 1, ("month,category", "2026-10", "Tools"): 2, ("month,category", "2026-11", "Tools"): 1,
+        ("month,category", "2026-11", "Pets"): 1}
+    expands = [x for x in cube._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Expand" in x]
+    assert expands and not any("customer_id" in x for x in expands)
