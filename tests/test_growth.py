@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from emporium.functions.search import match_names
 from emporium.operators.carts import sale_requests
 from emporium.operators.cube import sales_cube
-from rows import at, frame, line
+from emporium.operators.messages import shopper_answers
+from rows import at, frame, line, product
+
+
+def _message(n: int, text: str, channel: str = "shopper") -> dict:
+    return dict(message_id=n, channel=channel, customer_id="C1", ts=at(days=1), text=text)
 
 
 def test_purchase_requests_are_filtered_before_copies_are_dropped(spark):
@@ -28,3 +36,23 @@ def test_subtotals_do_not_multiply_the_rows_of_customers(spark):
         ("month,category", "2026-11", "Pets"): 1}
     expands = [x for x in cube._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Expand" in x]
     assert expands and not any("customer_id" in x for x in expands)
+
+
+def test_shopper_answers_read_the_order_lines_once(spark, scratch):
+    frame(spark, "order_lines", [line("a", manual=True), line("b", customer_id="C2")]).write.parquet(f"{scratch}/lines")
+    messages = frame(spark, "messages", [_message(1, "my orders"), _message(2, "thanks")])
+    answers = shopper_answers(messages, frame(spark, "customers", []), spark.read.parquet(f"{scratch}/lines"), frame(spark, "products", [product("P1")]))
+    assert {(r.message_id, r.status, r.item_id) for r in answers.collect()} == {(1, "ok", "a"), (2, "no_data", None)}
+    assert not any(f"{scratch}/lines" in path for path in answers.inputFiles())
+
+
+def test_rows_that_share_a_common_word_do_not_all_meet_every_term(spark):
+    rows = [product(f"P{n:03}", name=f"lamp {'red' if n % 2 else 'blue'}", category="x", rating=float(n % 5)) for n in range(200)]
+    asked = spark.createDataFrame([(1, "a red lamp"), (2, "any lamp"), (3, "blue lamp?"), (4, "nothing")], "k int, t string")
+    order = [F.desc("rating"), F.asc("id")]
+    texts, best = match_names(asked, "k", "t", frame(spark, "products", rows), "id", ("name", "brand", "category"), order, 2)
+    found = {}
+    for r in best.orderBy("__term", "__r").collect():
+        found.setdefault(r["__term"], []).append((r.id, r["__words"]))
+    assert found == {"red lamp": [("P009", 2), ("P019", 2)], "lamp": [("P004", 1), ("P009", 1)], "blue lamp": [("P004", 2), ("P014", 2)]}
+    assert {r.k: r.term for r in texts.collect()} == {1: "red lamp", 2: "lamp", 3: "blue lamp", 4: None}
