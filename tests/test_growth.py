@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from emporium.functions.search import match_names
 from emporium.operators.carts import sale_requests
 from emporium.operators.cube import sales_cube
-from emporium.operators.messages import shopper_answers
+from emporium.operators.messages import message_slots, shopper_answers
 from rows import at, frame, line, product
 
 
@@ -56,3 +58,13 @@ def test_rows_that_share_a_common_word_do_not_all_meet_every_term(spark):
         found.setdefault(r["__term"], []).append((r.id, r["__words"]))
     assert found == {"red lamp": [("P009", 2), ("P019", 2)], "lamp": [("P004", 1), ("P009", 1)], "blue lamp": [("P004", 2), ("P014", 2)]}
     assert {r.k: r.term for r in texts.collect()} == {1: "red lamp", 2: "lamp", 3: "blue lamp", 4: None}
+
+
+def test_slots_broadcast_neither_messages_nor_names(spark):
+    messages = frame(spark, "messages", [_message(1, "price of acme tools"), _message(2, "find Ines", "admin")])
+    people = [dict(customer_id="C1", name="Ines Oakes", city="Hatherly", segment="New")]
+    slots = message_slots(messages, frame(spark, "products", [product("P1")]), frame(spark, "customers", people))
+    got = {r.message_id: (r.customer_term, r.product_term, r.category) for r in slots.collect()}
+    assert got == {1: (None, "acme tool", "Tools"), 2: ("ine", None, None)}
+    plan = slots._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"BroadcastHashJoin \[(?:message_id|__word|__key)#", plan)
