@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -54,3 +56,15 @@ def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
 def sample_of(rows: DataFrame, n: int) -> DataFrame:
     """``n`` rows by a hash of their ``doc_id``, the same in every run; small enough to broadcast."""
     return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n))
+
+
+def release_memory() -> None:
+    """Give memory that is free again back to the system.
+
+    Arrow and the C library keep it for later use otherwise, and a session's
+    own process would hold what fitting a model once took until it ends.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None  # only glibc has it
+    if trim:
+        trim(0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import rows_where
+from emporium.llm.batches import release_memory, rows_where
 from emporium.llm.shingles import text_slices
 
 FEATURES = 1 << 16
@@ -191,6 +191,8 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             return float(np.average(losses, weights=share[labels[aside]]))
 
         temperature = min(np.geomspace(0.05, 20, 121), key=loss)
+    del rows, features, shares, texts
+    release_memory()
     return LanguageModel(languages, np.pad(w * idf * scale, ((0, 0), (0, 1))).astype(np.float32), bias, float(temperature))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import ranges, rows_where, sample_of
+from emporium.llm.batches import ranges, release_memory, rows_where, sample_of
 from emporium.llm.shingles import mix, text_slices, word_hashes
 
 #: Labelled documents of each kind that serve as examples.
@@ -96,13 +96,21 @@ class ExampleIndex:
         common = self.length > COMMON * examples
         self.place = np.where(common, np.cumsum(common) - 1, -1)
         self.rows = np.zeros((int(common.sum()), examples), np.float32)
-        full = common[term]
-        self.rows[self.place[term[full]], example[full]] = weight[full]
-        listed = np.flatnonzero(~full)
-        listed = listed[np.argsort(term[listed], kind="stable")]
-        self.example, self.weight = example[listed].astype(np.int32), weight[listed].astype(np.float32)
         self.length[common] = 0
         self.start = np.cumsum(self.length) - self.length
+        listed = int(self.length.sum())
+        self.example, self.weight = np.empty(listed, np.int32), np.empty(listed, np.float32)
+        end = self.start.copy()  # of each list, as far as it is filled
+        for a in range(0, len(term), ENTRIES):  # in parts, as sorting all entries at once takes several times their memory
+            e, t, w = (x[a : a + ENTRIES] for x in (example, term, weight))
+            full = common[t]
+            self.rows[self.place[t[full]], e[full]] = w[full]
+            order = np.flatnonzero(~full)
+            order = order[np.argsort(t[order], kind="stable")]
+            t = t[order]
+            at = end[t] + np.arange(len(t)) - np.searchsorted(t, t)
+            self.example[at], self.weight[at] = e[order], w[order]
+            end += np.bincount(t, minlength=terms)
         self.blocks = np.array_split(np.arange(examples), max(1, examples // BLOCK))
         self.most = np.stack([self.rows[:, b].max(1, initial=0) for b in self.blocks], 1)
 
@@ -262,6 +270,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     for i in np.flatnonzero(label):
         toxic[np.searchsorted(terms, own[i])] += 1
     del own
+    release_memory()
     weight = preference(toxic, held - toxic, n_toxic, len(label) - n_toxic)
     vocabulary = Vocabulary(terms)
 
@@ -288,18 +297,25 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     for start, data, offsets in text_slices(rows.column("text")):
         row, term, w = model.vectors(data, offsets)
         vectors.append(((row + start).astype(np.int32), term.astype(np.int32), w))
-    example, term, w = map(np.concatenate, zip(*vectors))
-    del vectors
+    columns = [list(c) for c in zip(*vectors)]
+    del vectors, row, term, w
+    example, term, w = (np.concatenate(columns.pop(0)) for _ in range(3))  # each column's parts go before the next is joined
+    release_memory()
     order = alike_together(len(label), example, term, w)
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    model.index = ExampleIndex(len(terms), len(label), place[example], term, w)
+    example = place[example]
+    model.index = ExampleIndex(len(terms), len(label), example, term, w)
+    del example, term, w
     model.toxic, model.share, model.doc_ids = model.toxic[order], model.share[order], model.doc_ids[order]
     rows = rows.take(pa.array(order))
+    release_memory()
     votes = np.full(len(label), base)
     for row, vote, _ in model.votes(rows.column("text"), themselves=True):
         votes[row] = vote
     model.slope, model.shift = _calibration(votes, model.toxic, model.share)
+    del rows
+    release_memory()
     return model
 
 

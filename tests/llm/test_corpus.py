@@ -7,7 +7,9 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from pathlib import Path
 from urllib.parse import urljoin
 
 import numpy as np
@@ -16,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emporium.llm import bpe, embedding_dedup, exact_dedup, language_id, packing, similarity_join, token_files, token_lengths, tokens, toxicity, url_filters
+from emporium.llm import batches, bpe, embedding_dedup, exact_dedup, language_id, packing, similarity_join, token_files, token_lengths, tokens, toxicity, url_filters
 
 ODD = [None, "", "   ", "A", "a", "one two", "One two", "x " * 3000, "é ß 中文 　 'sit 're  \n\n 12½ !?", "<|endoftext|>"]
 
@@ -261,3 +263,29 @@ def test_nearest_examples_are_found_without_comparing_all(monkeypatch):
     row, term = np.nonzero(rows)
     found, exact = index.cosines(examples, row, term, rows[row, term], 1), rows @ rows.T
     assert np.allclose(found.max(1), exact.max(1), atol=2e-5) and (found < exact - 1e-3).any()
+
+
+def test_index_is_built_in_little_more_than_its_own_memory():
+    draw = np.random.default_rng(7)
+    n, terms = 4_000_000, 50_000
+    term = draw.integers(0, terms, n, np.int32)
+    term[::10] %= 5  # common terms
+    example, weight = draw.integers(0, 4000, n, np.int32), draw.random(n, np.float32)
+    tracemalloc.start()
+    index = toxicity.ExampleIndex(terms, 4000, example, term, weight)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * (index.example.nbytes + index.weight.nbytes)
+    order = np.argsort(term, kind="stable")
+    order = order[term[order] >= 5]
+    assert (index.example == example[order]).all() and (index.weight == weight[order]).all()
+    assert (index.length == np.bincount(term[order], minlength=terms)).all()
+
+
+def test_freed_memory_goes_back_to_the_system():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    pieces = [np.ones(1000) for _ in range(20_000)]
+    del pieces[:-1]  # the last one keeps the C library from shrinking its heap by itself
+    before = resident()
+    batches.release_memory()
+    assert before - resident() > 100_000_000
