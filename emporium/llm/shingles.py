@@ -76,13 +76,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each row's words begin (one more entry than rows).
-
-    With ``longest``, only so many bytes of each word count.
-    """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the rows begins and ends, in order."""
     inside = ~_SPACE[data]
     before = np.empty(len(data) + 1, bool)  # whether the byte before is of the same word
     before[0] = False
@@ -93,13 +88,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, longest: int | None = Non
     after[:-1] = inside
     after[-1] = False
     after[offsets] = False
-    ends = np.flatnonzero(inside & ~after[1:]) + 1
-    if longest:
-        ends = np.minimum(ends, starts + longest)
+    return starts, np.flatnonzero(inside & ~after[1:]) + 1
+
+
+def span_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _power(_ODD, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to ``ends``, the same wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each row's words begin (one more entry than rows)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(span_sums(data), starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

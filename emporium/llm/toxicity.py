@@ -22,26 +22,39 @@ from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
 from emporium.llm.batches import ranges, release_memory, rows_where, sample_of
-from emporium.llm.shingles import mix, text_slices, word_hashes
+from emporium.llm.shingles import mix, span_hashes, span_sums, text_slices, word_spans
 
 #: Labelled documents of each kind that serve as examples.
 EXAMPLES = 2000
 NEIGHBOURS = 15
-#: Terms in more than this share of the examples are held as full rows, others as lists.
-COMMON = 0.07
+#: Terms in more than this share of a block's examples are held as full rows there, others as lists.
+COMMON = 0.06
 #: Examples in a block of the index, about.
-BLOCK = 256
+BLOCK = 900
+#: Texts compared at once.
+TEXTS = 512
 #: List entries added up at once.
-ENTRIES = 1 << 18
-#: Bytes of a word that count, so that inflected forms meet; ``None`` for whole words.
-BEGINNINGS = (None, 4, 5, 6)
+ENTRIES = 1 << 17
+#: Lengths in bytes of the word beginnings that are terms too, so that inflected forms meet; three at most.
+BEGINNINGS = (4, 5, 6)
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashed terms of a slice and where each row's begin, for each kind of term."""
-    for longest in BEGINNINGS:
-        hashes, first = word_hashes(data, offsets, longest)
-        yield mix(hashes + np.uint64(longest or 0)), first
+def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every term in a slice of texts, words first.
+
+    A beginning longer than its word is the word again. It makes no term of its
+    own: the last two bits of a word's hash count such beginnings.
+    """
+    starts, ends = word_spans(data, offsets)
+    sums, lengths = span_sums(data), ends - starts
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    again = sum((lengths < n).astype(np.uint64) for n in BEGINNINGS)
+    rows, hashes = [row], [span_hashes(sums, starts, ends) & ~np.uint64(3) | again]
+    for n in BEGINNINGS:
+        long = np.flatnonzero(lengths >= n)
+        rows.append(row[long])
+        hashes.append(mix(span_hashes(sums, starts[long], starts[long] + n) + np.uint64(n)) & ~np.uint64(3))
+    return np.concatenate(rows), np.concatenate(hashes)
 
 
 class Vocabulary:
@@ -56,35 +69,33 @@ class Vocabulary:
     @cached_property
     def first(self) -> np.ndarray:
         """For all values of the leading bits, the first term that has them or follows."""
-        counts = np.bincount((self.terms >> np.uint64(42)).astype(np.int64), minlength=1 << 22)
-        return np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        counts = np.bincount((self.terms >> np.uint64(43)).astype(np.int64), minlength=1 << 21)
+        return (np.cumsum(counts) - counts).astype(np.int32)
 
     def numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of ``hashes`` are terms, and their numbers."""
-        lead = (hashes >> np.uint64(42)).astype(np.int64)
-        term, end = self.first[lead], self.first[lead + 1]
-        at = np.flatnonzero(term < end)
-        term, end = term[at], end[at]
+        at, term = np.arange(len(hashes)), self.first[(hashes >> np.uint64(43)).astype(np.int64)]
         places, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         while len(at):
-            own = self.terms[term] == hashes[at]
+            inside = term < len(self.terms)
+            if not inside.all():
+                at, term, hashes = at[inside], term[inside], hashes[inside]
+            held = self.terms[term]
+            own = held == hashes
             places.append(at[own])
             numbers.append(term[own])
-            more = ~own & (term + 1 < end)
-            at, term, end = at[more], term[more] + 1, end[more]
+            more = np.flatnonzero(held < hashes)
+            at, term, hashes = at[more], term[more] + 1, hashes[more]
         return np.concatenate(places), np.concatenate(numbers)
 
     def found(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(row, term number, count)`` of every term that occurs in a slice of texts, rows ascending."""
-        n, keys = len(self.terms), [np.zeros(0, np.int64)]
-        if n:
-            with np.errstate(over="ignore"):
-                for hashes, first in _terms(data, offsets):
-                    at, term = self.numbers(hashes)
-                    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                    keys.append(rows[at] * n + term)
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-        return keys // max(n, 1), keys % max(n, 1), counts
+        with np.errstate(over="ignore"):
+            rows, hashes = _terms(data, offsets)
+        at, term = self.numbers(hashes)
+        n = max(len(self.terms), 1)
+        keys, counts = np.unique(rows[at] * n + term, return_counts=True)
+        return keys // n, keys % n, counts
 
 
 class ExampleIndex:
@@ -92,27 +103,34 @@ class ExampleIndex:
 
     def __init__(self, terms: int, examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray):
         self.examples = examples
-        self.length = np.bincount(term, minlength=terms)
-        common = self.length > COMMON * examples
-        self.place = np.where(common, np.cumsum(common) - 1, -1)
-        self.rows = np.zeros((int(common.sum()), examples), np.float32)
-        self.length[common] = 0
+        sizes = np.array([len(b) for b in np.array_split(np.arange(examples), max(1, examples // BLOCK))])
+        self.cuts = np.concatenate([[0], np.cumsum(sizes)])
+        block = np.repeat(np.arange(len(sizes)), sizes)
+        held = np.zeros((len(sizes), terms), np.int32)
+        for a in range(0, len(term), ENTRIES):  # in parts, as handling all entries at once takes several times their memory
+            np.add.at(held, (block[example[a : a + ENTRIES]], term[a : a + ENTRIES]), 1)
+        common = held > COMMON * sizes[:, None]
+        self.place = np.where(common, np.cumsum(common, 1, np.int32) - 1, -1)
+        self.rows = [np.zeros((int(c.sum()), n), np.float32) for c, n in zip(common, sizes)]
+        self.length = np.where(common, 0, held).sum(0)
         self.start = np.cumsum(self.length) - self.length
         listed = int(self.length.sum())
         self.example, self.weight = np.empty(listed, np.int32), np.empty(listed, np.float32)
         end = self.start.copy()  # of each list, as far as it is filled
-        for a in range(0, len(term), ENTRIES):  # in parts, as sorting all entries at once takes several times their memory
+        for a in range(0, len(term), ENTRIES):
             e, t, w = (x[a : a + ENTRIES] for x in (example, term, weight))
-            full = common[t]
-            self.rows[self.place[t[full]], e[full]] = w[full]
-            order = np.flatnonzero(~full)
+            own = block[e]
+            place = self.place[own, t]
+            for i in np.unique(own):
+                full = (own == i) & (place >= 0)
+                self.rows[i][place[full], e[full] - self.cuts[i]] = w[full]
+            order = np.flatnonzero(place < 0)
             order = order[np.argsort(t[order], kind="stable")]
             t = t[order]
             at = end[t] + np.arange(len(t)) - np.searchsorted(t, t)
             self.example[at], self.weight[at] = e[order], w[order]
             end += np.bincount(t, minlength=terms)
-        self.blocks = np.array_split(np.arange(examples), max(1, examples // BLOCK))
-        self.most = np.stack([self.rows[:, b].max(1, initial=0) for b in self.blocks], 1)
+        self.most = [rows.max(1) for rows in self.rows]
 
     def cosines(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray, wanted: int) -> np.ndarray:
         """A row for each of ``n`` unit vectors, rows ascending, and a column per example.
@@ -120,20 +138,24 @@ class ExampleIndex:
         Those of the ``wanted`` nearest examples are exact; of others, the common
         terms may be missing.
         """
-        place = self.place[term]
-        full = place >= 0
-        vectors = np.zeros((n, len(self.rows)), np.float32)
-        vectors[row[full], place[full]] = weight[full]
-        found = self._listed(n, row[~full], term[~full], weight[~full])
-        bound = vectors @ self.most + np.stack([found[:, b].max(1) for b in self.blocks], 1) + 1e-4
+        some = np.flatnonzero(self.length[term])
+        found = self._listed(n, row[some], term[some], weight[some])
+        blocks = [found[:, a:b] for a, b in zip(self.cuts[:-1], self.cuts[1:])]
+        vectors, bound = [], np.empty((n, len(blocks)), np.float32)
+        for i, block in enumerate(blocks):
+            place = self.place[i][term]
+            full = np.flatnonzero(place >= 0)
+            vectors.append(np.zeros((n, len(self.rows[i])), np.float32))
+            vectors[i][row[full], place[full]] = weight[full]
+            bound[:, i] = vectors[i] @ self.most[i] + block.max(1) + 1e-4
         nearest = bound.argmax(1)
-        for i, block in enumerate(self.blocks):
+        for i, block in enumerate(blocks):
             rows = np.flatnonzero(nearest == i)
-            found[rows, block[0] : block[-1] + 1] += vectors[rows] @ self.rows[:, block[0] : block[-1] + 1]
+            block[rows] += vectors[i][rows] @ self.rows[i]
         least = np.partition(found, -wanted, 1)[:, -wanted] if found.shape[1] > wanted else np.zeros(n)
-        for i, block in enumerate(self.blocks):
+        for i, block in enumerate(blocks):
             rows = np.flatnonzero((nearest != i) & (bound[:, i] >= least))
-            found[rows, block[0] : block[-1] + 1] += vectors[rows] @ self.rows[:, block[0] : block[-1] + 1]
+            block[rows] += vectors[i][rows] @ self.rows[i]
         return np.round(found, 5)  # equal examples stay equal, however the sums were cut
 
     def _listed(self, n: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -176,8 +198,10 @@ class ToxicityModel:
 
         With ``themselves``, the texts are the examples, and none votes on itself.
         """
-        for start, data, offsets in text_slices(texts):
-            cosines = self.index.cosines(len(offsets) - 1, *self.vectors(data, offsets), NEIGHBOURS + themselves)
+        slices = ((first + a, data, offsets[a : a + TEXTS + 1]) for first, data, offsets in text_slices(texts) for a in range(0, len(offsets) - 1, TEXTS))
+        for start, data, offsets in slices:
+            vectors = self.vectors(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+            cosines = self.index.cosines(len(offsets) - 1, *vectors, NEIGHBOURS + themselves)
             for row, near in enumerate(cosines, start):
                 if themselves:
                     near[row] = 0
@@ -206,9 +230,10 @@ def _example_terms(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct terms of each example."""
     with np.errstate(over="ignore"):
         for _, data, offsets in text_slices(texts):
-            kinds = list(_terms(data, offsets))
-            for i in range(len(offsets) - 1):
-                yield np.unique(np.concatenate([h[f[i] : f[i + 1]] for h, f in kinds]))
+            rows, hashes = _terms(data, offsets)
+            hashes = hashes[np.argsort(rows, kind="stable")]
+            for own in np.split(hashes, np.cumsum(np.bincount(rows, minlength=len(offsets) - 1))[:-1]):
+                yield np.unique(own)
 
 
 def alike_together(examples: int, example: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -272,12 +297,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
     del own
     release_memory()
     weight = preference(toxic, held - toxic, n_toxic, len(label) - n_toxic)
+    weight *= np.sqrt(1 + (terms & np.uint64(3)))  # in a product of two vectors, a term counts as often as it stands for a word or beginning
     vocabulary = Vocabulary(terms)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(vocabulary.terms) + 1, np.int64)
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column("text")):
+            for _, data, offsets in text_slices(batch.column("text"), 1 << 18):  # small enough for the processor's cache
                 seen[:-1] += np.bincount(vocabulary.found(data, offsets)[1], minlength=len(seen) - 1)
             seen[-1] += batch.num_rows
         met = np.flatnonzero(seen)

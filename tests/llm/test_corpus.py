@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from emporium.llm import batches, bpe, embedding_dedup, exact_dedup, language_id, packing, similarity_join, token_files, token_lengths, tokens, toxicity, url_filters
+from emporium.llm.shingles import text_slices
 
 ODD = [None, "", "   ", "A", "a", "one two", "One two", "x " * 3000, "é ß 中文 　 'sit 're  \n\n 12½ !?", "<|endoftext|>"]
 
@@ -240,6 +241,18 @@ def test_pipeline_loses_no_text_and_keeps_no_copy(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, a), (1, a), (3, b), (4, b + " end"), (4, d)]
 
 
+def test_beginnings_longer_than_their_word_are_counted_but_make_no_terms():
+    texts = ["the cat then sat", "The theme of catalogues", "catalogue cat thematic", "a them theme", ""]
+    parts = [{(n, w[:n]) for w in t.lower().split() for n in (None, *toxicity.BEGINNINGS)} for t in texts]
+    _, data, offsets = next(text_slices(pa.array(texts)))
+    with np.errstate(over="ignore"):
+        rows, hashes = toxicity._terms(data, offsets)
+    terms = [set(hashes[rows == i].tolist()) for i in range(len(texts))]
+    assert [len(t) for t in terms] == [5, 9, 9, 5, 0]
+    for i, j in itertools.product(range(len(texts)), repeat=2):
+        assert sum(1 + h % 4 for h in terms[i] & terms[j]) == len(parts[i] & parts[j])
+
+
 def test_nearest_examples_are_found_without_comparing_all(monkeypatch):
     # Random vectors in groups, so that blocks differ and some are skipped.
     draw = np.random.default_rng(3)
