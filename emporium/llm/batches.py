@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -41,6 +42,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow(task, schema)`` whose Python workers give free memory back after every partition.
+
+    Workers live on from task to task and would otherwise hold what their
+    largest partition once took, beside the memory of the executor itself.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, with all their columns, for whose ``text`` ``keep`` is true."""
 
@@ -50,7 +65,7 @@ def rows_where(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
                 rows = batch.slice(i, 1000)
                 yield rows.filter(pa.array(keep(rows.column("text")), pa.bool_()))
 
-    return docs.mapInArrow(task, docs.schema)
+    return map_batches(docs, task, docs.schema)
 
 
 def sample_of(rows: DataFrame, n: int) -> DataFrame:

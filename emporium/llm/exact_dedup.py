@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
+from emporium.llm.batches import map_batches
 from emporium.llm.shingles import mix, text_slices
 from emporium.session import fresh_folder
 
@@ -112,7 +113,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _digests(batch.column("text"))], ["doc_id", "digest"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, "doc_id long, digest binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), task, "doc_id long, digest binary")
 
 
 def grouped(digests: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.hint("merge"), "doc_id").select("digest", "text")
-    texts = texts.mapInArrow(own, "digest binary, text string").select("digest", text.alias("text"))
+    texts = map_batches(texts, own, "digest binary, text string").select("digest", text.alias("text"))
     return texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b").select("digest")
 
 

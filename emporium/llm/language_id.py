@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import release_memory, rows_where
+from emporium.llm.batches import map_batches, release_memory, rows_where
 from emporium.llm.shingles import text_slices
 
 FEATURES = 1 << 16
@@ -156,14 +156,15 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # a row per language
     total = sum(sizes.values())
     frequency = np.zeros(FEATURES)
-    for r in known.select("text").mapInArrow(_document_frequencies, "feature long, n long").where(F.col("feature") < FEATURES).groupBy("feature").agg(F.sum("n").alias("n")).toLocalIterator():
+    for r in map_batches(known.select("text"), _document_frequencies, "feature long, n long").where(F.col("feature") < FEATURES).groupBy("feature").agg(F.sum("n").alias("n")).toLocalIterator():
         frequency[r.feature] = r.n
     idf = np.log((1 + total) / (1 + frequency)) + 1
     part = 1 << 40
-    limits = [(name, n * part // sizes[name]) for name, n in dealt_sample(sizes, sample).items()]
-    limits = F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, below long"))
+    limits = [{"lang": name, "below": n * part // sizes[name]} for name, n in dealt_sample(sizes, sample).items()]
+    limits = pa.Table.from_pylist(limits, pa.schema([("lang", pa.string()), ("below", pa.int64())]))  # a list would start further Python workers
+    limits = F.broadcast(docs.sparkSession.createDataFrame(limits))
     chosen = known.join(limits, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) < F.col("below")).select("lang", "text")
-    rows = chosen.mapInArrow(_counts, "lang string, features array<int>, shares array<double>").toArrow().combine_chunks()  # about `sample` rows
+    rows = map_batches(chosen, _counts, "lang string, features array<int>, shares array<double>").toArrow().combine_chunks()  # about `sample` rows
     names = rows.column("lang").to_pylist()
     languages = sorted(set(names))
     if not languages:
@@ -213,7 +214,7 @@ def predicted_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, score = model.predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, "doc_id long, lang_pred string, score double")
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), task, "doc_id long, lang_pred string, score double")
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:

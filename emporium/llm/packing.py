@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import ranges
+from emporium.llm.batches import map_batches, ranges
 from emporium.llm.tokens import library_coder, shared_coder
 
 #: Penalties in tokens of padding.
@@ -153,7 +153,7 @@ def packed(docs: DataFrame, window: int = 1024, folder: str | None = None, ids:
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * ids
     schema = ", ".join(f"{n} {'array<int>' if n == 'ids' else 'long'}" for n in names)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), task, schema)
 
 
 _MISSING = np.iinfo(np.int64).min

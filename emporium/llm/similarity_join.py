@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import ranges, sorted_groups
+from emporium.llm.batches import map_batches, ranges, sorted_groups
 from emporium.llm.components import connected_components, roots_of_pairs
 from emporium.llm.shingles import mix, shingle_sets
 from emporium.session import fresh_folder
@@ -315,12 +315,12 @@ def _search(size: int, percent: int):
 
 def _routed(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Groups of documents whose classes are linked by slices: ``doc_id``, ``candidates``."""
-    often = texts.mapInArrow(_frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = map_batches(texts, _frequent(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     often = often.where(F.col("n") >= FREQUENT * texts.count()).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
     scheme = SliceScheme(percent, often["shingle"].to_numpy(np.int64).view(np.uint64))
-    keys = texts.mapInArrow(_slices(words, scheme), "key long, class long")
-    linked = connected_components(keys.repartition("key").mapInArrow(_shared, "a long, b long")).toDF("class", "component")
-    classes = texts.mapInArrow(_classes(words, scheme), "doc_id long, class long")
+    keys = map_batches(texts, _slices(words, scheme), "key long, class long")
+    linked = connected_components(map_batches(keys.repartition("key"), _shared, "a long, b long")).toDF("class", "component")
+    classes = map_batches(texts, _classes(words, scheme), "doc_id long, class long")
     return classes.join(linked, "class", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "class")).alias("candidates"))
 
 
@@ -363,7 +363,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     folder = fresh_folder(spark, "similar_documents")
-    texts.mapInArrow(_marks(words), "doc_id long, n_shingles long, f long, g long").write.parquet(f"{folder}/marks")
+    map_batches(texts, _marks(words), "doc_id long, n_shingles long, f long, g long").write.parquet(f"{folder}/marks")
     marks = spark.read.parquet(f"{folder}/marks")
 
     known = texts.where("doc_id is not null")
@@ -380,7 +380,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .select("doc_id", "candidates", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
     grouped = known.join(wanted, "doc_id").repartition("candidates", "i", "j").sortWithinPartitions("candidates", "i", "j", "doc_id")
-    links = grouped.mapInArrow(_search(words, percent), "a long, b long")
+    links = map_batches(grouped, _search(words, percent), "a long, b long")
     parts = connected_components(links)
 
     labels = classes.join(parts.withColumnRenamed("node", "class_id"), "class_id", "left").select("f", "g", F.coalesce("component", "class_id").alias("label"))

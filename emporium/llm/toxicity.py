@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.folds import ship_package
-from emporium.llm.batches import ranges, release_memory, rows_where, sample_of
+from emporium.llm.batches import map_batches, ranges, release_memory, rows_where, sample_of
 from emporium.llm.shingles import mix, span_hashes, span_sums, text_slices, word_spans
 
 #: Labelled documents of each kind that serve as examples.
@@ -310,7 +310,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, examples: int = EXAMP
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met])], ["term", "n"])
 
     counts = np.zeros(len(terms) + 1)
-    found = texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term
+    found = map_batches(texts.select("text"), frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term
     counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     weight *= np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
@@ -373,7 +373,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, evidence = shared.value.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, "doc_id long, score double, evidence array<long>")
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), task, "doc_id long, score double, evidence array<long>")
 
 
 def not_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) -> DataFrame:

@@ -302,3 +302,21 @@ def test_freed_memory_goes_back_to_the_system():
     before = resident()
     batches.release_memory()
     assert before - resident() > 100_000_000
+
+
+def test_python_workers_keep_no_freed_memory_after_a_partition(spark, tmp_path):
+    note = tmp_path / "worker"
+
+    def resident(pid: int | str) -> int:
+        return int(Path(f"/proc/{pid}/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def keep(column: pa.Array) -> np.ndarray:
+        note.write_text(f"{os.getpid()} {resident(os.getpid())}")
+        pieces = [np.ones(1000) for _ in range(25_000)]
+        batches.last_piece = pieces[-1]  # keeps the C library from shrinking its heap by itself
+        return np.ones(len(column), bool)
+
+    rows = spark.createDataFrame([(1, "a")], "doc_id long, text string").coalesce(1)
+    assert batches.rows_where(rows, keep).collect() == rows.collect()
+    pid, before = note.read_text().split()
+    assert resident(pid) - int(before) < 100_000_000
