run_store: replay the period with fewer passes over its events

Symptom: run_store read and rewrote all events of the store once per step: for returns, prices, stock, wrong returns, order lines, the catalogue and the outcome.
Evidence: on tables ten times sf0.1, 27.8 million rows were read and 895 MB shuffled up to the check of the booked lines, from 2.0 million order lines; joining the catalogue to every event shuffled them all by product.
Fix: a returned sale yields both of its events, and both of its order lines, in one pass. Stock is scanned first and prices are filled in last, without a priced copy in between. Opening stock and prices join the hourly summaries, not the events. The last state of each product is worked out once for the catalogue and the outcome.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3037 -> 2711 s, shuffle 12.37 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 7.10 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 772 MB; at 6 GB of input CPU 12617 -> 10063 s, shuffle 76.12 -> 64.39 GB, spill 0.00 -> 0.00 GB, read 76.24 -> 45.13 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 772 -> 814 MB; with hot keys, at 1 GB of input CPU 3182 -> 2577 s, shuffle 12.18 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 6.97 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 503 -> 671 MB.

@@ -79,10 +79,13 @@ def clamped_balance(
     bucket: Column,
     out: str = "balance",
     before_out: str | None = None,
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = balance after each row, clamped at zero after every step.
 
-    ``opening`` is a per-key column with the balance before the first row.
+    ``opening`` is a per-key column with the balance before the first row. It is
+    taken from ``df`` or from ``openings``, which has one row per key; rows of
+    keys that ``openings`` lacks are left out.
     ``before_out`` names a further column for the balance before each row.
     """
     b = "__bucket"
@@ -94,11 +97,11 @@ def clamped_balance(
     data = data.withColumn("__lmin", F.min("__lsum").over(w_local))
     if before_out:
         data = data.withColumn(before_out, F.min("__lsum").over(w_local.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = data.groupBy(*keys, b).agg(
-        F.sum(delta).alias("__total"),
-        F.min("__lsum").alias("__bmin"),
-        F.first(opening).alias("__open"),
-    )
+    sums = [F.sum(delta).alias("__total"), F.min("__lsum").alias("__bmin")]
+    if openings is None:
+        summary = data.groupBy(*keys, b).agg(*sums, F.first(opening).alias("__open"))
+    else:
+        summary = data.groupBy(*keys, b).agg(*sums).join(openings.select(*keys, F.col(opening).alias("__open")), [*keys])
     before = Window.partitionBy(*_cols(keys)).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn(
         "__offset", F.col("__open") + F.coalesce(F.sum("__total").over(before), F.lit(0))
@@ -123,10 +126,13 @@ def clamped_balance(
     )
 
 
-def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str], bucket: Column) -> DataFrame:
+def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str], bucket: Column,
+               start: DataFrame | None = None) -> DataFrame:
     """Fill nulls of ``values`` with the last value before them per ``keys`` in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` within a key.
+    ``bucket`` must be non-decreasing along ``order`` within a key. ``start`` has
+    one row per key with its ``values`` before the first row; rows of keys that it
+    lacks are left out.
     """
     data = df.withColumn("__bucket", bucket)
     local = Window.partitionBy(*_cols(keys), F.col("__bucket")).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -135,5 +141,8 @@ def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valu
     ends = data.groupBy(*keys, "__bucket").agg(*[F.max_by(v, "__place").alias(f"__last_{v}") for v in values])
     before = Window.partitionBy(*_cols(keys)).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select(*keys, "__bucket", *[F.last(f"__last_{v}", ignorenulls=True).over(before).alias(f"__last_{v}") for v in values])
+    if start is not None:
+        ends = ends.join(start.select(*keys, *[F.col(v).alias(f"__start_{v}") for v in values]), [*keys])
+        ends = ends.select(*keys, "__bucket", *[F.coalesce(f"__last_{v}", f"__start_{v}").alias(f"__last_{v}") for v in values])
     joined = data.join(ends, [*keys, "__bucket"])
     return joined.select(*[F.coalesce(F.col(v), F.col(f"__last_{v}")).alias(v) if v in values else F.col(v) for v in df.columns])

@@ -181,14 +181,15 @@ def commit_replay(spark: SparkSession, store: Store, booking: str, steps: DataFr
     """
     products = _recorded(spark, store, booking, "opening", lambda: _raw_products(spark, store))
     events = _recorded(spark, store, booking, "events", lambda: replay.replayed(products, steps, **tables))
+    last = _recorded(spark, store, booking, "last", lambda: replay.last_states(events))
     booked = _recorded(spark, store, booking, "booked", lambda: replay.bookings(events))
     lines = _recorded(spark, store, booking, "lines", lambda: replay.booked_lines(booked, products))
     ingest_order_lines(spark, lines, store.order_lines)
     if not holds_change(spark, store.products, booking):
-        write_version(spark, replay.catalogue_after(products, tables["product_edits"], events), store.products, booking)
+        write_version(spark, replay.catalogue_after(products, tables["product_edits"], last), store.products, booking)
     customers = read_latest(spark, store.customers)
     if customers is not None and not holds_change(spark, store.customers, booking):
         per = crm.sales_by_customer(lines)
         touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
         upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
-    return replay.store_outcome(products, events, booked)
+    return replay.store_outcome(products, last, booked)

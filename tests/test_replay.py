@@ -10,7 +10,7 @@ import pytest
 from rows import at, frame, line, product
 from test_price_history import decimal, nudged
 
-from emporium.operators import carts
+from emporium.operators import carts, replay
 from emporium.operators.price_history import price_steps
 from emporium.plans.booking import Store, commit_replay
 from emporium.sources.loaders import load_catalog, load_customers, read_latest
@@ -99,3 +99,35 @@ def test_outcome_equals_one_event_after_the_other(spark, scratch, seed):
     assert read_latest(spark, store.customers).first().total_orders == stored.where("customer_id = 'C1' and not is_return").count()
     commit_replay(spark, store, "period", steps, **frames)
     assert total() == sum(f[4] for f in found.values())
+
+
+def replayed_lines(spark, scratch, lines, returns=()):
+    """The outcome per product and the stored ids of a store with two products of 10 units where only purchases and returns take place."""
+    raw = frame(spark, "products", [product("A", quantity=10, selling_price=5.0, cost_price=1.0), product("B", quantity=10)])
+    frames = {name: frame(spark, name, []) for name in ("product_edits", "cart_events", "restocks")}
+    frames |= {"order_lines": frame(spark, "order_lines", lines), "return_requests": frame(spark, "return_requests", list(returns))}
+    store = Store(os.path.join(scratch, "store"))
+    load_catalog(spark, raw, store.products)
+    steps = price_steps(raw, frames["product_edits"], frame(spark, "price_nudges", []))
+    found = {r.id: (r.stock, r.units_sold, r.units_returned) for r in commit_replay(spark, store, "period", steps, **frames).collect()}
+    return found, sorted(r.order_id for r in spark.read.parquet(store.order_lines).collect())
+
+
+def test_odd_lines_and_repeated_rows(spark, scratch):
+    """Lines without a time or product and lines of unknown products sell nothing; copies count once."""
+    lines = [line("a", product_id="A", quantity=2), line("a", product_id="A", quantity=2), line("b", product_id=None), line("c", product_id="A", ts=None),
+             line("d", product_id="unknown", quantity=3), line("", product_id="A", quantity=1), line("e", product_id="A", quantity=None)]
+    returns = [dict(request_id=i, order_id=name, ts=at(days=1)) for i, name in enumerate(["a", "a", "c", "d", None, "", "e"])]
+    found, ids = replayed_lines(spark, scratch, lines, returns)
+    assert found == {"A": (10, 3, 3), "B": (10, 0, 0)}
+    assert ids == ["", "-R", "a", "a-R"]
+
+
+def test_bookings_are_read_once_for_their_lines_and_returns(spark, scratch):
+    products = frame(spark, "products", [product("A")])
+    path = os.path.join(scratch, "booked")
+    spark.sql("""SELECT 'A' AS id, timestamp'2026-01-01' AS ts, 2 AS kind, 0L AS n, 'o1' AS s, 'C1' AS customer_id, 'UPI' AS payment_method, 30 AS eta_minutes,
+                        timestamp'2026-01-02' AS returned_at, 2 AS quantity, 5.00bd AS unit_price, 1.00bd AS cost_price, 10.00bd AS total, 8.00bd AS profit""").write.parquet(path)
+    lines = replay.booked_lines(spark.read.parquet(path), products)
+    assert {(r.order_id, r.is_return, float(r.total), r.ts.day) for r in lines.collect()} == {("o1", False, 10.0, 1), ("o1-R", True, -10.0, 2)}
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
