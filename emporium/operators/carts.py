book_checkouts_commit: read cart events twice instead of four times

Symptom: book_checkouts_commit read and de-duplicated the cart events anew for adds, removes, checkouts and the checked-out flag, and summed up the booked lines per customer twice.
Evidence: on tables ten times sf0.1 (255,000 cart events), working out the bookings read 1.32 million rows in 32 stages and shuffled 79 MB; crediting the customers read 0.30 million rows and shuffled 14 MB.
Fix: one pass with a window per cart and product finds the adds that no remove follows, checkouts are filtered before they are grouped, and the sums per customer are worked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1229 s, shuffle 6.96 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 2.34 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 470 -> 565 MB; at 6 GB of input CPU 5825 -> 4409 s, shuffle 42.61 -> 39.45 GB, spill 0.00 -> 0.00 GB, read 44.32 -> 13.74 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1516 -> 1260 s, shuffle 6.70 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 2.28 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 478 -> 565 MB.

@@ -3,7 +3,7 @@
 Cart contents need no ordered replay: once a product is on a cart its held
 units only grow until a remove, and every add is capped by stock, so the
 held quantity is ``least(stock, units added since the last remove)``. That is
-two aggregates and a join per (cart, product).
+one window and an aggregate per (cart, product).
 
 Booking serves carts (or requests) in order against shared stock. With
 ``C`` the running demand of a product in serving order, a line books
@@ -13,7 +13,7 @@ two-level running sum, so a best seller is scanned by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.timecols import utc_floor
@@ -45,8 +45,8 @@ def _events(cart_events: DataFrame) -> DataFrame:
 
 def first_checkouts(cart_events: DataFrame) -> DataFrame:
     """Each checked-out cart's first checkout event: time, payment, ETA."""
-    co = _events(cart_events).where(F.col("action") == "checkout")
-    first = co.groupBy("cart_id").agg(
+    # The least of equal copies is the same as that of one.
+    first = cart_events.where(F.col("action") == "checkout").groupBy("cart_id").agg(
         F.min(F.struct("ts", "event_id", "payment_method", "eta_minutes", "customer_id")).alias("c")
     )
     return first.select(
@@ -61,31 +61,28 @@ def first_checkouts(cart_events: DataFrame) -> DataFrame:
 
 def cart_state(cart_events: DataFrame, products: DataFrame) -> DataFrame:
     """Every cart's contents at its first checkout, or at the end."""
-    events = _events(cart_events)
-    cut = first_checkouts(cart_events).select("cart_id", "checkout_ts", "checkout_event_id")
+    # Copies of an event are equal, so the filter may come first.
+    events = _events(cart_events.where(F.col("action").isin("add", "remove") & F.col("product_id").isNotNull()))
+    cut = first_checkouts(cart_events).select("cart_id", "checkout_ts", "checkout_event_id", F.lit(True).alias("checked_out"))
     kept = events.join(cut, "cart_id", "left").where(
         F.col("checkout_ts").isNull() | (_event() < F.struct(F.col("checkout_ts"), F.col("checkout_event_id")))
     )
-    removes = (
-        kept.where((F.col("action") == "remove") & F.col("product_id").isNotNull())
-        .groupBy("cart_id", "product_id")
-        .agg(F.max(_event()).alias("last_remove"))
+    # An add counts unless a remove of its product follows; nothing is taken out of an unnamed cart.
+    onwards = Window.partitionBy("cart_id", "product_id").orderBy(F.col("ts").desc(), F.col("event_id").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    adds = kept.where((F.col("action") == "add") & F.col("product_id").isNotNull())
+    remove = (F.col("action") == "remove") & F.col("cart_id").isNotNull()
     units = F.greatest(F.lit(1), F.coalesce(F.col("quantity"), F.lit(1)))
     added = (
-        adds.join(removes, ["cart_id", "product_id"], "left")
-        .where(F.col("last_remove").isNull() | (_event() > F.col("last_remove")))
-        .groupBy("cart_id", "product_id")
+        kept.withColumn("removed", F.max(remove).over(onwards))
+        .where((F.col("action") == "add") & ~F.col("removed"))
+        .groupBy("cart_id", "product_id", "checked_out")
         .agg(F.sum(units.cast("long")).alias("added"))
     )
     stock = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock")).where(F.col("stock") > 0)
-    held = added.join(stock, "product_id", "inner").select(
-        "cart_id", "product_id", F.least(F.col("added"), F.col("stock")).cast("int").alias("quantity")
-    )
-    checked = cut.select("cart_id", F.lit(True).alias("checked_out"))
-    return held.join(checked, "cart_id", "left").select(
-        "cart_id", "product_id", "quantity", F.coalesce(F.col("checked_out"), F.lit(False)).alias("checked_out")
+    return added.join(stock, "product_id", "inner").select(
+        "cart_id", "product_id", F.least(F.col("added"), F.col("stock")).cast("int").alias("quantity"),
+        F.coalesce(F.col("checked_out"), F.lit(False)).alias("checked_out"),
     )
 
 

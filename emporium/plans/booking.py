@@ -78,6 +78,16 @@ def move_stock(spark: SparkSession, store: Store, booking: str, units: DataFrame
     write_version(spark, moved, store.products, booking)
 
 
+def credit_customers(spark: SparkSession, store: Store, booking: str, lines: DataFrame) -> None:
+    """Next customers version, if the store has customers: totals with the booked ``lines``, unless one holds ``booking``."""
+    customers = read_latest(spark, store.customers)
+    if customers is None or holds_change(spark, store.customers, booking):
+        return
+    per = _recorded(spark, store, booking, "buyers", lambda: crm.sales_by_customer(lines))
+    touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
+    upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
+
+
 def commit_checkouts(spark: SparkSession, store: Store, booking: str, cart_events: DataFrame) -> dict[str, DataFrame]:
     """Book checked-out carts: lines, lower stock, customer totals, and the carts that got nothing."""
     products = _raw_products(spark, store)
@@ -86,11 +96,7 @@ def commit_checkouts(spark: SparkSession, store: Store, booking: str, cart_event
     lines = _recorded(spark, store, booking, "lines", lambda: carts.order_lines_from_checkouts(booked, products))
     ingest_order_lines(spark, lines, store.order_lines)
     move_stock(spark, store, booking, booked, -1)
-    customers = read_latest(spark, store.customers)
-    if customers is not None and not holds_change(spark, store.customers, booking):
-        per = crm.sales_by_customer(lines)
-        touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
-        upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
+    credit_customers(spark, store, booking, lines)
     return {"booked": booked, "failed": failed}
 
 
@@ -187,9 +193,5 @@ def commit_replay(spark: SparkSession, store: Store, booking: str, steps: DataFr
     ingest_order_lines(spark, lines, store.order_lines)
     if not holds_change(spark, store.products, booking):
         write_version(spark, replay.catalogue_after(products, tables["product_edits"], last), store.products, booking)
-    customers = read_latest(spark, store.customers)
-    if customers is not None and not holds_change(spark, store.customers, booking):
-        per = crm.sales_by_customer(lines)
-        touched = customers.join(per.select("customer_id"), "customer_id", "left_semi")
-        upsert_by_key(spark, crm.apply_sales(touched, per), store.customers, "customer_id", booking)
+    credit_customers(spark, store, booking, lines)
     return replay.store_outcome(products, last, booked)

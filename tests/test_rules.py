@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -60,6 +61,27 @@ def test_cart_state_caps_at_stock_and_removes(spark):
     assert got == {(1, "A"): (1, True), (2, "A"): (2, False), (3, "A"): (6, False)}
 
 
+def test_cart_state_reads_events_and_checkouts_once(spark, scratch):
+    """Also with odd events: no cart, no product, no time, and an unknown action."""
+    ev = [
+        dict(event_id=1, cart_id=None, action="add", product_id="A", quantity=2, ts=at(1)),
+        dict(event_id=2, cart_id=None, action="remove", product_id="A", ts=at(2)),
+        dict(event_id=3, cart_id=1, action="add", product_id="A", quantity=1, ts=None),
+        dict(event_id=4, cart_id=1, action="remove", product_id=None, ts=at(2)),
+        dict(event_id=5, cart_id=1, action=None, product_id="A", quantity=3, ts=at(3)),
+        dict(event_id=6, cart_id=2, action="add", product_id="A", quantity=3, ts=None),
+        dict(event_id=7, cart_id=2, action="remove", product_id="A", ts=at(1)),
+        dict(event_id=8, cart_id=3, action="add", product_id="A", quantity=3, ts=at(5)),
+        dict(event_id=9, cart_id=3, action="checkout", ts=None),
+    ]
+    path = os.path.join(scratch, "cart_events")
+    frame(spark, "cart_events", ev).write.parquet(path)
+    state = carts.cart_state(spark.read.parquet(path), frame(spark, "products", [product("A", quantity=6)]))
+    assert {(r.cart_id, r.product_id, r.quantity, r.checked_out) for r in state.collect()} == {
+        (None, "A", 2, False), (1, "A", 1, False), (3, "A", 3, True)}
+    assert state._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+
+
 def test_checkouts_share_stock_in_order(spark):
     products = frame(spark, "products", [product("A", quantity=12, selling_price=100.0, discount=0.0)])
     ev = []
