@@ -115,3 +115,18 @@ def test_table_scan_conforms_columns_by_name(spark, scratch):
     assert rows["P1"].asDict() == dict(id="P1", name=None, brand=None, category="Tools", cost_price=Decimal("12.35"), selling_price=Decimal("20.00"), discount=None,
                                        quantity=7, rating=Decimal("4.3"), image=None, flash_sale=None, trending=True)
     assert rows["P2"].selling_price == Decimal("0.30") and rows["P2"].quantity is None
+
+
+def test_conflicting_copies_of_a_stored_line_are_skipped(spark, scratch):
+    table = os.path.join(scratch, "order_lines")
+    ingest_order_lines(spark, frame(spark, "order_lines", [line("a")]), table)
+    again = frame(spark, "order_lines", [line("a", quantity=1), line("a", quantity=2), line("b")])
+    assert sorted((r.order_id, r.quantity) for r in ingest_order_lines(spark, again, table).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_ingest_keeps_no_cached_copy_of_the_delivery(spark, scratch, monkeypatch):
+    feed = frame(spark, "order_lines", [line("a"), line("a"), line("b")])
+    cached = []
+    monkeypatch.setattr(type(feed), "persist", lambda df, *level: cached.append(df) or df)
+    assert ingest_order_lines(spark, feed, os.path.join(scratch, "lines")).count() == 2
+    assert not cached
